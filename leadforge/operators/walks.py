@@ -53,6 +53,14 @@ def _is_contact(url_col):
     return cond
 
 
+_ROOT_SLASH = r"^([^:/?#]+://[^/?#]*)/$"
+
+
+def page_key(url):
+    """Walk identity of a url: a site root with and without its trailing '/' is one page."""
+    return F.regexp_replace(url, _ROOT_SLASH, "$1")
+
+
 def budget_walk(
     seeds: DataFrame,
     site_pages: DataFrame,
@@ -76,17 +84,20 @@ def budget_walk(
         raise ValueError("budget_mode must be 'tried' or 'visited'")
     spark = seeds.sparkSession
     checkpoint_root(spark)
-    current = current_fetches(site_pages, ["html"])
+    keyed = site_pages.withColumn("url", page_key(F.col("url")))
+    current = current_fetches(keyed, ["html"])
     page_facts = current.select(
         "url",
         F.col("html").isNotNull().alias("ok"),
         F.when(F.col("html").isNotNull(), E.relaxed_emails(F.col("html"))).alias("emails"),
     )
-    edges = link_edges(site_pages)
+    edges = link_edges(site_pages).select(
+        page_key(F.col("src_url")).alias("src_url"), page_key(F.col("url")).alias("url")
+    ).distinct()
     queue = seeds.select(
         "site_id",
         "base_url",
-        "url",
+        page_key(F.col("url")).alias("url"),
         F.lit(0).alias("depth"),
         F.col("seed_rank").cast("int").alias("seed_rank"),
     ).dropDuplicates(["site_id", "url"])
