@@ -15,6 +15,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadforge.functions._shipping import ship_by_value
 
@@ -43,7 +44,7 @@ def anchor_hrefs(html: Column) -> Column:
     return F.transform(quoted, lambda q: F.substring(q, F.lit(2), F.length(q) - 2))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_entities(texts: pd.Series) -> pd.Series:
     """Decode HTML named and numeric character entities."""
     return texts.map(lambda t: _html.unescape(t) if isinstance(t, str) and "&" in t else t)

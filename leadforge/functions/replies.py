@@ -17,6 +17,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadforge.functions._shipping import ship_by_value
 
@@ -96,7 +97,7 @@ def reply_text_to_object(text):
     return json.dumps(_jsonable(value), ensure_ascii=False)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def reply_object(replies: pd.Series) -> pd.Series:
     """JSON text of the object held by each model reply, null when there is none."""
     return replies.map(reply_text_to_object)

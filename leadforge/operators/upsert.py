@@ -31,9 +31,9 @@ def _versions(path: str) -> list[int]:
     return sorted(out)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of the table at ``path``, or None."""
-    versions = _versions(path)
+def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of the table at ``path`` (below ``before``), or None."""
+    versions = [v for v in _versions(path) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]:08d}")
@@ -44,12 +44,17 @@ def upsert(
     batch: DataFrame,
     path: str,
     merge: Callable[[DataFrame], DataFrame],
+    version: int | None = None,
 ) -> DataFrame:
-    """Merge ``batch`` (already in state form) into the table at ``path``; return the new version."""
-    current = read_current(spark, path)
+    """Merge ``batch`` (already in state form) into the table at ``path``; return the new version.
+
+    With ``version`` (e.g. a streaming batch id + 1) the merge starts from the newest
+    version below it and rewrites that version, so replaying a batch is harmless.
+    """
+    current = read_current(spark, path, version)
     rows = batch if current is None else current.unionByName(batch)
     merged = merge(rows)
-    nxt = (_versions(path) or [0])[-1] + 1
+    nxt = version if version is not None else (_versions(path) or [0])[-1] + 1
     target = f"{path.rstrip('/')}/v={nxt:08d}"
-    merged.write.mode("errorifexists").parquet(target)
+    merged.write.mode("overwrite" if version is not None else "errorifexists").parquet(target)
     return spark.read.parquet(target)
