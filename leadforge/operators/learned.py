@@ -74,7 +74,7 @@ def fit_and_predict(
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", regParam=0.01, maxIter=100),
+            LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", regParam=0.01, maxIter=40),
         ]
     )
     model = pipeline.fit(train)

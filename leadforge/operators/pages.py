@@ -17,7 +17,8 @@ from leadforge.functions.lists import join_or_na
 from leadforge.functions.sitemaps import sitemap_locs
 from leadforge.operators.latest import latest_rows
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings():
+    return F.array().cast("array<string>")
 
 # Terms in a link that mark contact or about pages (lower-case href).
 CONTACT_TERMS = ["about", "contact", "über", "kontakt", "uber"]
@@ -72,7 +73,7 @@ def site_email_lists(sites: DataFrame, site_pages: DataFrame, relaxed: bool = Tr
         .join(n_pages, "site_id", "left")
         .select(
             "site_id",
-            F.coalesce("emails", EMPTY_STRINGS).alias("emails"),
+            F.coalesce("emails", empty_strings()).alias("emails"),
             F.coalesce(F.col("n_pages"), F.lit(0)).cast("bigint").alias("n_pages"),
         )
     )

@@ -86,14 +86,16 @@ def budget_walk(
     checkpoint_root(spark)
     keyed = site_pages.withColumn("url", page_key(F.col("url")))
     current = current_fetches(keyed, ["html"])
+    # Per-page facts and link edges are computed once per walk (html is read once)
+    # and checkpointed, so every round joins small, already-materialized tables.
     page_facts = current.select(
         "url",
         F.col("html").isNotNull().alias("ok"),
         F.when(F.col("html").isNotNull(), E.relaxed_emails(F.col("html"))).alias("emails"),
-    )
+    ).checkpoint()
     edges = link_edges(site_pages).select(
         page_key(F.col("src_url")).alias("src_url"), page_key(F.col("url")).alias("url")
-    ).distinct()
+    ).distinct().checkpoint()
     queue = seeds.select(
         "site_id",
         "base_url",
@@ -102,35 +104,38 @@ def budget_walk(
         F.col("seed_rank").cast("int").alias("seed_rank"),
     ).dropDuplicates(["site_id", "url"])
     visited = None
-    spent = seeds.select("site_id").distinct().withColumn("spent", F.lit(0))
+    sites = seeds.select("site_id").distinct()
+    spent = sites.withColumn("spent", F.lit(0))
+    order = [
+        F.col("seed_rank").asc_nulls_last(),
+        (~_is_contact(F.col("url"))).cast("int"),
+        "depth",
+        "url",
+    ]
     rounds = max_rounds if max_rounds is not None else budget * 2 + 1
     for rnd in range(1, rounds + 1):
         ranked = queue.join(spent, "site_id", "left").withColumn(
-            "prio",
-            F.row_number().over(
-                Window.partitionBy("site_id").orderBy(
-                    F.col("seed_rank").asc_nulls_last(),
-                    (~_is_contact(F.col("url"))).cast("int"),
-                    "depth",
-                    "url",
-                )
-            ),
+            "prio", F.row_number().over(Window.partitionBy("site_id").orderBy(*order))
         )
-        take = ranked.filter(F.col("prio") <= F.lit(budget) - F.coalesce(F.col("spent"), F.lit(0)))
-        take = take.join(page_facts, "url", "left").select(
-            "site_id", "base_url", "url", "depth", F.lit(rnd).alias("round"),
+        room = F.lit(budget) - F.coalesce(F.col("spent"), F.lit(0))
+        taken = ranked.filter(F.col("prio") <= room).join(page_facts, "url", "left").select(
+            "site_id", "base_url", "url", "depth", F.col("seed_rank"),
+            F.lit(True).alias("taken"),
             F.coalesce(F.col("ok"), F.lit(False)).alias("ok"),
             F.coalesce(F.col("emails"), F.array().cast("array<string>")).alias("emails"),
-        ).checkpoint()
+        )
+        waiting = ranked.filter(F.col("prio") > room).select(
+            "site_id", "base_url", "url", "depth", "seed_rank",
+            F.lit(False).alias("taken"), F.lit(False).alias("ok"), F.array().cast("array<string>").alias("emails"),
+        )
+        # One reliable checkpoint per round holds both the visited and the waiting urls.
+        state = taken.unionByName(waiting).withColumn("round", F.lit(rnd)).checkpoint()
+        take = state.filter("taken")
         if take.isEmpty():
             break
         visited = take if visited is None else visited.unionByName(take)
-        counted = take if budget_mode == "tried" else take.filter("ok")
-        spent = (
-            spent.unionByName(counted.groupBy("site_id").agg(F.count(F.lit(1)).cast("int").alias("spent")))
-            .groupBy("site_id")
-            .agg(F.sum("spent").cast("int").alias("spent"))
-        )
+        counted = visited if budget_mode == "tried" else visited.filter("ok")
+        spent = counted.groupBy("site_id").agg(F.count(F.lit(1)).cast("int").alias("spent"))
         new_links = (
             take.filter("ok")
             .select("site_id", "base_url", F.col("url").alias("src_url"), "depth")
@@ -138,9 +143,7 @@ def budget_walk(
             .filter(F.col("url").startswith(F.col("base_url")))
             .select("site_id", "base_url", "url", (F.col("depth") + 1).alias("depth"), F.lit(None).cast("int").alias("seed_rank"))
         )
-        rest = ranked.filter(F.col("prio") > F.lit(budget) - F.coalesce(F.col("spent"), F.lit(0))).select(
-            "site_id", "base_url", "url", "depth", "seed_rank"
-        )
+        rest = state.filter(~F.col("taken")).select("site_id", "base_url", "url", "depth", "seed_rank")
         candidates = rest.unionByName(new_links).join(
             visited.select("site_id", "url"), ["site_id", "url"], "left_anti"
         )
@@ -158,20 +161,9 @@ def budget_walk(
                 "site_id", "url", "base_url", (-F.col("neg_depth")).alias("depth"),
                 F.when(F.col("neg_seed") > -(1 << 30), -F.col("neg_seed")).cast("int").alias("seed_rank"),
             )
-            .withColumn(
-                "qpos",
-                F.row_number().over(
-                    Window.partitionBy("site_id").orderBy(
-                        F.col("seed_rank").asc_nulls_last(),
-                        (~_is_contact(F.col("url"))).cast("int"),
-                        "depth",
-                        "url",
-                    )
-                ),
-            )
+            .withColumn("qpos", F.row_number().over(Window.partitionBy("site_id").orderBy(*order)))
             .filter(F.col("qpos") <= queue_bound)
             .drop("qpos")
-            .checkpoint()
         )
     if visited is None:
         return seeds.sparkSession.createDataFrame(
