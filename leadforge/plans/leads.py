@@ -256,3 +256,35 @@ def hotel_email_fallback(spark: SparkSession, root: str) -> DataFrame:
         .alias("emails"),
         F.when(has_addr, F.lit("address")).when(has_site, F.lit("site")).otherwise(F.lit("none")).alias("source"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for results SQL can state.
+
+LOOKUP_TEXT_SQL = """
+SELECT lead_id,
+       CASE WHEN address IS NOT NULL AND address <> ''
+            THEN coalesce(HotelName, '') || ' ' || address
+            ELSE coalesce(HotelName, '') || ' Germany' END AS lookup
+FROM hotel_leads
+"""
+
+HOTEL_ENTITY_ENRICH_SQL = """
+WITH leads AS (
+  SELECT lead_id, HotelName,
+         CASE WHEN address IS NOT NULL AND address <> ''
+              THEN coalesce(HotelName, '') || ' ' || address
+              ELSE coalesce(HotelName, '') || ' Germany' END AS lookup
+  FROM hotel_leads),
+ranked AS (
+  SELECT request_key, body,
+         row_number() OVER (PARTITION BY request_key ORDER BY received_at DESC, reply_id DESC) AS rn
+  FROM service_replies WHERE service = 'entity' AND json_valid(body)),
+cur AS (SELECT request_key, body FROM ranked WHERE rn = 1)
+SELECT l.lead_id, l.HotelName,
+       CASE WHEN coalesce(json_array_length(c.body, '$.itemListElement'), 0) > 0
+            THEN json_extract_string(c.body, '$.itemListElement[0].result.name') END AS name,
+       CASE WHEN coalesce(json_array_length(c.body, '$.itemListElement'), 0) > 0
+            THEN json_extract_string(c.body, '$.itemListElement[0].result.url') END AS url,
+       coalesce(json_array_length(c.body, '$.itemListElement'), 0) > 0 AS hit
+FROM leads l LEFT JOIN cur c ON c.request_key = l.lookup
+"""

@@ -362,3 +362,44 @@ def location_master(spark: SparkSession, root: str) -> DataFrame:
             F.col("Classification").alias("region"), "facility",
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for results SQL can state.
+
+_ROW_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in LOCATION_COLUMNS)
+
+LOCATIONS_HEAD_SQL = f"""
+SELECT (row_number() OVER (ORDER BY {_ROW_ORDER_SQL}))::INTEGER AS rn, *
+FROM (SELECT * FROM locations ORDER BY {_ROW_ORDER_SQL} LIMIT 10)
+"""
+
+PROMPT_LINES_SQL = """
+SELECT LocationID,
+       'LocationID: [' || coalesce(LocationID, '') || '], Full Address: ' || coalesce(FullPostalAddress, '')
+       || ', Country: ' || coalesce(Country, '') || ', City: ' || coalesce(City, '')
+       || ', Location Name: ' || coalesce(LocationName, '') || ', State: ' || coalesce(State, '')
+       || ', Zip: ' || coalesce(Zip, '') || ', Street Information: ' || coalesce(Street1, '')
+       || ' ' || coalesce(Street2, '') AS line
+FROM locations
+"""
+
+BATCHES_SQL = f"""
+WITH o AS (
+  SELECT LocationID, row_number() OVER (ORDER BY {_ROW_ORDER_SQL}) - 1 AS i, count(*) OVER () AS total
+  FROM locations)
+SELECT LocationID, (i // 20)::BIGINT AS batch, (i % 20 + 1)::INTEGER AS pos,
+       least(20, total - (i // 20) * 20)::INTEGER AS batch_size
+FROM o
+"""
+
+_CLEAN_SQL = ", ".join(
+    f"CASE WHEN lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('', 'nan') THEN NULL "
+    f"ELSE regexp_replace({c}, '^\\s+|\\s+$', '', 'g') END AS {c}"
+    for c in LOCATION_COLUMNS
+)
+
+LOCATIONS_CLEAN_SQL = f"""
+WITH c AS (SELECT DISTINCT {_CLEAN_SQL} FROM locations),
+n AS (SELECT LocationID, count(*) AS k FROM c GROUP BY LocationID)
+SELECT c.* FROM c JOIN n USING (LocationID) WHERE n.k = 1
+"""

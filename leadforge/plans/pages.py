@@ -142,3 +142,43 @@ def site_email_reach_approx(spark: SparkSession, root: str) -> DataFrame:
         F.approx_count_distinct("email", rsd=0.01).alias("distinct_emails")
     )
     return reach.join(pages, "domain").select("domain", "distinct_emails", "pages")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for results SQL can state.
+
+_BASE_SQL = """
+WITH w AS (
+  SELECT site_id, website,
+         CASE WHEN strpos(trim(website), '://') > 0 THEN trim(website) ELSE 'https://' || trim(website) END AS t
+  FROM sites),
+p AS (
+  SELECT site_id, website,
+         regexp_extract(t, '^([^:/?#\\s]+)://([^/?#]*)', 1) AS scheme,
+         regexp_extract(t, '^([^:/?#\\s]+)://([^/?#]*)', 2) AS auth
+  FROM w)
+SELECT site_id,
+       CASE WHEN website IS NOT NULL AND trim(website) <> '' AND auth <> '' THEN scheme || '://' || auth END AS base_url,
+       CASE WHEN website IS NOT NULL AND trim(website) <> '' AND auth <> '' THEN lower(auth) END AS host
+FROM p
+"""
+
+SITE_BASE_SQL = _BASE_SQL
+
+PAGE_LOOKUP_SQL = f"""
+WITH b AS ({_BASE_SQL}),
+c AS (
+  SELECT b.site_id, p.page_id, p.http_status, p.html,
+         row_number() OVER (PARTITION BY b.site_id ORDER BY p.fetched_at DESC, p.page_id DESC) AS rn
+  FROM b JOIN site_pages p ON p.url = b.base_url OR p.url = b.base_url || '/'
+  WHERE b.base_url IS NOT NULL),
+s AS (
+  SELECT b.site_id, c.page_id, c.http_status, c.html,
+         CASE WHEN c.page_id IS NULL THEN 'missing'
+              WHEN c.html IS NULL OR c.http_status IS NULL OR c.http_status <> 200 THEN 'failed'
+              ELSE 'ok' END AS status
+  FROM b LEFT JOIN (SELECT * FROM c WHERE rn = 1) c USING (site_id))
+SELECT site_id, status,
+       CASE WHEN status = 'ok' THEN page_id END AS page_id,
+       CASE WHEN status = 'ok' THEN length(html)::BIGINT END AS n_chars
+FROM s
+"""
