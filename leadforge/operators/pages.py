@@ -60,9 +60,18 @@ def site_email_lists(sites: DataFrame, site_pages: DataFrame, relaxed: bool = Tr
     site, so a site with a large share of the pages never collects page lists.
     """
     current = current_site_pages_emails(site_pages, relaxed)
-    n_pages = current.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_pages"))
+    # Both results come from one exploded frame (one row per page and address, and
+    # one row for a page without any), so the two branches share the same scan
+    # and shuffle of pages instead of reading html twice.
+    exploded = current.select("site_id", F.posexplode_outer("emails").alias("pos", "email"))
+    n_pages = (
+        exploded.filter(F.col("pos").isNull() | (F.col("pos") == 0))
+        .groupBy("site_id")
+        .agg(F.count(F.lit(1)).alias("n_pages"))
+    )
     per_site = (
-        current.select("site_id", F.explode("emails").alias("email"))
+        exploded.filter(F.col("email").isNotNull())
+        .select("site_id", "email")
         .distinct()
         .groupBy("site_id")
         .agg(F.array_sort(F.collect_list("email")).alias("emails"))

@@ -76,28 +76,31 @@ def crawl_depth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per site: page rows, distinct urls, urls whose current fetch is ok, distinct e-mails."""
+    """Per site: page rows, distinct urls, urls whose current fetch is ok, distinct e-mails.
+
+    Pages are scanned once: a single aggregate per (site, url) yields the row count,
+    the current fetch's status and the addresses of the latest fetch with html.
+    """
     t = Tables(spark, root)
+    has_html = F.col("html").isNotNull()
     pages = t.site_pages.select(
-        "site_id", "url", "fetched_at", "page_id",
-        ((F.col("http_status") == 200) & F.col("html").isNotNull()).alias("ok"),
+        "site_id", "url",
+        F.struct("fetched_at", "page_id", ((F.col("http_status") == 200) & has_html).alias("ok")).alias("cur"),
+        F.when(has_html, F.struct("fetched_at", "page_id", E.relaxed_emails(F.col("html")).alias("emails"))).alias("mail"),
     )
-    per_url = latest_rows(pages, ["url"], ["fetched_at", "page_id"])
-    all_rows = t.site_pages.groupBy("site_id").agg(F.count(F.lit(1)).alias("fetch_rows"))
-    per_site = per_url.groupBy("site_id").agg(
-        F.sum(F.coalesce(F.col("ok"), F.lit(False)).cast("long")).alias("ok_pages"),
+    per_url = pages.groupBy("site_id", "url").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("cur").alias("cur"), F.max("mail").alias("mail")
     )
-    distinct_urls = t.site_pages.select("site_id", "url").distinct().groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("urls")
+    counts = per_url.groupBy("site_id").agg(
+        F.sum("rows").alias("fetch_rows"),
+        F.count(F.lit(1)).alias("urls"),
+        F.sum(F.coalesce(F.col("cur.ok"), F.lit(False)).cast("long")).alias("ok_pages"),
     )
-    mails = P.site_email_lists(t.sites, t.site_pages).select("site_id", F.size("emails").cast("bigint").alias("emails"))
-    out = (
-        t.sites.select("site_id")
-        .join(all_rows, "site_id", "left")
-        .join(distinct_urls, "site_id", "left")
-        .join(per_site.select("site_id", "ok_pages"), "site_id", "left")
-        .join(mails, "site_id", "left")
+    mails = (
+        per_url.select("site_id", F.explode("mail.emails").alias("email")).distinct()
+        .groupBy("site_id").agg(F.count(F.lit(1)).alias("emails"))
     )
+    out = t.sites.select("site_id").join(counts, "site_id", "left").join(mails, "site_id", "left")
     return out.select(
         "site_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["fetch_rows", "urls", "ok_pages", "emails"]],
