@@ -17,9 +17,13 @@ from leadforge.functions.lists import join_or_na
 from leadforge.functions.sitemaps import sitemap_locs
 from leadforge.operators.latest import latest_rows
 
+
 def empty_strings():
     return F.array().cast("array<string>")
 
+# A site root url: scheme://authority with at most a trailing '/'.
+START_PAGE_URL = r"^[^:/?#]+://[^/?#]*/?$"
+
 # Terms in a link that mark contact or about pages (lower-case href).
 CONTACT_TERMS = ["about", "contact", "über", "kontakt", "uber"]
 
@@ -163,19 +167,32 @@ def start_fetches(bases: DataFrame, site_pages: DataFrame, columns: list[str]) -
         "site_id", "base_url", F.explode(F.array("base_url", F.concat("base_url", F.lit("/")))).alias("url")
     )
     wanted = list(dict.fromkeys(["url", "fetched_at", "page_id", *columns]))
-    hits = candidates.join(site_pages.select(*wanted), "url")
+    # Only root-like urls can be a start page; the filter runs in the scan stage.
+    roots = site_pages.filter(F.col("url").rlike(START_PAGE_URL)).select(*wanted)
+    hits = candidates.join(roots, "url")
+    # base_url follows from site_id, so grouping by site_id alone keeps the
+    # result partitioned by the key the callers join on.
     return latest_rows(
         hits.select("site_id", "base_url", *[c for c in wanted if c != "url"]),
-        ["site_id", "base_url"],
+        ["site_id"],
         ["fetched_at", "page_id"],
-    )
+    ).select("site_id", "base_url", *[c for c in wanted if c != "url"])
 
 
 def link_edges(site_pages: DataFrame) -> DataFrame:
-    """src_url -> url edges from the current fetch of every url (resolved against its root)."""
-    current = current_fetches(site_pages, ["html"])
-    links = current.filter(F.col("html").isNotNull()).select(
-        F.col("url").alias("src_url"), F.explode(H.anchor_hrefs(F.col("html"))).alias("href")
+    """src_url -> url edges from the current fetch of every url (resolved against its root).
+
+    Anchors are read in the scan, so the shuffle that picks each url's current
+    fetch carries link arrays, never html.  A current fetch without html has no
+    links (an older fetch's links are not used).
+    """
+    per_fetch = site_pages.select(
+        "url", "fetched_at", "page_id",
+        F.when(F.col("html").isNotNull(), H.anchor_hrefs(F.col("html"))).alias("hrefs"),
+    )
+    current = latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"])
+    links = current.filter(F.col("hrefs").isNotNull()).select(
+        F.col("url").alias("src_url"), F.explode("hrefs").alias("href")
     )
     return links.select(
         "src_url", U.resolve_link(U.url_root(F.col("src_url")), F.col("href")).alias("url")
@@ -183,32 +200,31 @@ def link_edges(site_pages: DataFrame) -> DataFrame:
 
 
 def site_url_lists(sites: DataFrame, sitemaps: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """site_id, url, source: sitemap URLs when the site has any, else start-page links."""
-    bases = site_bases(sites).filter(F.col("base_url").isNotNull())
-    from_map = (
-        sitemap_url_lists(sitemaps)
-        .filter(F.col("n") > 0)
-        .select("site_id", F.explode("urls").alias("url"))
-        .join(bases.select("site_id"), "site_id")
-        .distinct()
-        .withColumn("source", F.lit("sitemap"))
+    """site_id, url, source: sitemap URLs when the site has any, else start-page links.
+
+    One row per site carries both candidates (its sitemap's list and its start
+    page's links), so sitemaps are parsed once and the choice and the de-duplication
+    are row-local: no shuffle over urls.  The start page's links are read in the
+    scan that finds its current fetch, and only root-like page rows reach it.
+    """
+    bases = site_bases(sites).filter(F.col("base_url").isNotNull()).select("site_id", "base_url")
+    declared = sitemap_url_lists(sitemaps).select("site_id", "urls")
+    page_hrefs = site_pages.select(
+        "url", "fetched_at", "page_id",
+        F.when(F.col("html").isNotNull(), H.anchor_hrefs(F.col("html"))).alias("hrefs"),
     )
-    walk_sites = bases.join(from_map.select("site_id").distinct(), "site_id", "left_anti")
-    start = start_fetches(walk_sites, site_pages, [])
-    # Links are extracted in the scan, so only link arrays reach the join, not html.
-    hrefs = fetched(site_pages).select("page_id", H.anchor_hrefs(F.col("html")).alias("hrefs"))
-    start = start.join(hrefs, "page_id")
+    start = start_fetches(bases, page_hrefs, ["hrefs"]).select("site_id", "hrefs")
+    per_site = bases.join(declared, "site_id", "left").join(start, "site_id", "left")
+    base = F.col("base_url")
     # The start page is base_url or base_url + '/', so its site root is base_url.
-    resolved = start.select(
-        "site_id", "base_url", F.explode("hrefs").alias("href")
-    ).select(
-        "site_id", "base_url", U.resolve_link(F.col("base_url"), F.col("href")).alias("url")
+    links = F.filter(
+        F.transform(F.coalesce("hrefs", empty_strings()), lambda h: U.resolve_link(base, h)),
+        lambda u: u.isNotNull() & u.startswith(base),
     )
-    resolved = resolved.filter(F.col("url").isNotNull() & F.col("url").startswith(F.col("base_url")))
-    walk = (
-        walk_sites.select("site_id", F.col("base_url").alias("url"))
-        .unionByName(resolved.select("site_id", "url"))
-        .distinct()
-        .withColumn("source", F.lit("walk"))
+    use_map = F.coalesce(F.size("urls") > 0, F.lit(False))
+    listed = per_site.select(
+        "site_id",
+        F.when(use_map, F.col("urls")).otherwise(F.concat(F.array(base), links)).alias("urls"),
+        F.when(use_map, F.lit("sitemap")).otherwise(F.lit("walk")).alias("source"),
     )
-    return from_map.unionByName(walk)
+    return listed.select("site_id", F.explode(F.array_distinct("urls")).alias("url"), "source")

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 
 from leadforge.functions import emails as E
 from leadforge.operators.latest import latest_rows
-from leadforge.operators.pages import CONTACT_TERMS, current_fetches, link_edges, site_bases
+from leadforge.operators.pages import CONTACT_TERMS, link_edges, site_bases
 from leadforge.session import checkpoint_root
 
 
@@ -84,15 +84,16 @@ def budget_walk(
         raise ValueError("budget_mode must be 'tried' or 'visited'")
     spark = seeds.sparkSession
     checkpoint_root(spark)
-    keyed = site_pages.withColumn("url", page_key(F.col("url")))
-    current = current_fetches(keyed, ["html"])
-    # Per-page facts and link edges are computed once per walk (html is read once)
-    # and checkpointed, so every round joins small, already-materialized tables.
-    page_facts = current.select(
-        "url",
-        F.col("html").isNotNull().alias("ok"),
-        F.when(F.col("html").isNotNull(), E.relaxed_emails(F.col("html"))).alias("emails"),
-    ).checkpoint()
+    # Per-page facts are read in the scan (only e-mail arrays reach the shuffle
+    # that picks each page's current fetch) and, like the link edges, computed
+    # once per walk and checkpointed, so every round joins small, materialized tables.
+    has_html = F.col("html").isNotNull()
+    per_fetch = site_pages.select(
+        page_key(F.col("url")).alias("url"), "fetched_at", "page_id",
+        has_html.alias("ok"),
+        F.when(has_html, E.relaxed_emails(F.col("html"))).alias("emails"),
+    )
+    page_facts = latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"]).select("url", "ok", "emails").checkpoint()
     edges = link_edges(site_pages).select(
         page_key(F.col("src_url")).alias("src_url"), page_key(F.col("url")).alias("url")
     ).distinct().checkpoint()
