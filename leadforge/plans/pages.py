@@ -131,20 +131,30 @@ def page_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_email_reach_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct addresses per e-mail domain (HyperLogLog++), exact page counts."""
+    """Approximate distinct addresses per e-mail domain (HyperLogLog sketches), exact page counts.
+
+    Pages are scanned once.  Addresses are first reduced to one mergeable sketch
+    per (domain, page); the domain-level step then counts those rows (pages,
+    exact) and unions their sketches (addresses, estimated).  A domain holding a
+    large share of the addresses is thus spread over many tasks in the first
+    step and reaches the second as one small sketch per page, merged map-side.
+    """
     found = P.page_emails(Tables(spark, root).site_pages, relaxed=True)
     per_page = found.select("page_id", F.explode("emails").alias("email")).withColumn(
         "domain", E.email_domain(F.col("email"))
     )
-    # Pairs are de-duplicated on (domain, page) first so a domain holding a large
-    # share of the addresses is spread over many tasks before its final count.
-    pages = per_page.select("domain", "page_id").distinct().groupBy("domain").agg(
-        F.count(F.lit(1)).alias("pages")
+    sketches = per_page.groupBy("domain", "page_id").agg(
+        F.hll_sketch_agg("email", HLL_LG_K).alias("sketch")
     )
-    reach = per_page.groupBy("domain").agg(
-        F.approx_count_distinct("email", rsd=0.01).alias("distinct_emails")
+    return sketches.groupBy("domain").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("distinct_emails"),
+        F.count(F.lit(1)).cast("bigint").alias("pages"),
     )
-    return reach.join(pages, "domain").select("domain", "distinct_emails", "pages")
+
+
+# log2 of the sketch's bucket count: about 1.6% relative standard error, exact
+# for small sets (a sketch holds a short list until it fills).
+HLL_LG_K = 12
 
 
 # Reference SQL (DuckDB, tables as views under their names) for results SQL can state.

@@ -179,3 +179,24 @@ def test_site_urls(spark, scale):
                         want.add((s["site_id"], u, "walk"))
     got = {tuple(r) for r in pages.site_urls(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_site_email_reach_approx(spark, scale):
+    root = os.path.join(data_root(), scale)
+    addresses = {}
+    page_count = {}
+    for p in load(root, "site_pages"):
+        if p["html"] is None:
+            continue
+        found = brute.relaxed(p["html"])
+        for domain in {e.rsplit("@", 1)[1].lower() for e in found}:
+            page_count[domain] = page_count.get(domain, 0) + 1
+        for e in found:
+            addresses.setdefault(e.rsplit("@", 1)[1].lower(), set()).add(e)
+    got = {r["domain"]: (r["distinct_emails"], r["pages"]) for r in pages.site_email_reach_approx(spark, root).collect()}
+    assert set(got) == set(addresses)
+    errors = [abs(got[d][0] - len(a)) / len(a) for d, a in addresses.items()]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+    assert {d: n for d, (_, n) in got.items()} == page_count
