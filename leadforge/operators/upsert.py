@@ -12,18 +12,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadforge.session import to_local_path
+from leadforge.session import committed_subfolders
 
 
-def _versions(path: str) -> list[int]:
-    import os
-
-    local = to_local_path(path)
-    if not os.path.isdir(local):
-        return []
+def _versions(spark: SparkSession, path: str) -> list[int]:
     out = []
-    for name in os.listdir(local):
-        if name.startswith("v=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
+    for name in committed_subfolders(spark, path):
+        if name.startswith("v="):
             try:
                 out.append(int(name[2:]))
             except ValueError:
@@ -33,7 +28,7 @@ def _versions(path: str) -> list[int]:
 
 def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest complete version of the table at ``path`` (below ``before``), or None."""
-    versions = [v for v in _versions(path) if before is None or v < before]
+    versions = [v for v in _versions(spark, path) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]:08d}")
@@ -54,7 +49,7 @@ def upsert(
     current = read_current(spark, path, version)
     rows = batch if current is None else current.unionByName(batch)
     merged = merge(rows)
-    nxt = version if version is not None else (_versions(path) or [0])[-1] + 1
+    nxt = version if version is not None else (_versions(spark, path) or [0])[-1] + 1
     target = f"{path.rstrip('/')}/v={nxt:08d}"
     merged.write.mode("overwrite" if version is not None else "errorifexists").parquet(target)
     return spark.read.parquet(target)

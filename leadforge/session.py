@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,10 +56,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def to_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the Python file API."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+def _hadoop_path(spark: SparkSession, path: str):
+    """(FileSystem, Path) of ``path`` through Hadoop's file API, so any scheme works."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """``path`` names an existing file (not a folder), on any file system Spark reads."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the subfolders of ``path`` that hold a ``_SUCCESS`` marker (a finished write)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+            names.append(child.getName())
+    return names

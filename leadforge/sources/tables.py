@@ -161,14 +161,12 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     A table stored as a folder is streamed as is; a table stored as a single file
     is streamed from its parent folder restricted to that file name.
     """
-    import os
-
-    from leadforge.session import to_local_path
+    from leadforge.session import is_file
 
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(to_local_path(path)):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
