@@ -2,7 +2,7 @@
 
     python -m leadforge --list
     python -m leadforge sites.lead_harvest --tables /data/in --out /data/out/harvest --format csv
-    spark-submit --py-files leadforge.zip run_leadforge.py streaming.jobs.lead_stream_enrich ...
+    spark-submit --py-files leadforge.zip leadforge/__main__.py streaming.jobs.lead_stream_enrich ...
 
 A job is a public function ``(spark, tables_folder) -> DataFrame`` of a module
 under ``leadforge.plans`` (named ``module.function``) or of
