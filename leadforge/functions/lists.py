@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A bare None element of a Python list literal, between '[' or ',' and ',' or ']'.
@@ -34,3 +34,19 @@ def parse_list_literal(text: Column) -> Column:
 def join_or_na(items: Column, sep: str = ", ", empty: str = "N/A") -> Column:
     """Items joined by ``sep``; ``empty`` when the list is empty or null."""
     return F.when(F.coalesce(F.size(items), F.lit(0)) > 0, F.array_join(items, sep)).otherwise(F.lit(empty))
+
+
+def explode_items(df: DataFrame, keep: list[str], array: Column, name: str, pos: str | None = None) -> DataFrame:
+    """``keep`` columns of ``df`` once per item of ``array`` (as ``name``); no row for an empty or null array.
+
+    An inner ``explode`` makes the optimizer add a ``size(array) > 0`` filter and
+    push it below the projection that computes the array, so an array read from
+    page text would be computed twice per row.  The outer form plus a filter on
+    the item keeps it to once.  Items must not be null.  With ``pos`` the
+    0-based item position is added under that name.
+    """
+    if pos is None:
+        out = df.select(*keep, F.explode_outer(array).alias(name))
+    else:
+        out = df.select(*keep, F.posexplode_outer(array).alias(pos, name))
+    return out.filter(F.col(name).isNotNull())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadforge.functions import emails as E
 from leadforge.functions import html as H
 from leadforge.functions import urls as U
-from leadforge.functions.lists import join_or_na
+from leadforge.functions.lists import explode_items, join_or_na
 from leadforge.functions.sitemaps import sitemap_locs
 from leadforge.operators.latest import latest_rows
 
@@ -60,30 +60,21 @@ def current_site_pages_emails(site_pages: DataFrame, relaxed: bool = True) -> Da
 def site_email_lists(sites: DataFrame, site_pages: DataFrame, relaxed: bool = True) -> DataFrame:
     """One row per site: sorted distinct e-mails of its current pages, text form, page count.
 
-    Addresses are de-duplicated per (site, address) before they are gathered per
-    site, so a site with a large share of the pages never collects page lists.
+    One aggregation per site gives both results from one read of the pages: each
+    current page contributes one row per address (one empty row when it has
+    none), pages are counted on their first row, and the address set is built
+    with map-side de-duplication, so a site with a large share of the pages
+    reaches its final task as per-task address sets, never as page lists.
     """
     current = current_site_pages_emails(site_pages, relaxed)
-    # Both results come from one exploded frame (one row per page and address, and
-    # one row for a page without any), so the two branches share the same scan
-    # and shuffle of pages instead of reading html twice.
-    exploded = current.select("site_id", F.posexplode_outer("emails").alias("pos", "email"))
-    n_pages = (
-        exploded.filter(F.col("pos").isNull() | (F.col("pos") == 0))
-        .groupBy("site_id")
-        .agg(F.count(F.lit(1)).alias("n_pages"))
-    )
-    per_site = (
-        exploded.filter(F.col("email").isNotNull())
-        .select("site_id", "email")
-        .distinct()
-        .groupBy("site_id")
-        .agg(F.array_sort(F.collect_list("email")).alias("emails"))
+    rows = current.select("site_id", F.posexplode_outer("emails").alias("pos", "email"))
+    per_site = rows.groupBy("site_id").agg(
+        F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, F.lit(1))).alias("n_pages"),
+        F.array_sort(F.collect_set("email")).alias("emails"),
     )
     out = (
         sites.select("site_id")
         .join(per_site, "site_id", "left")
-        .join(n_pages, "site_id", "left")
         .select(
             "site_id",
             F.coalesce("emails", empty_strings()).alias("emails"),
@@ -95,17 +86,14 @@ def site_email_lists(sites: DataFrame, site_pages: DataFrame, relaxed: bool = Tr
 
 def page_links(site_pages: DataFrame) -> DataFrame:
     """page_id, pos (1-based, text order), href for every anchor of pages with html."""
-    return fetched(site_pages).select(
-        "page_id", F.posexplode(H.anchor_hrefs(F.col("html"))).alias("pos0", "href")
-    ).select("page_id", (F.col("pos0") + 1).cast("int").alias("pos"), "href")
+    links = explode_items(fetched(site_pages), ["page_id"], H.anchor_hrefs(F.col("html")), "href", pos="pos0")
+    return links.select("page_id", (F.col("pos0") + 1).cast("int").alias("pos"), "href")
 
 
 def resolved_links(site_pages: DataFrame) -> DataFrame:
     """page_id, site_id, page url, href and its resolution against the page's site root."""
-    pages = fetched(site_pages).select(
-        "page_id", "site_id", F.col("url").alias("page_url"), H.anchor_hrefs(F.col("html")).alias("hrefs")
-    )
-    links = pages.select("page_id", "site_id", "page_url", F.explode("hrefs").alias("href"))
+    pages = fetched(site_pages).select("page_id", "site_id", F.col("url").alias("page_url"), "html")
+    links = explode_items(pages, ["page_id", "site_id", "page_url"], H.anchor_hrefs(F.col("html")), "href")
     return links.withColumn("url", U.resolve_link(U.url_root(F.col("page_url")), F.col("href")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.functions import emails as E
+from leadforge.functions.lists import explode_items
 from leadforge.operators import pages as P
 from leadforge.operators.latest import latest_rows
 from leadforge.operators.walks import depth_walk
@@ -140,7 +141,7 @@ def site_email_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     step and reaches the second as one small sketch per page, merged map-side.
     """
     found = P.page_emails(Tables(spark, root).site_pages, relaxed=True)
-    per_page = found.select("page_id", F.explode("emails").alias("email")).withColumn(
+    per_page = explode_items(found, ["page_id"], F.col("emails"), "email").withColumn(
         "domain", E.email_domain(F.col("email"))
     )
     sketches = per_page.groupBy("domain", "page_id").agg(
