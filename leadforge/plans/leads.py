@@ -288,3 +288,48 @@ SELECT l.lead_id, l.HotelName,
        coalesce(json_array_length(c.body, '$.itemListElement'), 0) > 0 AS hit
 FROM leads l LEFT JOIN cur c ON c.request_key = l.lookup
 """
+
+HOTEL_PLACE_ENRICH_SQL = """
+WITH leads AS (
+  SELECT *,
+         CASE WHEN address IS NOT NULL AND address <> ''
+              THEN coalesce(HotelName, '') || ' ' || address
+              ELSE coalesce(HotelName, '') || ' Germany' END AS lookup
+  FROM hotel_leads),
+ranked AS (
+  SELECT service, request_key, body,
+         row_number() OVER (PARTITION BY service, request_key ORDER BY received_at DESC, reply_id DESC) AS rn
+  FROM service_replies WHERE service IN ('findplace', 'details') AND json_valid(body)),
+fp AS (
+  SELECT request_key, json_extract_string(body, '$.candidates[0].place_id') AS place_id
+  FROM ranked
+  WHERE rn = 1 AND service = 'findplace' AND json_extract_string(body, '$.status') = 'OK'),
+det AS (
+  SELECT request_key AS place_id, json_extract(body, '$.result') AS result
+  FROM ranked
+  WHERE rn = 1 AND service = 'details' AND json_type(body, '$.result') = 'OBJECT'),
+j AS (
+  SELECT l.*, d.result, d.result IS NOT NULL AS hit
+  FROM leads l
+  LEFT JOIN fp ON fp.request_key = l.lookup AND fp.place_id IS NOT NULL
+  LEFT JOIN det d ON d.place_id = fp.place_id)
+SELECT lead_id, HotelName, address, email,
+       CASE WHEN hit THEN json_extract_string(result, '$.website') ELSE website END AS website,
+       CASE WHEN hit THEN json_extract_string(result, '$.formatted_address') ELSE formatted_address END
+         AS formatted_address,
+       phone,
+       CASE WHEN hit THEN json_extract_string(result, '$.name') END AS name,
+       CASE WHEN hit THEN json_extract_string(result, '$.url') END AS url,
+       CASE WHEN hit THEN json_extract_string(result, '$.adr_address') END AS adr_address,
+       CASE WHEN hit THEN json_extract_string(result, '$.formatted_phone_number') END AS formatted_phone_number,
+       CASE WHEN hit THEN json_extract_string(result, '$.international_phone_number') END
+         AS international_phone_number,
+       CASE WHEN hit THEN TRY_CAST(json_extract_string(result, '$.geometry.location.lat') AS DOUBLE) END AS latitude,
+       CASE WHEN hit THEN TRY_CAST(json_extract_string(result, '$.geometry.location.lng') AS DOUBLE) END AS longitude,
+       CASE WHEN hit AND json_type(result, '$.plus_code') = 'OBJECT'
+            THEN CAST(json_extract(result, '$.plus_code') AS MAP(VARCHAR, VARCHAR)) END AS plus_code,
+       CASE WHEN hit AND json_type(result, '$.types') = 'ARRAY'
+            THEN CAST(json_extract(result, '$.types') AS VARCHAR[]) END AS types,
+       hit
+FROM j
+"""

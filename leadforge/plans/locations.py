@@ -403,3 +403,37 @@ WITH c AS (SELECT DISTINCT {_CLEAN_SQL} FROM locations),
 n AS (SELECT LocationID, count(*) AS k FROM c GROUP BY LocationID)
 SELECT c.* FROM c JOIN n USING (LocationID) WHERE n.k = 1
 """
+
+LOCATION_GEOCODE_SQL = """
+WITH locs AS (SELECT DISTINCT * FROM locations),
+ranked AS (
+  SELECT request_key, body,
+         row_number() OVER (PARTITION BY request_key ORDER BY received_at DESC, reply_id DESC) AS rn
+  FROM service_replies WHERE service = 'textsearch' AND json_valid(body)),
+cur AS (
+  SELECT request_key, json_extract_string(body, '$.status') AS st,
+         coalesce(json_array_length(body, '$.results'), 0) AS n, json_extract(body, '$.results[0]') AS r
+  FROM ranked WHERE rn = 1),
+j AS (
+  SELECT l.*, c.st, c.n, c.r, c.request_key IS NOT NULL AS has_reply,
+         CASE WHEN l.FullPostalAddress IS NULL OR l.FullPostalAddress = '' THEN 'NO_INPUT'
+              WHEN c.request_key IS NULL THEN 'MISSING'
+              WHEN c.st = 'OK' AND c.n > 0 THEN 'OK'
+              WHEN c.st = 'ZERO_RESULTS' OR c.n = 0 THEN 'ZERO_RESULTS'
+              ELSE 'ERROR' END AS status
+  FROM locs l LEFT JOIN cur c ON c.request_key = l.FullPostalAddress)
+SELECT LocationID, FullPostalAddress, Country, City, LocationName, State, Zip, Street1, Street2,
+       CASE WHEN status = 'OK' THEN json_extract_string(r, '$.place_id') END AS place_id,
+       CASE WHEN status = 'OK' THEN json_extract_string(r, '$.formatted_address') END AS formatted_address,
+       CASE WHEN status = 'OK' AND json_type(r, '$.types') = 'ARRAY'
+            THEN CAST(json_extract(r, '$.types') AS VARCHAR[]) END AS location_type,
+       CASE WHEN status = 'OK' THEN TRY_CAST(trim(json_extract_string(r, '$.rating')) AS DOUBLE) END AS rating,
+       CASE WHEN status = 'OK' THEN TRY_CAST(trim(json_extract_string(r, '$.user_ratings_total')) AS BIGINT) END
+         AS user_ratings_total,
+       CASE WHEN status = 'OK' THEN TRY_CAST(json_extract_string(r, '$.geometry.location.lat') AS DOUBLE) END
+         AS latitude,
+       CASE WHEN status = 'OK' THEN TRY_CAST(json_extract_string(r, '$.geometry.location.lng') AS DOUBLE) END
+         AS longitude,
+       status
+FROM j
+"""
