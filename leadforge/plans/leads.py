@@ -333,3 +333,51 @@ SELECT lead_id, HotelName, address, email,
        hit
 FROM j
 """
+
+HOTEL_PLACES_NEW_ENRICH_SQL = """
+WITH leads AS (
+  SELECT *,
+         CASE WHEN address IS NOT NULL AND address <> ''
+              THEN coalesce(HotelName, '') || ' ' || address
+              ELSE coalesce(HotelName, '') || ' Germany' END AS lookup
+  FROM hotel_leads),
+ranked AS (
+  SELECT request_key, body,
+         row_number() OVER (PARTITION BY request_key ORDER BY received_at DESC, reply_id DESC) AS rn
+  FROM service_replies WHERE service = 'places_new' AND json_valid(body)),
+cur AS (
+  SELECT request_key, json_extract(body, '$.places[0]') AS p
+  FROM ranked WHERE rn = 1 AND coalesce(json_array_length(body, '$.places'), 0) > 0),
+j AS (
+  SELECT l.*, c.p, c.request_key IS NOT NULL AS hit
+  FROM leads l LEFT JOIN cur c ON c.request_key = l.lookup)
+SELECT lead_id, HotelName, address, email,
+       CASE WHEN hit THEN json_extract_string(p, '$.websiteUri') ELSE website END AS website,
+       CASE WHEN hit THEN json_extract_string(p, '$.formattedAddress') ELSE formatted_address END
+         AS formatted_address,
+       phone,
+       CASE WHEN hit THEN json_extract_string(p, '$.displayName.text') END AS name,
+       CASE WHEN hit THEN json_extract_string(p, '$.internationalPhoneNumber') END AS international_phone_number,
+       CASE WHEN hit THEN json_extract_string(p, '$.nationalPhoneNumber') END AS national_phone_number,
+       CASE WHEN hit THEN TRY_CAST(json_extract_string(p, '$.location.latitude') AS DOUBLE) END AS latitude,
+       CASE WHEN hit THEN TRY_CAST(json_extract_string(p, '$.location.longitude') AS DOUBLE) END AS longitude,
+       hit
+FROM j
+"""
+
+SERVICE_RETRY_LIST_SQL = """
+WITH leads AS (
+  SELECT lead_id,
+         CASE WHEN address IS NOT NULL AND address <> ''
+              THEN coalesce(HotelName, '') || ' ' || address
+              ELSE coalesce(HotelName, '') || ' Germany' END AS lookup
+  FROM hotel_leads),
+fp AS (
+  SELECT request_key,
+         max(CASE WHEN json_valid(body) AND json_extract_string(body, '$.status') IN ('OK', 'ZERO_RESULTS')
+                  THEN 1 ELSE 0 END) AS answered
+  FROM service_replies WHERE service = 'findplace' GROUP BY request_key)
+SELECT l.lead_id, l.lookup, CASE WHEN f.request_key IS NULL THEN 'missing' ELSE 'error' END AS reason
+FROM leads l LEFT JOIN fp f ON f.request_key = l.lookup
+WHERE f.request_key IS NULL OR f.answered = 0
+"""

@@ -437,3 +437,24 @@ SELECT LocationID, FullPostalAddress, Country, City, LocationName, State, Zip, S
        status
 FROM j
 """
+
+LOCATION_FORMATTED_ADDRESS_SQL = """
+WITH locs AS (SELECT DISTINCT * FROM locations),
+ranked AS (
+  SELECT service, request_key, body,
+         row_number() OVER (PARTITION BY service, request_key ORDER BY received_at DESC, reply_id DESC) AS rn
+  FROM service_replies WHERE service IN ('findplace', 'details') AND json_valid(body)),
+fp AS (
+  SELECT request_key, json_extract_string(body, '$.candidates[0].place_id') AS place_id
+  FROM ranked
+  WHERE rn = 1 AND service = 'findplace' AND json_extract_string(body, '$.status') = 'OK'),
+det AS (
+  SELECT request_key AS place_id, json_extract_string(body, '$.result.formatted_address') AS fa
+  FROM ranked
+  WHERE rn = 1 AND service = 'details' AND json_type(body, '$.result') = 'OBJECT')
+SELECT l.*, CASE WHEN l.FullPostalAddress IS NOT NULL AND l.FullPostalAddress <> '' THEN d.fa END
+         AS GoogleFormattedAddress
+FROM locs l
+LEFT JOIN fp ON fp.request_key = l.FullPostalAddress AND fp.place_id IS NOT NULL
+LEFT JOIN det d ON d.place_id = fp.place_id
+"""
