@@ -200,3 +200,69 @@ def test_site_email_reach_approx(spark, scale):
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
     assert {d: n for d, (_, n) in got.items()} == page_count
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_page_links(spark, scale):
+    root = os.path.join(data_root(), scale)
+    want = set()
+    for p in load(root, "site_pages"):
+        if p["html"] is not None:
+            for i, h in enumerate(brute.anchors(p["html"]), start=1):
+                want.add((p["page_id"], i, h))
+    rows = pages.page_links(spark, root).collect()
+    assert len(rows) == len(want)
+    assert {tuple(r) for r in rows} == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_contact_links(spark, scale):
+    root = os.path.join(data_root(), scale)
+    terms = ("about", "contact", "über", "kontakt", "uber")
+    want = set()
+    for p in load(root, "site_pages"):
+        if p["html"] is None:
+            continue
+        r = root_of_url(p["url"])
+        for h in brute.anchors(p["html"]):
+            u = resolve(r, h) if r else None
+            if u is not None and authority(u) == authority(p["url"]) and any(t in h.lower() for t in terms):
+                want.add((p["page_id"], p["site_id"], u))
+    got = {tuple(r) for r in pages.contact_links(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_site_stats(spark, scale):
+    root = os.path.join(data_root(), scale)
+    rows = load(root, "site_pages")
+    latest = {}
+    for r in rows:
+        k = (r["site_id"], r["url"])
+        if k not in latest or (r["fetched_at"], r["page_id"]) > (latest[k]["fetched_at"], latest[k]["page_id"]):
+            latest[k] = r
+    # E-mails come from each url's latest fetch that has html (as site_emails reads
+    # pages); ok_pages looks at the latest fetch whatever it holds.
+    with_html = {}
+    for r in rows:
+        k = (r["site_id"], r["url"])
+        if r["html"] is not None and (
+            k not in with_html or (r["fetched_at"], r["page_id"]) > (with_html[k]["fetched_at"], with_html[k]["page_id"])
+        ):
+            with_html[k] = r
+    mails = {}
+    for (sid, _), r in with_html.items():
+        mails.setdefault(sid, set()).update(brute.relaxed(r["html"]))
+    want = {}
+    for s in load(root, "sites"):
+        sid = s["site_id"]
+        mine = [r for r in rows if r["site_id"] == sid]
+        cur = [r for (k, _), r in latest.items() if k == sid]
+        want[sid] = (
+            len(mine),
+            len({r["url"] for r in mine}),
+            sum(1 for r in cur if r["http_status"] == 200 and r["html"] is not None),
+            len(mails.get(sid, set())),
+        )
+    got = {r["site_id"]: (r["fetch_rows"], r["urls"], r["ok_pages"], r["emails"]) for r in pages.site_stats(spark, root).collect()}
+    assert got == want
