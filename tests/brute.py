@@ -47,3 +47,16 @@ ANCHOR = re.compile(r"""<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')""", re.S |
 
 def anchors(html):
     return [q[1:-1] for q in ANCHOR.findall(HIDDEN.sub(" ", html))]
+
+
+HIDDEN_ALL = re.compile(
+    r"<!--.*?(?:-->|\Z)|<script\b[^>]*>.*?(?:</script\s*>|\Z)|<style\b[^>]*>.*?(?:</style\s*>|\Z)", re.S | re.I
+)
+TAG = re.compile(r"<[^>]*>", re.S)
+
+
+def visible_words(html):
+    import html as _html
+
+    text = TAG.sub(" ", HIDDEN_ALL.sub(" ", html))
+    return [w for w in re.split(r"\s+", _html.unescape(text)) if w]

@@ -266,3 +266,17 @@ def test_site_stats(spark, scale):
         )
     got = {r["site_id"]: (r["fetch_rows"], r["urls"], r["ok_pages"], r["emails"]) for r in pages.site_stats(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_page_and_truncated_text(spark, scale):
+    root = os.path.join(data_root(), scale)
+    words = {p["page_id"]: brute.visible_words(p["html"]) for p in load(root, "site_pages") if p["html"] is not None}
+    got = {r["page_id"]: (r["text"], r["n_words"]) for r in pages.page_text(spark, root).collect()}
+    assert got == {k: (" ".join(w[:1000]), len(w)) for k, w in words.items()}
+    cut = {}
+    for k, w in words.items():
+        t = " ".join(w)
+        cut[k] = (t[:10_000] + "...", True) if len(t) > 10_000 else (t, False)
+    got = {r["page_id"]: (r["text"], r["cut"]) for r in pages.truncate_text(spark, root).collect()}
+    assert got == cut
