@@ -280,3 +280,79 @@ def test_page_and_truncated_text(spark, scale):
         cut[k] = (t[:10_000] + "...", True) if len(t) > 10_000 else (t, False)
     got = {r["page_id"]: (r["text"], r["cut"]) for r in pages.truncate_text(spark, root).collect()}
     assert got == cut
+
+
+def website_host(website):
+    if website is None:
+        return None
+    t = website.strip(" ")
+    if "://" not in t:
+        t = "https://" + t
+    m = ROOT_RE.match(t)
+    return m.group(2).lower() if m and m.group(2) else None
+
+
+def sites_by_host(root):
+    hosts = {}
+    for s in load(root, "sites"):
+        b = base_url(s["website"])
+        if b is not None:
+            hosts.setdefault(authority(b).lower(), []).append(s["site_id"])
+    return hosts
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_lead_contact_sheet(spark, scale):
+    from leadforge.plans import leads
+
+    root = os.path.join(data_root(), scale)
+    place = {r["lead_id"]: r for r in leads.hotel_place_enrich(spark, root).collect()}
+    chosen = {r["lead_id"]: r["SelectedEmail"] for r in leads.best_email_select(spark, root).collect()}
+    site_mail = {r["site_id"]: set(r["emails"]) for r in pages.site_emails(spark, root).collect()}
+    hosts = sites_by_host(root)
+    want = {}
+    for lead in load(root, "hotel_leads"):
+        p = place[lead["lead_id"]]
+        mails = set()
+        for sid in hosts.get(website_host(lead["website"]), []):
+            mails |= site_mail.get(sid, set())
+        want[lead["lead_id"]] = (
+            lead["HotelName"], p["name"], p["website"], p["formatted_address"],
+            chosen.get(lead["lead_id"]), tuple(sorted(mails)),
+        )
+    got = {
+        r["lead_id"]: (r["HotelName"], r["place_name"], r["place_website"], r["place_address"], r["selected_email"], tuple(r["site_emails"]))
+        for r in leads.lead_contact_sheet(spark, root).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_hotel_email_fallback(spark, scale):
+    from leadforge.plans import leads
+
+    root = os.path.join(data_root(), scale)
+    place = {r["lead_id"]: r["adr_address"] for r in leads.hotel_place_enrich(spark, root).collect()}
+    per_site = {}
+    latest = {}
+    for r in load(root, "site_pages"):
+        if r["html"] is None:
+            continue
+        k = (r["site_id"], r["url"])
+        if k not in latest or (r["fetched_at"], r["page_id"]) > (latest[k]["fetched_at"], latest[k]["page_id"]):
+            latest[k] = r
+    for (sid, _), r in latest.items():
+        per_site.setdefault(sid, set()).update(brute.strict(r["html"]))
+    hosts = sites_by_host(root)
+    want = {}
+    for lead in load(root, "hotel_leads"):
+        addr = brute.strict(place[lead["lead_id"]] or "")
+        if addr:
+            want[lead["lead_id"]] = (tuple(addr), "address")
+            continue
+        mails = set()
+        for sid in hosts.get(website_host(lead["website"]), []):
+            mails |= per_site.get(sid, set())
+        want[lead["lead_id"]] = (tuple(sorted(mails)), "site" if mails else "none")
+    got = {r["lead_id"]: (tuple(r["emails"]), r["source"]) for r in leads.hotel_email_fallback(spark, root).collect()}
+    assert got == want
