@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from leadforge.functions import emails as E
+from leadforge.functions import html as H
+from leadforge.functions import urls as U
+from leadforge.functions.lists import explode_items
 from leadforge.operators.latest import latest_rows
 from leadforge.operators.pages import CONTACT_TERMS, link_edges, site_bases
 from leadforge.session import checkpoint_root
@@ -84,19 +87,27 @@ def budget_walk(
         raise ValueError("budget_mode must be 'tried' or 'visited'")
     spark = seeds.sparkSession
     checkpoint_root(spark)
-    # Per-page facts are read in the scan (only e-mail arrays reach the shuffle
-    # that picks each page's current fetch) and, like the link edges, computed
-    # once per walk and checkpointed, so every round joins small, materialized tables.
+    # html is read once per walk: e-mails and anchors come out of the same scan,
+    # only those arrays reach the shuffle that picks each page's current fetch,
+    # and the result is checkpointed.  Page facts and link edges are both cut
+    # from it, so every round joins small, materialized tables.
     has_html = F.col("html").isNotNull()
     per_fetch = site_pages.select(
         page_key(F.col("url")).alias("url"), "fetched_at", "page_id",
         has_html.alias("ok"),
         F.when(has_html, E.relaxed_emails(F.col("html"))).alias("emails"),
+        F.when(has_html, H.anchor_hrefs(F.col("html"))).alias("hrefs"),
+    )
+    facts = latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"]).checkpoint()
+    page_facts = facts.select("url", "ok", "emails")
+    links = explode_items(facts.filter("ok"), ["url"], F.col("hrefs"), "href")
+    target = U.resolve_link(U.url_root(F.col("url")), F.col("href"))
+    edges = (
+        links.select(F.col("url").alias("src_url"), page_key(target).alias("url"))
+        .filter(F.col("url").isNotNull())
+        .distinct()
+        .checkpoint()
     )
-    page_facts = latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"]).select("url", "ok", "emails").checkpoint()
-    edges = link_edges(site_pages).select(
-        page_key(F.col("src_url")).alias("src_url"), page_key(F.col("url")).alias("url")
-    ).distinct().checkpoint()
     queue = seeds.select(
         "site_id",
         "base_url",
