@@ -84,3 +84,11 @@ def resolve_link(root: Column, href: Column) -> Column:
         .when(href.startswith("#") | href.startswith("?"), F.concat(root, F.lit("/"), href))
         .otherwise(F.concat(root, F.lit("/"), _fold_dot_segments(path_part), rest))
     )
+
+
+_ROOT_SLASH = r"^([^:/?#]+://[^/?#]*)/$"
+
+
+def page_key(url: Column) -> Column:
+    """Walk identity of a url: a site root with and without its trailing '/' is one page."""
+    return F.regexp_replace(url, _ROOT_SLASH, "$1")

@@ -187,21 +187,31 @@ def link_edges(site_pages: DataFrame) -> DataFrame:
     ).filter(F.col("url").isNotNull())
 
 
-def site_url_lists(sites: DataFrame, sitemaps: DataFrame, site_pages: DataFrame) -> DataFrame:
+def site_url_lists(
+    sites: DataFrame, sitemaps: DataFrame, site_pages: DataFrame, start_links: DataFrame | None = None
+) -> DataFrame:
     """site_id, url, source: sitemap URLs when the site has any, else start-page links.
 
     One row per site carries both candidates (its sitemap's list and its start
     page's links), so sitemaps are parsed once and the choice and the de-duplication
     are row-local: no shuffle over urls.  The start page's links are read in the
     scan that finds its current fetch, and only root-like page rows reach it.
+    A caller that already holds each page's current links (``start_links``:
+    url keyed as ``page_key``, hrefs) passes them, and html is not read here.
     """
     bases = site_bases(sites).filter(F.col("base_url").isNotNull()).select("site_id", "base_url")
     declared = sitemap_url_lists(sitemaps).select("site_id", "urls")
-    page_hrefs = site_pages.select(
-        "url", "fetched_at", "page_id",
-        F.when(F.col("html").isNotNull(), H.anchor_hrefs(F.col("html"))).alias("hrefs"),
-    )
-    start = start_fetches(bases, page_hrefs, ["hrefs"]).select("site_id", "hrefs")
+    if start_links is None:
+        page_hrefs = site_pages.select(
+            "url", "fetched_at", "page_id",
+            F.when(F.col("html").isNotNull(), H.anchor_hrefs(F.col("html"))).alias("hrefs"),
+        )
+        start = start_fetches(bases, page_hrefs, ["hrefs"]).select("site_id", "hrefs")
+    else:
+        # base_url has no path, so it is its own page key.
+        start = bases.join(start_links.select(F.col("url").alias("base_url"), "hrefs"), "base_url").select(
+            "site_id", "hrefs"
+        )
     per_site = bases.join(declared, "site_id", "left").join(start, "site_id", "left")
     base = F.col("base_url")
     # The start page is base_url or base_url + '/', so its site root is base_url.

@@ -15,6 +15,7 @@ from leadforge.functions import emails as E
 from leadforge.functions import html as H
 from leadforge.functions import urls as U
 from leadforge.functions.lists import explode_items
+from leadforge.functions.urls import page_key
 from leadforge.operators.latest import latest_rows
 from leadforge.operators.pages import CONTACT_TERMS, link_edges, site_bases
 from leadforge.session import checkpoint_root
@@ -56,12 +57,23 @@ def _is_contact(url_col):
     return cond
 
 
-_ROOT_SLASH = r"^([^:/?#]+://[^/?#]*)/$"
+def walk_facts(site_pages: DataFrame) -> DataFrame:
+    """url (walk key), ok, emails, hrefs of each page's current fetch, checkpointed.
 
-
-def page_key(url):
-    """Walk identity of a url: a site root with and without its trailing '/' is one page."""
-    return F.regexp_replace(url, _ROOT_SLASH, "$1")
+    html is read once: e-mails and anchors come out of the same scan, and only
+    those arrays reach the shuffle that picks each page's current fetch.  Page
+    facts and link edges of a walk are both cut from this table, so every round
+    joins small, materialized tables.
+    """
+    has_html = F.col("html").isNotNull()
+    per_fetch = site_pages.select(
+        page_key(F.col("url")).alias("url"), "fetched_at", "page_id",
+        has_html.alias("ok"),
+        F.when(has_html, E.relaxed_emails(F.col("html"))).alias("emails"),
+        F.when(has_html, H.anchor_hrefs(F.col("html"))).alias("hrefs"),
+    )
+    checkpoint_root(site_pages.sparkSession)
+    return latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"]).select("url", "ok", "emails", "hrefs").checkpoint()
 
 
 def budget_walk(
@@ -71,6 +83,7 @@ def budget_walk(
     queue_bound: int = 20,
     budget_mode: str = "tried",
     max_rounds: int | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Priority walk with a page budget per site, harvesting relaxed-form e-mails.
 
@@ -81,24 +94,15 @@ def budget_walk(
     ``budget_mode='tried'`` every attempted url counts against the budget; with
     ``'visited'`` only fetches that returned html count.
 
+    ``facts`` is the table of ``walk_facts``, when the caller has made it already.
+
     Returns site_id, url, round, depth, ok, emails for every attempted url.
     """
     if budget_mode not in ("tried", "visited"):
         raise ValueError("budget_mode must be 'tried' or 'visited'")
     spark = seeds.sparkSession
     checkpoint_root(spark)
-    # html is read once per walk: e-mails and anchors come out of the same scan,
-    # only those arrays reach the shuffle that picks each page's current fetch,
-    # and the result is checkpointed.  Page facts and link edges are both cut
-    # from it, so every round joins small, materialized tables.
-    has_html = F.col("html").isNotNull()
-    per_fetch = site_pages.select(
-        page_key(F.col("url")).alias("url"), "fetched_at", "page_id",
-        has_html.alias("ok"),
-        F.when(has_html, E.relaxed_emails(F.col("html"))).alias("emails"),
-        F.when(has_html, H.anchor_hrefs(F.col("html"))).alias("hrefs"),
-    )
-    facts = latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"]).checkpoint()
+    facts = walk_facts(site_pages) if facts is None else facts
     page_facts = facts.select("url", "ok", "emails")
     links = explode_items(facts.filter("ok"), ["url"], F.col("hrefs"), "href")
     target = U.resolve_link(U.url_root(F.col("url")), F.col("href"))

@@ -356,3 +356,16 @@ def test_hotel_email_fallback(spark, scale):
         want[lead["lead_id"]] = (tuple(sorted(mails)), "site" if mails else "none")
     got = {r["lead_id"]: (tuple(r["emails"]), r["source"]) for r in leads.hotel_email_fallback(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_site_url_lists_from_walk_facts(spark, scale):
+    from leadforge.operators.pages import site_url_lists
+    from leadforge.operators.walks import walk_facts
+    from leadforge.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root(), scale))
+    links = walk_facts(t.site_pages).select("url", "hrefs")
+    alone = {tuple(r) for r in site_url_lists(t.sites, t.sitemaps, t.site_pages).collect()}
+    shared = {tuple(r) for r in site_url_lists(t.sites, t.sitemaps, t.site_pages, links).collect()}
+    assert alone == shared
