@@ -130,6 +130,24 @@ def hotel_entity_enrich(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+BACKENDS = ("places", "places_new", "entity")
+
+
+def enrich_hotels(spark: SparkSession, root: str, backend: str = "places") -> DataFrame:
+    """The lead-enrichment job with its lookup back end chosen by name.
+
+    ``places``: find-place then details replies; ``places_new``: the single newer
+    place search; ``entity``: the entity search (name and url of the first entity).
+    """
+    if backend == "places":
+        return hotel_place_enrich(spark, root)
+    if backend == "places_new":
+        return hotel_places_new_enrich(spark, root)
+    if backend == "entity":
+        return hotel_entity_enrich(spark, root)
+    raise ValueError(f"backend must be one of {', '.join(BACKENDS)}, not {backend!r}")
+
+
 def service_retry_list(spark: SparkSession, root: str) -> DataFrame:
     """Leads whose find-place lookup is missing or failed (ZERO_RESULTS is final)."""
     t = Tables(spark, root)
