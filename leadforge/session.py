@@ -69,14 +69,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def committed_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the subfolders of ``path`` that hold a ``_SUCCESS`` marker (a finished write)."""
+def committed_subfolders(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the subfolders of ``path`` that hold ``marker`` (by default, a finished write)."""
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):
         return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     names = []
     for status in fs.listStatus(p):
         child = status.getPath()
-        if status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+        if status.isDirectory() and fs.exists(hadoop_path(child, marker)):
             names.append(child.getName())
     return names
