@@ -64,21 +64,38 @@ def hotel_place_enrich(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _rejected_replies(service_replies: DataFrame, service: str) -> DataFrame:
+    """request_key, reply_id, reason for replies of ``service`` that are unparsable or carry an error status."""
+    body = F.col("body")
+    status = R.body_status(body)
+    reason = (
+        F.when(~R.body_parses(body), F.lit("unparsable"))
+        .when(~F.coalesce(status, F.lit("")).isin("OK", "ZERO_RESULTS"), F.concat(F.lit("status "), F.coalesce(status, F.lit("none"))))
+    )
+    return (
+        service_replies.filter(F.col("service") == service)
+        .select("request_key", "reply_id", reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+    )
+
+
 def hotel_place_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Leads whose find-place or details reply is unusable: unparsable or an error status."""
+    """Leads with an unusable find-place reply, or an unusable details reply for the place it found.
+
+    Unusable: the body is not JSON, or its status is neither OK nor ZERO_RESULTS.
+    Every such reply row is listed (a retried request may have several).
+    """
     t = Tables(spark, root)
     leads = _leads_with_lookup(t).select("lead_id", "lookup")
-    sr = t.service_replies
-    fp = sr.filter(F.col("service") == "findplace").select(
-        F.col("request_key").alias("lookup"), "reply_id", "body"
-    )
-    status = R.body_status(F.col("body"))
-    bad = fp.withColumn(
-        "reason",
-        F.when(~R.body_parses(F.col("body")), F.lit("unparsable"))
-        .when(~F.coalesce(status, F.lit("")).isin("OK", "ZERO_RESULTS"), F.concat(F.lit("status "), F.coalesce(status, F.lit("none")))),
-    ).filter(F.col("reason").isNotNull())
-    return leads.join(bad, "lookup").select("lead_id", "lookup", "reply_id", "reason")
+    find = leads.join(
+        _rejected_replies(t.service_replies, "findplace").withColumnRenamed("request_key", "lookup"), "lookup"
+    ).withColumn("service", F.lit("findplace"))
+    found = leads.join(L.place_ids(t.service_replies).withColumnRenamed("request_key", "lookup"), "lookup")
+    details = found.join(
+        _rejected_replies(t.service_replies, "details").withColumnRenamed("request_key", "place_id"), "place_id"
+    ).withColumn("service", F.lit("details"))
+    cols = ["lead_id", "lookup", "service", "reply_id", "reason"]
+    return find.select(*cols).unionByName(details.select(*cols))
 
 
 def hotel_places_new_enrich(spark: SparkSession, root: str) -> DataFrame:
