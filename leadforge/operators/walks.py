@@ -24,10 +24,13 @@ from leadforge.session import checkpoint_root
 def depth_walk(sites: DataFrame, site_pages: DataFrame, max_depth: int = 2) -> DataFrame:
     """site_id, url, depth of every url reached from the base URL within ``max_depth`` steps.
 
-    Links are followed when they start with the site's base URL as text.
+    Links are followed when they start with the site's base URL as text.  The
+    link edges are read from html once and checkpointed, and so is each step,
+    so later steps read earlier ones instead of recomputing them.
     """
+    checkpoint_root(sites.sparkSession)
     bases = site_bases(sites).filter(F.col("base_url").isNotNull()).select("site_id", "base_url")
-    edges = link_edges(site_pages)
+    edges = link_edges(site_pages).checkpoint()
     frontier = bases.select("site_id", "base_url", F.col("base_url").alias("url"), F.lit(0).alias("depth"))
     seen = frontier
     for depth in range(1, max_depth + 1):
@@ -39,10 +42,8 @@ def depth_walk(sites: DataFrame, site_pages: DataFrame, max_depth: int = 2) -> D
             .distinct()
             .join(seen.select("site_id", "url"), ["site_id", "url"], "left_anti")
             .withColumn("depth", F.lit(depth))
+            .checkpoint()
         )
-        if depth % 4 == 0:
-            checkpoint_root(step.sparkSession)
-            step = step.checkpoint()
         seen = seen.unionByName(step)
         frontier = step
     return seen.select("site_id", "url", F.col("depth").cast("int").alias("depth"))
