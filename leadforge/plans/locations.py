@@ -330,9 +330,15 @@ def location_master(spark: SparkSession, root: str) -> DataFrame:
     fmt = formatted_addresses(t).select(
         "LocationID", F.col("FullPostalAddress").alias("raw_address"), "GoogleFormattedAddress"
     ).distinct()
+    def same_spelling(left: DataFrame, right: DataFrame) -> DataFrame:
+        # A missing address is a spelling too (it geocodes to NO_INPUT), so it is
+        # matched null-safely.
+        r = right.withColumnRenamed("LocationID", "_id").withColumnRenamed("raw_address", "_raw")
+        cond = (F.col("LocationID") == F.col("_id")) & F.col("raw_address").eqNullSafe(F.col("_raw"))
+        return left.join(r, cond, "left").drop("_id", "_raw")
+
     per_raw = (
-        raw.join(geo, ["LocationID", "raw_address"], "left")
-        .join(fmt, ["LocationID", "raw_address"], "left")
+        same_spelling(same_spelling(raw, geo), fmt)
         .withColumn("exact", (F.col("raw_address") == F.col("clean_address")).cast("int"))
         .withColumn("is_ok", (F.col("geo_status") == "OK").cast("int"))
         .withColumn("addr_key", F.coalesce(F.col("raw_address"), F.lit("")))
