@@ -92,16 +92,22 @@ def site_stats(spark: SparkSession, root: str) -> DataFrame:
     per_url = pages.groupBy("site_id", "url").agg(
         F.count(F.lit(1)).alias("rows"), F.max("cur").alias("cur"), F.max("mail").alias("mail")
     )
-    counts = per_url.groupBy("site_id").agg(
-        F.sum("rows").alias("fetch_rows"),
-        F.count(F.lit(1)).alias("urls"),
-        F.sum(F.coalesce(F.col("cur.ok"), F.lit(False)).cast("long")).alias("ok_pages"),
+    # One row per (url, address), or one empty row for a url without addresses;
+    # url-level numbers are read on the url's first row.  The exact distinct
+    # count is planned with a first shuffle on (site, address), which spreads a
+    # site holding a large share of the pages over many tasks.
+    rows = per_url.select(
+        "site_id", "rows", F.coalesce(F.col("cur.ok"), F.lit(False)).cast("long").alias("ok"),
+        F.posexplode_outer("mail.emails").alias("pos", "email"),
     )
-    mails = (
-        per_url.select("site_id", F.explode("mail.emails").alias("email")).distinct()
-        .groupBy("site_id").agg(F.count(F.lit(1)).alias("emails"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    counts = rows.groupBy("site_id").agg(
+        F.sum(F.when(first, F.col("rows"))).alias("fetch_rows"),
+        F.count(F.when(first, F.lit(1))).alias("urls"),
+        F.sum(F.when(first, F.col("ok"))).alias("ok_pages"),
+        F.count_distinct("email").alias("emails"),
     )
-    out = t.sites.select("site_id").join(counts, "site_id", "left").join(mails, "site_id", "left")
+    out = t.sites.select("site_id").join(counts, "site_id", "left")
     return out.select(
         "site_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["fetch_rows", "urls", "ok_pages", "emails"]],
