@@ -304,6 +304,16 @@ def region_batch_classify(spark: SparkSession, root: str) -> DataFrame:
     return region_batch_answers(Tables(spark, root))
 
 
+def write_region_file(regions: DataFrame, path: str, with_address: bool = False) -> None:
+    """Write batched region answers as the region file: LocationID and category (and address).
+
+    A headed all-text CSV folder; a location without an allowed category is written
+    with an empty category.
+    """
+    cols = ["LocationID", *(["address"] if with_address else []), "category"]
+    write_csv(regions.select(*cols), path)
+
+
 def region_batch_pending(spark: SparkSession, root: str) -> DataFrame:
     """Batch requests without any reply that yields an object: to be asked again."""
     r = read_replies(Tables(spark, root).model_replies, ["region_batch"])

@@ -46,3 +46,15 @@ def test_backend_choice(spark):
     assert leads.enrich_hotels(spark, root, "entity").columns == ["lead_id", "HotelName", "name", "url", "hit"]
     with pytest.raises(ValueError):
         leads.enrich_hotels(spark, root, "other")
+
+
+def test_region_file_round_trip(spark, scratch):
+    from pyspark.sql import types as T
+
+    root = os.path.join(data_root(), "sf0.01")
+    regions = locations.region_batch_classify(spark, root)
+    path = os.path.join(scratch, "regions")
+    locations.write_region_file(regions, path)
+    schema = T.StructType([T.StructField("LocationID", T.StringType()), T.StructField("category", T.StringType())])
+    back = {(r["LocationID"], r["category"]) for r in locations.read_csv(spark, path, schema).collect()}
+    assert back == {(r["LocationID"], r["category"]) for r in regions.collect()}
