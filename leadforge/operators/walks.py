@@ -16,6 +16,7 @@ from leadforge.functions import html as H
 from leadforge.functions import urls as U
 from leadforge.functions.lists import explode_items
 from leadforge.functions.urls import page_key
+from leadforge.operators.bucketing import release, write_bucketed
 from leadforge.operators.latest import latest_rows
 from leadforge.operators.pages import CONTACT_TERMS, link_edges, site_bases
 from leadforge.session import checkpoint_root
@@ -58,13 +59,15 @@ def _is_contact(url_col):
     return cond
 
 
-def walk_facts(site_pages: DataFrame) -> DataFrame:
-    """url (walk key), ok, emails, hrefs of each page's current fetch, checkpointed.
+def walk_facts(site_pages: DataFrame) -> tuple[DataFrame, str]:
+    """url (walk key), ok, emails, hrefs of each page's current fetch, bucketed on url.
 
     html is read once: e-mails and anchors come out of the same scan, and only
     those arrays reach the shuffle that picks each page's current fetch.  Page
-    facts and link edges of a walk are both cut from this table, so every round
-    joins small, materialized tables.
+    facts and link edges of a walk are both cut from this table.  It is stored
+    bucketed on url, so the join of each round shuffles only the round's own
+    urls, never the table.  Returns the table and its catalog name, which the
+    caller releases (``bucketing.release``) when the walk is done.
     """
     has_html = F.col("html").isNotNull()
     per_fetch = site_pages.select(
@@ -73,8 +76,8 @@ def walk_facts(site_pages: DataFrame) -> DataFrame:
         F.when(has_html, E.relaxed_emails(F.col("html"))).alias("emails"),
         F.when(has_html, H.anchor_hrefs(F.col("html"))).alias("hrefs"),
     )
-    checkpoint_root(site_pages.sparkSession)
-    return latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"]).select("url", "ok", "emails", "hrefs").checkpoint()
+    current = latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"]).select("url", "ok", "emails", "hrefs")
+    return write_bucketed(current, "url", "leadforge_walk_facts")
 
 
 def budget_walk(
@@ -95,7 +98,8 @@ def budget_walk(
     ``budget_mode='tried'`` every attempted url counts against the budget; with
     ``'visited'`` only fetches that returned html count.
 
-    ``facts`` is the table of ``walk_facts``, when the caller has made it already.
+    ``facts`` is the table of ``walk_facts``, when the caller has made it already
+    (the caller then releases it).
 
     Returns site_id, url, round, depth, ok, emails for every attempted url.
     """
@@ -103,15 +107,18 @@ def budget_walk(
         raise ValueError("budget_mode must be 'tried' or 'visited'")
     spark = seeds.sparkSession
     checkpoint_root(spark)
-    facts = walk_facts(site_pages) if facts is None else facts
+    own_facts = None
+    if facts is None:
+        facts, own_facts = walk_facts(site_pages)
     page_facts = facts.select("url", "ok", "emails")
     links = explode_items(facts.filter("ok"), ["url"], F.col("hrefs"), "href")
     target = U.resolve_link(U.url_root(F.col("url")), F.col("href"))
-    edges = (
+    edges, edges_name = write_bucketed(
         links.select(F.col("url").alias("src_url"), page_key(target).alias("url"))
         .filter(F.col("url").isNotNull())
-        .distinct()
-        .checkpoint()
+        .distinct(),
+        "src_url",
+        "leadforge_walk_edges",
     )
     queue = seeds.select(
         "site_id",
@@ -182,6 +189,10 @@ def budget_walk(
             .filter(F.col("qpos") <= queue_bound)
             .drop("qpos")
         )
+    # Every round's state is checkpointed, so the result no longer reads the tables.
+    release(spark, edges_name)
+    if own_facts is not None:
+        release(spark, own_facts)
     if visited is None:
         return seeds.sparkSession.createDataFrame(
             [], "site_id bigint, url string, round int, depth int, ok boolean, emails array<string>"

@@ -365,7 +365,8 @@ def test_site_url_lists_from_walk_facts(spark, scale):
     from leadforge.sources.tables import Tables
 
     t = Tables(spark, os.path.join(data_root(), scale))
-    links = walk_facts(t.site_pages).select("url", "hrefs")
+    facts, _ = walk_facts(t.site_pages)
+    links = facts.select("url", "hrefs")
     alone = {tuple(r) for r in site_url_lists(t.sites, t.sitemaps, t.site_pages).collect()}
     shared = {tuple(r) for r in site_url_lists(t.sites, t.sitemaps, t.site_pages, links).collect()}
     assert alone == shared
