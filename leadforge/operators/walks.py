@@ -26,12 +26,14 @@ def depth_walk(sites: DataFrame, site_pages: DataFrame, max_depth: int = 2) -> D
     """site_id, url, depth of every url reached from the base URL within ``max_depth`` steps.
 
     Links are followed when they start with the site's base URL as text.  The
-    link edges are read from html once and checkpointed, and so is each step,
-    so later steps read earlier ones instead of recomputing them.
+    link edges are read from html once and stored bucketed on their source url,
+    so no step shuffles them; each step is checkpointed, so later steps read
+    earlier ones instead of recomputing them.
     """
-    checkpoint_root(sites.sparkSession)
+    spark = sites.sparkSession
+    checkpoint_root(spark)
     bases = site_bases(sites).filter(F.col("base_url").isNotNull()).select("site_id", "base_url")
-    edges = link_edges(site_pages).checkpoint()
+    edges, edges_name = write_bucketed(link_edges(site_pages), "src_url", "leadforge_depth_edges")
     frontier = bases.select("site_id", "base_url", F.col("base_url").alias("url"), F.lit(0).alias("depth"))
     seen = frontier
     for depth in range(1, max_depth + 1):
@@ -47,6 +49,7 @@ def depth_walk(sites: DataFrame, site_pages: DataFrame, max_depth: int = 2) -> D
         )
         seen = seen.unionByName(step)
         frontier = step
+    release(spark, edges_name)
     return seen.select("site_id", "url", F.col("depth").cast("int").alias("depth"))
 
 
