@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from leadforge.functions import emails as E
 from leadforge.functions.lists import explode_items
 from leadforge.operators import pages as P
-from leadforge.operators.latest import latest_rows
 from leadforge.operators.walks import depth_walk
 from leadforge.sources.tables import Tables
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadforge.operators.batching import assign_batches
-from leadforge.operators.walks import budget_walk
 from leadforge.plans import locations, replies, sites
 from leadforge.sources.tables import LOCATION_COLUMNS, read_table
 from leadforge.streaming import jobs
