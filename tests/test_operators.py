@@ -138,3 +138,20 @@ def test_locations_csv_roundtrip_query(spark):
     back = sorted(tuple(None if v == "" else v for v in r) for r in locations.locations_csv_roundtrip(spark, root).collect())
     src = sorted(tuple(None if v == "" else v for v in r) for r in read_table(spark, root, "locations").collect())
     assert back == src
+
+
+def test_bucketed_table_joins_without_shuffling_it(spark):
+    from leadforge.operators.bucketing import release, write_bucketed
+
+    big = spark.range(5000).select((F.col("id") % 700).cast("string").alias("url"), F.col("id").alias("v"))
+    table, name = write_bucketed(big, "url", "test_bucketed")
+    assert sorted(tuple(r) for r in table.collect()) == sorted(tuple(r) for r in big.collect())
+    small = spark.range(50).select((F.col("id") * 3).cast("string").alias("url"))
+    # A sort-merge join, so both sides need url partitioning; only the small side may move.
+    joined = small.hint("merge").join(table, "url")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanged) == 1 and "SortMergeJoin" in plan
+    assert joined.count() == big.filter(F.col("url").isin([str(i * 3) for i in range(50)])).count()
+    release(spark, name)
+    assert not spark.catalog.tableExists(name)
