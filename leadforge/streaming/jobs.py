@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from leadforge.functions import emails as E
 from leadforge.functions import replies as R
 from leadforge.operators import lookups as L
+from leadforge.operators.bucketing import release, write_bucketed
 from leadforge.operators.latest import latest_rows
 from leadforge.operators.upsert import read_current, upsert
 from leadforge.session import scratch_path
@@ -64,7 +65,11 @@ def enrich_leads(leads: DataFrame, answers: DataFrame) -> DataFrame:
 def run_lead_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run the incremental lead enrichment until the available input is done; return its output."""
     out, ckpt = _paths(spark, "lead-stream", work_dir)
-    answers = place_answers(read_table(spark, root, "service_replies"))
+    # The answers are computed once, not per micro-batch, and stored bucketed on
+    # the lookup text, so each batch's join shuffles only the batch's leads.
+    answers, answers_table = write_bucketed(
+        place_answers(read_table(spark, root, "service_replies")), "lookup", "leadforge_stream_answers"
+    )
     stream = enrich_leads(read_stream(spark, root, "hotel_leads"), answers)
     q = (
         stream.writeStream.format("parquet")
@@ -73,7 +78,10 @@ def run_lead_stream(spark: SparkSession, root: str, work_dir: str | None = None)
         .trigger(availableNow=True)
         .start(out)
     )
-    q.awaitTermination()
+    try:
+        q.awaitTermination()
+    finally:
+        release(spark, answers_table)
     return spark.read.parquet(out)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadforge.operators.batching import assign_batches
-from leadforge.plans import locations, replies, sites
+from leadforge.plans import leads, locations, replies, sites
 from leadforge.sources.tables import LOCATION_COLUMNS, read_table
 from leadforge.streaming import jobs
 from tests.conftest import data_root
@@ -78,8 +78,10 @@ def test_lead_stream_restart_adds_nothing_twice(spark, scratch):
     first = jobs.run_lead_stream(spark, root, work).collect()
     again = jobs.run_lead_stream(spark, root, work).collect()
     assert len(first) == len(again) == len({r["lead_id"] for r in again})
-    batch = {r["lead_id"]: (r["name"], r["website"], r["formatted_address"], r["hit"]) for r in
-             __import__("leadforge.plans.leads", fromlist=["x"]).hotel_place_enrich(spark, root).collect()}
+    batch = {
+        r["lead_id"]: (r["name"], r["website"], r["formatted_address"], r["hit"])
+        for r in leads.hotel_place_enrich(spark, root).collect()
+    }
     assert {r["lead_id"]: (r["name"], r["website"], r["formatted_address"], r["hit"]) for r in again} == batch
 
 
