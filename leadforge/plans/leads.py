@@ -197,6 +197,11 @@ def email_list_text(spark: SparkSession, root: str) -> DataFrame:
     return o.select("lead_id", join_or_na(F.col("emails")).alias("email_text"))
 
 
+# Lead columns the e-mail choice can do without, with the text a record gets
+# when its file lacks the column.
+LEAD_RECORD_DEFAULTS = {"hotel_leads": {"HotelName": "Unknown Hotel", "website": "N/A", "formatted_address": "N/A"}}
+
+
 def _best_email_choice(t: Tables) -> DataFrame:
     offered = offered_emails(t)
     answers = latest_valid_answers(t.model_replies, "best_email").select(
@@ -215,12 +220,12 @@ def _best_email_choice(t: Tables) -> DataFrame:
 
 def best_email_select(spark: SparkSession, root: str) -> DataFrame:
     """The model's best e-mail per lead, accepted only when it is among the offered ones."""
-    return _best_email_choice(Tables(spark, root)).select("lead_id", "HotelName", "SelectedEmail")
+    return _best_email_choice(Tables(spark, root, LEAD_RECORD_DEFAULTS)).select("lead_id", "HotelName", "SelectedEmail")
 
 
 def best_email_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Leads whose chosen e-mail is not among the offered ones."""
-    c = _best_email_choice(Tables(spark, root))
+    c = _best_email_choice(Tables(spark, root, LEAD_RECORD_DEFAULTS))
     return c.filter(F.col("choice").isNotNull() & F.col("SelectedEmail").isNull()).select(
         "lead_id", "choice", F.lit("not offered").alias("reason")
     )

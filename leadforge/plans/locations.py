@@ -245,6 +245,11 @@ def facility_class(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Location columns the per-location classing can do without, with the text a
+# record gets when its file lacks the column.
+LOCATION_RECORD_DEFAULTS = {"locations": {"FullPostalAddress": "N/A"}}
+
+
 def region_answers(t: Tables) -> DataFrame:
     ids = t.locations.select("LocationID").distinct()
     ans = latest_answers(t.model_replies, "region", "task").select(
@@ -255,7 +260,7 @@ def region_answers(t: Tables) -> DataFrame:
 
 def region_select(spark: SparkSession, root: str) -> DataFrame:
     """Region class per location from the latest reply that names an allowed label."""
-    return region_answers(Tables(spark, root))
+    return region_answers(Tables(spark, root, LOCATION_RECORD_DEFAULTS))
 
 
 def facility_answers(t: Tables) -> DataFrame:
@@ -268,7 +273,7 @@ def facility_answers(t: Tables) -> DataFrame:
 
 def facility_categorize(spark: SparkSession, root: str) -> DataFrame:
     """Facility category per location from the latest reply naming an allowed category."""
-    return facility_answers(Tables(spark, root))
+    return facility_answers(Tables(spark, root, LOCATION_RECORD_DEFAULTS))
 
 
 def batch_entries(model_replies: DataFrame) -> DataFrame:

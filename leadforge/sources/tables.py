@@ -7,9 +7,10 @@ readers never infer types and so that a missing column fails before any job.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOCATION_COLUMNS = [
@@ -129,29 +130,47 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema (columns in declared order)."""
+def read_table(
+    spark: SparkSession, root: str, name: str, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read one input table with its declared schema (columns in declared order).
+
+    A column named in ``defaults`` may be absent from the stored table: every row
+    then holds that default text, as a record projection of a file without the
+    column gives.  Any other absent column fails before a job starts.
+    """
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
-    require_columns(df, schema.fieldNames(), name)
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    defaults = dict(defaults or {})
+    require_columns(df, [c for c in schema.fieldNames() if c not in defaults], name)
+    return df.select(
+        [
+            (df[f.name] if f.name in df.columns else F.lit(defaults[f.name])).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 class Tables:
-    """Lazy access to the input tables under one root folder."""
+    """Lazy access to the input tables under one root folder.
+
+    ``defaults`` maps a table name to the defaults of its optional columns
+    (see ``read_table``); a job that projects records with defaults passes them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, defaults: Mapping[str, Mapping[str, str]] | None = None):
         self.spark = spark
         self.root = root
+        self._defaults = dict(defaults or {})
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = read_table(self.spark, self.root, name, self._defaults.get(name))
         return self._cache[name]
 
 

@@ -58,3 +58,23 @@ def test_region_file_round_trip(spark, scratch):
     schema = T.StructType([T.StructField("LocationID", T.StringType()), T.StructField("category", T.StringType())])
     back = {(r["LocationID"], r["category"]) for r in locations.read_csv(spark, path, schema).collect()}
     assert back == {(r["LocationID"], r["category"]) for r in regions.collect()}
+
+
+def test_record_defaults_for_absent_columns(spark, scratch):
+    src = os.path.join(data_root(), "sf0.001")
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(f"{src}/hotel_leads.parquet").drop("HotelName", "website", "formatted_address").write.parquet(
+        f"{folder}/hotel_leads.parquet"
+    )
+    spark.read.parquet(f"{src}/locations.parquet").drop("FullPostalAddress").write.parquet(f"{folder}/locations.parquet")
+    spark.read.parquet(f"{src}/model_replies.parquet").write.parquet(f"{folder}/model_replies.parquet")
+
+    chosen = leads.best_email_select(spark, folder).collect()
+    full = {r["lead_id"]: r["SelectedEmail"] for r in leads.best_email_select(spark, src).collect()}
+    assert {r["HotelName"] for r in chosen} == {"Unknown Hotel"}
+    assert {r["lead_id"]: r["SelectedEmail"] for r in chosen} == full
+
+    assert {r["FullPostalAddress"] for r in locations.facility_categorize(spark, folder).collect()} == {"N/A"}
+    assert locations.region_select(spark, folder).count() > 0
+    with pytest.raises(MissingColumnsError, match="FullPostalAddress"):
+        locations.location_geocode(spark, folder)
