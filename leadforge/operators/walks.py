@@ -1,8 +1,11 @@
 """Site walks over stored pages, as rounds of joins.
 
 Each round joins the frontier to the link edges of current fetches and removes
-what was seen, so a round is a pair of shuffles on url; the only driver-side loop
-is over rounds.  Long walks cut lineage with a reliable checkpoint every round.
+what was seen; the only driver-side loop is over rounds.  The page facts and
+link edges, which grow with the whole page table, are written once as tables
+bucketed on their join keys, so a round shuffles only its own frontier.  Each
+round's state is a reliable checkpoint, which keeps lineage short and lets a
+lost executor cost one round.
 """
 
 from __future__ import annotations
