@@ -126,61 +126,63 @@ def budget_walk(
         "src_url",
         "leadforge_walk_edges",
     )
+    # Every queued row carries its site's spent budget, so no round re-counts
+    # the visited pages or joins a count back.
     queue = seeds.select(
         "site_id",
         "base_url",
         page_key(F.col("url")).alias("url"),
         F.lit(0).alias("depth"),
         F.col("seed_rank").cast("int").alias("seed_rank"),
-    ).dropDuplicates(["site_id", "url"])
+    ).dropDuplicates(["site_id", "url"]).withColumn("spent", F.lit(0))
     visited = None
-    sites = seeds.select("site_id").distinct()
-    spent = sites.withColumn("spent", F.lit(0))
     order = [
         F.col("seed_rank").asc_nulls_last(),
         (~_is_contact(F.col("url"))).cast("int"),
         "depth",
         "url",
     ]
+    empty = F.array().cast("array<string>")
     rounds = max_rounds if max_rounds is not None else budget * 2 + 1
     for rnd in range(1, rounds + 1):
-        ranked = queue.join(spent, "site_id", "left").withColumn(
+        ranked = queue.join(page_facts, "url", "left").withColumn(
             "prio", F.row_number().over(Window.partitionBy("site_id").orderBy(*order))
         )
-        room = F.lit(budget) - F.coalesce(F.col("spent"), F.lit(0))
-        taken = ranked.filter(F.col("prio") <= room).join(page_facts, "url", "left").select(
-            "site_id", "base_url", "url", "depth", F.col("seed_rank"),
-            F.lit(True).alias("taken"),
-            F.coalesce(F.col("ok"), F.lit(False)).alias("ok"),
-            F.coalesce(F.col("emails"), F.array().cast("array<string>")).alias("emails"),
-        )
-        waiting = ranked.filter(F.col("prio") > room).select(
-            "site_id", "base_url", "url", "depth", "seed_rank",
-            F.lit(False).alias("taken"), F.lit(False).alias("ok"), F.array().cast("array<string>").alias("emails"),
-        )
+        is_taken = F.col("prio") <= F.lit(budget) - F.col("spent")
+        ok = F.coalesce(F.col("ok"), F.lit(False))
+        counts = is_taken & (ok if budget_mode == "visited" else F.lit(True))
+        used = F.sum(counts.cast("int")).over(Window.partitionBy("site_id"))
         # One reliable checkpoint per round holds both the visited and the waiting urls.
-        state = taken.unionByName(waiting).withColumn("round", F.lit(rnd)).checkpoint()
+        state = ranked.select(
+            "site_id", "base_url", "url", "depth", "seed_rank",
+            is_taken.alias("taken"),
+            (is_taken & ok).alias("ok"),
+            F.when(is_taken, F.coalesce(F.col("emails"), empty)).otherwise(empty).alias("emails"),
+            (F.col("spent") + used).cast("int").alias("spent"),
+            F.lit(rnd).alias("round"),
+        ).checkpoint()
         take = state.filter("taken")
         if take.isEmpty():
             break
         visited = take if visited is None else visited.unionByName(take)
-        counted = visited if budget_mode == "tried" else visited.filter("ok")
-        spent = counted.groupBy("site_id").agg(F.count(F.lit(1)).cast("int").alias("spent"))
         new_links = (
             take.filter("ok")
-            .select("site_id", "base_url", F.col("url").alias("src_url"), "depth")
+            .select("site_id", "base_url", F.col("url").alias("src_url"), "depth", "spent")
             .join(edges, "src_url")
             .filter(F.col("url").startswith(F.col("base_url")))
-            .select("site_id", "base_url", "url", (F.col("depth") + 1).alias("depth"), F.lit(None).cast("int").alias("seed_rank"))
+            .select(
+                "site_id", "base_url", "url", (F.col("depth") + 1).alias("depth"),
+                F.lit(None).cast("int").alias("seed_rank"), "spent",
+            )
         )
-        rest = state.filter(~F.col("taken")).select("site_id", "base_url", "url", "depth", "seed_rank")
+        rest = state.filter(~F.col("taken")).select("site_id", "base_url", "url", "depth", "seed_rank", "spent")
         candidates = rest.unionByName(new_links).join(
             visited.select("site_id", "url"), ["site_id", "url"], "left_anti"
         )
         queue = (
             latest_rows(
                 candidates.select(
-                    "site_id", "url", "base_url",
+                    "site_id", "url", "base_url", "spent",
                     (-F.col("depth")).alias("neg_depth"),
                     F.coalesce(-F.col("seed_rank"), F.lit(-(1 << 30))).alias("neg_seed"),
                 ),
@@ -190,6 +192,7 @@ def budget_walk(
             .select(
                 "site_id", "url", "base_url", (-F.col("neg_depth")).alias("depth"),
                 F.when(F.col("neg_seed") > -(1 << 30), -F.col("neg_seed")).cast("int").alias("seed_rank"),
+                "spent",
             )
             .withColumn("qpos", F.row_number().over(Window.partitionBy("site_id").orderBy(*order)))
             .filter(F.col("qpos") <= queue_bound)
