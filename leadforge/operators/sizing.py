@@ -1,24 +1,38 @@
 """Broadcast behind a size check.
 
-A join side is broadcast only when it is materialized and counted first and
-holds at most a stated number of rows; beyond that the join stays a shuffle
-join.  The side is checkpointed before it is counted, so the count and the join
-read the same rows and the count does not recompute its lineage.
+A join side is broadcast only when it is materialized and measured first and
+its data stays within a stated number of bytes; beyond that the join stays a
+shuffle join.  The side is checkpointed before it is measured, so the
+measurement and the join read the same rows and the measurement does not
+recompute its lineage.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadforge.session import checkpoint_root
 
-# About 100 bytes per row (an url and an id) keeps a broadcast side near 50 MB.
-DEFAULT_MAX_ROWS = 500_000
+# Largest side that is broadcast: every executor holds a copy.
+DEFAULT_MAX_BYTES = 64 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame):
+    """Data bytes of a row: UTF-8 length of text columns, 8 bytes for any other field."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        for f in df.schema.fields
+    ]
+    return reduce(lambda a, b: a + b, sizes, F.lit(0))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``df`` materialized, with a broadcast hint when it has at most ``max_rows`` rows."""
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+    """``df`` materialized, with a broadcast hint when its data is at most ``max_bytes``."""
     checkpoint_root(df.sparkSession)
     held = df.checkpoint(eager=True)
-    return F.broadcast(held) if held.count() <= max_rows else held
+    measured = held.agg(F.sum(_row_bytes(held).cast("long")).alias("bytes")).first()["bytes"] or 0
+    return F.broadcast(held) if measured <= max_bytes else held

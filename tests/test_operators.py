@@ -157,3 +157,21 @@ def test_bucketed_table_joins_without_shuffling_it(spark):
     assert joined.count() == big.filter(F.col("url").isin([str(i * 3) for i in range(50)])).count()
     release(spark, name)
     assert not spark.catalog.tableExists(name)
+
+
+def test_broadcast_only_below_the_byte_bound(spark):
+    from leadforge.operators.sizing import broadcast_if_small
+
+    side = spark.range(100).select(F.col("id"), F.lpad(F.col("id").cast("string"), 100, "x").alias("url"))
+    big = spark.range(1000).select((F.col("id") % 100).alias("id"))
+
+    def broadcast_in_plan(bound):
+        plan = big.join(broadcast_if_small(side, bound), "id")._jdf.queryExecution().executedPlan().toString()
+        return "BroadcastHashJoin" in plan
+
+    assert broadcast_in_plan(100 * 108)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert not broadcast_in_plan(100 * 108 - 1)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
