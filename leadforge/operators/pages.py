@@ -90,26 +90,34 @@ def page_links(site_pages: DataFrame) -> DataFrame:
     return links.select("page_id", (F.col("pos0") + 1).cast("int").alias("pos"), "href")
 
 
-def resolved_links(site_pages: DataFrame) -> DataFrame:
-    """page_id, site_id, page url, href and its resolution against the page's site root."""
-    pages = fetched(site_pages).select("page_id", "site_id", F.col("url").alias("page_url"), "html")
-    links = explode_items(pages, ["page_id", "site_id", "page_url"], H.anchor_hrefs(F.col("html")), "href")
-    return links.withColumn("url", U.resolve_link(U.url_root(F.col("page_url")), F.col("href")))
+def _is_contact_href(href):
+    lowered = F.lower(href)
+    cond = None
+    for term in CONTACT_TERMS:
+        c = F.instr(lowered, term) > 0
+        cond = c if cond is None else (cond | c)
+    return cond
 
 
 def site_links(site_pages: DataFrame, contact_only: bool = False) -> DataFrame:
-    """Same-authority resolved links per page (distinct page_id, url)."""
-    links = resolved_links(site_pages).filter(
-        F.col("url").isNotNull() & (U.authority(F.col("url")) == U.authority(F.col("page_url")))
+    """Same-authority resolved links per page (distinct page_id, url).
+
+    Links are resolved against the page's site root, filtered and de-duplicated
+    inside each page's row (page_id identifies one fetch), so the job is a scan
+    with no shuffle.  ``contact_only`` keeps hrefs that look like contact or
+    about pages.
+    """
+    pages = fetched(site_pages).select(
+        "page_id", "site_id", F.col("url").alias("page_url"), H.anchor_hrefs(F.col("html")).alias("hrefs")
+    )
+    root = U.url_root(F.col("page_url"))
+    authority = U.authority(F.col("page_url"))
+    hrefs = F.filter("hrefs", _is_contact_href) if contact_only else F.col("hrefs")
+    same_site = F.filter(
+        F.transform(hrefs, lambda h: U.resolve_link(root, h)),
+        lambda u: u.isNotNull() & (U.authority(u) == authority),
     )
-    if contact_only:
-        lowered = F.lower(F.col("href"))
-        cond = None
-        for term in CONTACT_TERMS:
-            c = F.instr(lowered, term) > 0
-            cond = c if cond is None else (cond | c)
-        links = links.filter(cond)
-    return links.select("page_id", "site_id", "url").distinct()
+    return explode_items(pages, ["page_id", "site_id"], F.array_distinct(same_site), "url")
 
 
 def page_visible_text(site_pages: DataFrame, max_words: int = 1000) -> DataFrame:
