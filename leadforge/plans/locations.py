@@ -93,8 +93,12 @@ def _distinct_locations(t: Tables) -> DataFrame:
 
 
 def geocode(t: Tables) -> DataFrame:
-    locs = _distinct_locations(t)
-    replies = L.current_replies(t.service_replies, "textsearch").select(
+    return geocode_rows(_distinct_locations(t), t.service_replies, LOCATION_COLUMNS)
+
+
+def geocode_rows(locs: DataFrame, service_replies: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``locs`` plus the first text-search hit of its FullPostalAddress and a status."""
+    replies = L.current_replies(service_replies, "textsearch").select(
         F.col("request_key").alias("FullPostalAddress"),
         F.from_json("body", R.TEXTSEARCH_SCHEMA).alias("r"),
     )
@@ -113,7 +117,7 @@ def geocode(t: Tables) -> DataFrame:
     first = F.get(results, 0)
     okc = status == "OK"
     return j.select(
-        *LOCATION_COLUMNS,
+        *keep,
         F.when(okc, first["place_id"]).alias("place_id"),
         F.when(okc, first["formatted_address"]).alias("formatted_address"),
         F.when(okc, first["types"]).alias("location_type"),
@@ -131,11 +135,15 @@ def location_geocode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def formatted_addresses(t: Tables) -> DataFrame:
-    locs = _distinct_locations(t)
-    j = L.two_step_place(locs, "FullPostalAddress", t.service_replies)
+    return formatted_address_rows(_distinct_locations(t), t.service_replies, LOCATION_COLUMNS)
+
+
+def formatted_address_rows(locs: DataFrame, service_replies: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``locs`` plus the formatted address found for its FullPostalAddress."""
+    j = L.two_step_place(locs, "FullPostalAddress", service_replies)
     empty = F.col("FullPostalAddress").isNull() | (F.col("FullPostalAddress") == "")
     return j.select(
-        *LOCATION_COLUMNS,
+        *keep,
         F.when(~empty & F.col("hit"), F.col("result")["formatted_address"]).alias("GoogleFormattedAddress"),
     )
 
@@ -334,32 +342,27 @@ def location_master(spark: SparkSession, root: str) -> DataFrame:
     """One row per clean location: geocode, formatted address, region and facility answers."""
     t = Tables(spark, root)
     clean = clean_locations(t).select("LocationID", "FullPostalAddress")
+    # Each raw spelling of a location's address is looked up once, straight on
+    # the (id, spelling) rows; a missing address flows through as NO_INPUT.
     raw = t.locations.select(
-        "LocationID", F.col("FullPostalAddress").alias("raw_address"),
-        _clean_value("FullPostalAddress").alias("clean_address"),
-    ).distinct()
-    geo = geocode(t).select(
-        "LocationID", F.col("FullPostalAddress").alias("raw_address"),
-        "place_id", "latitude", "longitude", F.col("status").alias("geo_status"),
+        "LocationID", "FullPostalAddress", _clean_value("FullPostalAddress").alias("clean_address"),
     ).distinct()
-    fmt = formatted_addresses(t).select(
-        "LocationID", F.col("FullPostalAddress").alias("raw_address"), "GoogleFormattedAddress"
-    ).distinct()
-    def same_spelling(left: DataFrame, right: DataFrame) -> DataFrame:
-        # A missing address is a spelling too (it geocodes to NO_INPUT), so it is
-        # matched null-safely.
-        r = right.withColumnRenamed("LocationID", "_id").withColumnRenamed("raw_address", "_raw")
-        cond = (F.col("LocationID") == F.col("_id")) & F.col("raw_address").eqNullSafe(F.col("_raw"))
-        return left.join(r, cond, "left").drop("_id", "_raw")
-
+    keep = ["LocationID", "FullPostalAddress", "clean_address"]
+    # The geocode's place id is carried under its own name: the formatted-address
+    # lookup adds the find-place id as place_id.
+    geo = geocode_rows(raw, t.service_replies, keep).select(
+        *keep, F.col("place_id").alias("geo_place_id"), "latitude", "longitude", F.col("status").alias("geo_status"),
+    )
+    found = formatted_address_rows(
+        geo, t.service_replies, [*keep, "geo_place_id", "latitude", "longitude", "geo_status"]
+    )
     per_raw = (
-        same_spelling(same_spelling(raw, geo), fmt)
+        found.withColumnRenamed("FullPostalAddress", "raw_address")
+        .withColumnRenamed("geo_place_id", "place_id")
         .withColumn("exact", (F.col("raw_address") == F.col("clean_address")).cast("int"))
         .withColumn("is_ok", (F.col("geo_status") == "OK").cast("int"))
         .withColumn("addr_key", F.coalesce(F.col("raw_address"), F.lit("")))
     )
-    # Raw variants of one clean row (e.g. padded copies) resolve to one answer:
-    # the variant written like the clean value first, then an OK geocode.
     best = latest_rows(
         per_raw.select(
             "LocationID", F.coalesce("exact", F.lit(0)).alias("exact"), F.coalesce("is_ok", F.lit(0)).alias("is_ok"),
