@@ -27,3 +27,12 @@ def test_csv_output_holds_list_columns_as_json(spark, scratch):
     listed = {r["site_id"]: r["email_list"] for r in back.collect()}
     for r in want.collect():
         assert listed[str(r["site_id"])] == ("[" + ",".join(f'"{e}"' for e in r["email_list"]) + "]")
+
+
+def test_flat_for_csv_renders_nested_values_as_text(spark):
+    df = spark.sql(
+        "SELECT 1 AS id, array('a', 'b') AS items, map('k', 'v') AS m, named_struct('x', 2) AS r, "
+        "CAST('hi' AS BINARY) AS raw"
+    )
+    row = cli.flat_for_csv(df).first()
+    assert (row["id"], row["items"], row["m"], row["r"], row["raw"]) == (1, '["a","b"]', '{"k":"v"}', '{"x":2}', "aGk=")
