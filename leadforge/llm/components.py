@@ -1,0 +1,38 @@
+"""Connected components of a link table, as joins and aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leadforge.llm.tables import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links(a, b)``: the smallest node it reaches.
+
+    Each pass gives a node the smallest label among its neighbours and then that
+    label's own label, so chains shorten by half per pass.  A pass is written to
+    the shared folder.  Nothing is collected but whether a label still changed.
+    """
+    ends = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
+    labels = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+    labels = stored(labels.select("node", F.least("node", "near").alias("component")), "labels")
+    moved = True
+    while moved:
+        offered = ends.join(labels, F.col("a") == F.col("node")).select(F.col("b").alias("node"), "component")
+        own = labels.select("node", "component", F.col("component").alias("before"))
+        least = stored(
+            offered.withColumn("before", F.lit(None).cast("long")).unionByName(own)
+            .groupBy("node").agg(F.min("component").alias("component"), F.max("before").alias("before")),
+            "labels",
+        )
+        onward = least.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        labels = stored(
+            least.join(onward, "component", "left")
+            .select("node", F.coalesce("next", "component").alias("component"), "before"),
+            "labels",
+        )
+        moved = not labels.where("component <> before").isEmpty()
+        labels = labels.select("node", "component")
+    return labels
