@@ -97,7 +97,7 @@ def _sketch(size: int):
                 [ids, pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
                  pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(flat))],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
-            )  # fmt: keep
+            )
 
     return run
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadforge.llm import bpe, minhash, token_files
+from leadforge.llm import bpe, decontaminate, language, licenses, main_text, minhash, quality, token_files, topk, warc
 from leadforge.llm.tables import read
 from leadforge.session import scratch_path
 
@@ -33,3 +33,47 @@ def token_file_positions(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_tokens(read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json").decode(), path, end_id=2)
     return token_files.with_crc32(token_files.read_tokens(spark, path))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by inner product of whole numbers."""
+    return topk.nearest(read(spark, root, "embeddings"), every=50, k=5)
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases, tags and labels of every document."""
+    starts = F.col("base_starts")
+    found = licenses.scan(read(spark, root, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        "score", "expressions", "accepted",
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage's place."""
+    return decontaminate.overlaps(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, with its site's rate as the prior."""
+    return quality.rate(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def document_language(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document."""
+    return language.identify(read(spark, root, "documents"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives and read back by the archive index."""
+    index = warc.write_archives(read(spark, root, "pages"), scratch_path(spark, "archives"))
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    found = main_text.extract(read(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

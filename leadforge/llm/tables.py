@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadforge.operators.sizing import broadcast_if_small
 from leadforge.session import scratch_path
 from leadforge.sources.tables import require_columns, table_path
 
@@ -32,4 +33,5 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose doc_id is not in ``rejected``; rows without a doc_id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ids = broadcast_if_small(rejected.select("doc_id").distinct())
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)

@@ -79,7 +79,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
                     [rows.column(0), pa.array(sizes, pa.int64()), pa.array(np.full(len(ids), part, np.int32)),
                      pa.array(start + at[:-1], pa.int64()), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), flat)],
                     names=["doc_id", "n_tokens", "file_part", "part_start", "tokens"],
-                )  # fmt: keep
+                )
                 start += int(at[-1])
 
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
