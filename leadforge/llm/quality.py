@@ -140,7 +140,7 @@ def rate(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "
         within.select("host", "path", ((F.col("good") + weight * F.col("host_rate")) / (F.col("n") + weight)).alias("site_rate")), "sites"
     )
     odds = _logit(F.col("text_score")) + _logit(F.col("site_rate")) - _logit(overall)
-    score = F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0))
+    score = F.when(F.col("text_score").isNull(), 0.0).otherwise(1 / (1 + F.exp(-odds)))
     return (
         scored.join(sites, ["host", "path"], "left")
         .select("doc_id", "text_score", "site_rate", score.alias("score"))
