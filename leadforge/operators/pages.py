@@ -90,7 +90,7 @@ def page_links(site_pages: DataFrame) -> DataFrame:
     return links.select("page_id", (F.col("pos0") + 1).cast("int").alias("pos"), "href")
 
 
-def _is_contact_href(href):
+def is_contact_href(href):
     lowered = F.lower(href)
     cond = None
     for term in CONTACT_TERMS:
@@ -112,7 +112,7 @@ def site_links(site_pages: DataFrame, contact_only: bool = False) -> DataFrame:
     )
     root = U.url_root(F.col("page_url"))
     authority = U.authority(F.col("page_url"))
-    hrefs = F.filter("hrefs", _is_contact_href) if contact_only else F.col("hrefs")
+    hrefs = F.filter("hrefs", is_contact_href) if contact_only else F.col("hrefs")
     same_site = F.filter(
         F.transform(hrefs, lambda h: U.resolve_link(root, h)),
         lambda u: u.isNotNull() & (U.authority(u) == authority),

@@ -21,7 +21,7 @@ from leadforge.functions.lists import explode_items
 from leadforge.functions.urls import page_key
 from leadforge.operators.bucketing import release, write_bucketed
 from leadforge.operators.latest import latest_rows
-from leadforge.operators.pages import CONTACT_TERMS, link_edges, site_bases
+from leadforge.operators.pages import is_contact_href, link_edges, site_bases
 from leadforge.session import checkpoint_root
 
 
@@ -56,18 +56,11 @@ def depth_walk(sites: DataFrame, site_pages: DataFrame, max_depth: int = 2) -> D
     return seen.select("site_id", "url", F.col("depth").cast("int").alias("depth"))
 
 
-def _is_contact(url_col):
-    lowered = F.lower(url_col)
-    cond = None
-    for term in CONTACT_TERMS:
-        c = F.instr(lowered, term) > 0
-        cond = c if cond is None else (cond | c)
-    return cond
-
-
 def walk_facts(site_pages: DataFrame) -> tuple[DataFrame, str]:
     """url (walk key), ok, emails, hrefs of each page's current fetch, bucketed on url.
 
+    ``ok`` marks a fetch that gave a page; an error page (status outside 2xx) did not.
+
     html is read once: e-mails and anchors come out of the same scan, and only
     those arrays reach the shuffle that picks each page's current fetch.  Page
     facts and link edges of a walk are both cut from this table.  It is stored
@@ -76,9 +69,10 @@ def walk_facts(site_pages: DataFrame) -> tuple[DataFrame, str]:
     caller releases (``bucketing.release``) when the walk is done.
     """
     has_html = F.col("html").isNotNull()
+    fetched = has_html & F.coalesce(F.col("http_status").between(200, 299), F.lit(True))
     per_fetch = site_pages.select(
         page_key(F.col("url")).alias("url"), "fetched_at", "page_id",
-        has_html.alias("ok"),
+        fetched.alias("ok"),
         F.when(has_html, E.relaxed_emails(F.col("html"))).alias("emails"),
         F.when(has_html, H.anchor_hrefs(F.col("html"))).alias("hrefs"),
     )
@@ -90,19 +84,20 @@ def budget_walk(
     seeds: DataFrame,
     site_pages: DataFrame,
     budget: int = 10,
-    queue_bound: int = 20,
     budget_mode: str = "tried",
-    max_rounds: int | None = None,
     facts: DataFrame | None = None,
 ) -> DataFrame:
     """Priority walk with a page budget per site, harvesting relaxed-form e-mails.
 
     ``seeds``: site_id, base_url, url, seed_rank (lower first).  Each round takes,
-    per site, the best queued urls by (seed first, contact page first, depth,
-    url) up to the remaining budget; visited pages add their same-host links to
-    the queue, which keeps at most ``queue_bound`` entries per site.  With
-    ``budget_mode='tried'`` every attempted url counts against the budget; with
-    ``'visited'`` only fetches that returned html count.
+    per site, queued urls in the order (seeds, contact pages, depth, url) until the
+    budget is spent; pages that were fetched add their links to the queue.  A link is
+    followed when its host is the site's own, and is a contact page when the href as
+    written says so.  With ``budget_mode='tried'`` every attempted url costs one page;
+    with ``'visited'`` only pages that were fetched do, so dead links cost nothing.
+
+    No url is dropped from the queue.  A round either spends budget or empties the
+    queue, so a site is done after at most ``budget`` rounds that found pages.
 
     ``facts`` is the table of ``walk_facts``, when the caller has made it already
     (the caller then releases it).
@@ -120,44 +115,41 @@ def budget_walk(
     links = explode_items(facts.filter("ok"), ["url"], F.col("hrefs"), "href")
     target = U.resolve_link(U.url_root(F.col("url")), F.col("href"))
     edges, edges_name = write_bucketed(
-        links.select(F.col("url").alias("src_url"), page_key(target).alias("url"))
+        links.select(F.col("url").alias("src_url"), page_key(target).alias("url"), is_contact_href(F.col("href")).alias("contact"))
         .filter(F.col("url").isNotNull())
-        .distinct(),
+        .groupBy("src_url", "url")
+        .agg(F.max("contact").alias("contact")),
         "src_url",
         "leadforge_walk_edges",
     )
     # Every queued row carries its site's spent budget, so no round re-counts
     # the visited pages or joins a count back.
     queue = seeds.select(
-        "site_id",
-        "base_url",
-        page_key(F.col("url")).alias("url"),
-        F.lit(0).alias("depth"),
-        F.col("seed_rank").cast("int").alias("seed_rank"),
-    ).dropDuplicates(["site_id", "url"]).withColumn("spent", F.lit(0))
+        "site_id", "base_url", page_key(F.col("url")).alias("url"), F.lit(0).alias("depth"),
+        F.col("seed_rank").cast("int").alias("seed_rank"), F.lit(False).alias("contact"),
+    ).groupBy("site_id", "url").agg(
+        *[F.min(c).alias(c) for c in ("base_url", "depth", "seed_rank", "contact")]
+    ).withColumn("spent", F.lit(0))
+    columns = ["site_id", "base_url", "url", "depth", "seed_rank", "contact", "spent"]
     visited = None
-    order = [
-        F.col("seed_rank").asc_nulls_last(),
-        (~_is_contact(F.col("url"))).cast("int"),
-        "depth",
-        "url",
-    ]
+    order = [F.col("seed_rank").asc_nulls_last(), F.col("contact").desc(), "depth", "url"]
     empty = F.array().cast("array<string>")
-    rounds = max_rounds if max_rounds is not None else budget * 2 + 1
-    for rnd in range(1, rounds + 1):
-        ranked = queue.join(page_facts, "url", "left").withColumn(
-            "prio", F.row_number().over(Window.partitionBy("site_id").orderBy(*order))
-        )
-        is_taken = F.col("prio") <= F.lit(budget) - F.col("spent")
+    rnd = 0
+    while True:
+        rnd += 1
+        site = Window.partitionBy("site_id")
         ok = F.coalesce(F.col("ok"), F.lit(False))
-        counts = is_taken & (ok if budget_mode == "visited" else F.lit(True))
-        used = F.sum(counts.cast("int")).over(Window.partitionBy("site_id"))
+        cost = (ok if budget_mode == "visited" else F.lit(True)).cast("int")
+        ahead = F.coalesce(F.sum("cost").over(site.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        ranked = queue.join(page_facts, "url", "left").withColumn("cost", cost).withColumn("ahead", ahead)
+        is_taken = F.col("ahead") < F.lit(budget) - F.col("spent")
+        used = F.sum(F.when(is_taken, F.col("cost")).otherwise(0)).over(site)
         # One reliable checkpoint per round holds both the visited and the waiting urls.
         state = ranked.select(
-            "site_id", "base_url", "url", "depth", "seed_rank",
+            "site_id", "base_url", "url", "depth", "seed_rank", "contact",
             is_taken.alias("taken"),
             (is_taken & ok).alias("ok"),
-            F.when(is_taken, F.coalesce(F.col("emails"), empty)).otherwise(empty).alias("emails"),
+            F.when(is_taken & ok, F.coalesce(F.col("emails"), empty)).otherwise(empty).alias("emails"),
             (F.col("spent") + used).cast("int").alias("spent"),
             F.lit(rnd).alias("round"),
         ).checkpoint()
@@ -167,36 +159,23 @@ def budget_walk(
         visited = take if visited is None else visited.unionByName(take)
         new_links = (
             take.filter("ok")
-            .select("site_id", "base_url", F.col("url").alias("src_url"), "depth", "spent")
+            .select("site_id", "base_url", F.col("url").alias("src_url"), F.col("depth").alias("from_depth"), "spent")
             .join(edges, "src_url")
-            .filter(F.col("url").startswith(F.col("base_url")))
+            .filter(F.lower(U.authority(F.col("url"))) == F.lower(U.authority(F.col("base_url"))))
             .select(
-                "site_id", "base_url", "url", (F.col("depth") + 1).alias("depth"),
-                F.lit(None).cast("int").alias("seed_rank"), "spent",
+                "site_id", "base_url", "url", (F.col("from_depth") + 1).alias("depth"),
+                F.lit(None).cast("int").alias("seed_rank"), "contact", "spent",
             )
         )
-        rest = state.filter(~F.col("taken")).select("site_id", "base_url", "url", "depth", "seed_rank", "spent")
-        candidates = rest.unionByName(new_links).join(
-            visited.select("site_id", "url"), ["site_id", "url"], "left_anti"
-        )
+        # Sites without budget are done; their waiting urls need no further round.
+        waiting = state.filter(~F.col("taken")).select(*columns).unionByName(new_links).filter(F.col("spent") < budget)
         queue = (
-            latest_rows(
-                candidates.select(
-                    "site_id", "url", "base_url", "spent",
-                    (-F.col("depth")).alias("neg_depth"),
-                    F.coalesce(-F.col("seed_rank"), F.lit(-(1 << 30))).alias("neg_seed"),
-                ),
-                ["site_id", "url"],
-                ["neg_seed", "neg_depth"],
-            )
-            .select(
-                "site_id", "url", "base_url", (-F.col("neg_depth")).alias("depth"),
-                F.when(F.col("neg_seed") > -(1 << 30), -F.col("neg_seed")).cast("int").alias("seed_rank"),
-                "spent",
+            waiting.join(visited.select("site_id", "url"), ["site_id", "url"], "left_anti")
+            .groupBy("site_id", "url")
+            .agg(
+                F.min("base_url").alias("base_url"), F.min("depth").alias("depth"), F.min("seed_rank").alias("seed_rank"),
+                F.max("contact").alias("contact"), F.max("spent").alias("spent"),
             )
-            .withColumn("qpos", F.row_number().over(Window.partitionBy("site_id").orderBy(*order)))
-            .filter(F.col("qpos") <= queue_bound)
-            .drop("qpos")
         )
     # Every round's state is checkpointed, so the result no longer reads the tables.
     release(spark, edges_name)
