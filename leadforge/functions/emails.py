@@ -26,6 +26,18 @@ RELAXED_PATTERN = (
     r"[A-Za-z0-9.-]+(?:\s*(?:\(dot\)|\(.\)|\[.\]|\.)\s*)[A-Za-z]{2,}\b"
 )
 
+# Characters of the part before '@'.  A search looks once per unbroken run of them:
+# at the run's first word boundary, or where the last match ended.  Whether '@'
+# follows is the same from anywhere in the run, so a long run without one is read once.
+_LOCAL = r"[A-Za-z0-9._%+-]"
+_ONCE_PER_RUN = rf"(?:\G|(?<!{_LOCAL}))(?>{_LOCAL}*?\b)"
+
+
+def _search(flags: str, pattern: str) -> str:
+    """``pattern`` as group 1, tried once per run."""
+    return f"(?{flags}){_ONCE_PER_RUN}({pattern.replace(_LOCAL + '+', _LOCAL + '++', 1)})"
+
+
 # Obfuscations replaced (case-sensitively) after a relaxed match.
 AT_FORMS = ["(at)", "(@)", "[@]"]
 DOT_FORMS = ["(dot)", "(.)", "[.]"]
@@ -37,17 +49,13 @@ _LEAD_CUT = r"^[^A-Za-z0-9]+"
 _TRAIL_CUT = r"[^A-Za-z0-9._%+-]+$"
 
 
-def _lit_regex(pattern: str) -> Column:
-    return F.lit(pattern)
-
-
 def _cut(x: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(x, _LEAD_CUT, ""), _TRAIL_CUT, "")
 
 
 def strict_emails(text: Column) -> Column:
     """Sorted distinct strict-pattern addresses in ``text`` (case kept)."""
-    candidates = F.regexp_extract_all(text, _lit_regex("(?U)" + STRICT_PATTERN), F.lit(0))
+    candidates = F.regexp_extract_all(text, F.lit(_search("U", STRICT_PATTERN)), F.lit(1))
     cut = F.transform(candidates, _cut)
     kept = F.filter(
         cut,
@@ -67,7 +75,7 @@ def _normalize_relaxed(x: Column) -> Column:
 
 def relaxed_emails(text: Column) -> Column:
     """Sorted distinct addresses in ``text`` including obfuscated forms, normalized."""
-    candidates = F.regexp_extract_all(text, _lit_regex("(?iU)" + RELAXED_PATTERN), F.lit(0))
+    candidates = F.regexp_extract_all(text, F.lit(_search("iU", RELAXED_PATTERN)), F.lit(1))
     normalized = F.transform(candidates, _normalize_relaxed)
     kept = F.filter(
         normalized,

@@ -24,10 +24,15 @@ ship_by_value(__name__)
 # Comments and the elements whose content is not link or text material.
 _HIDDEN_NO_STYLE = r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)"
 _HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b[^>]*>.*?(?:</script\s*>|$)|<style\b[^>]*>.*?(?:</style\s*>|$)"
-_TAG = r"(?s)<[^>]*>"
-
-# An anchor start tag with a quoted href attribute; group 1 is the quoted value.
-_ANCHOR_HREF = r"""(?is)<a\s(?:[^>]*?\s)?href\s*=\s*("[^"]*"|'[^']*')"""
+# A tag starts with a letter, '/', '!' or '?' after '<'; quoted values may hold '>'.
+_TAG = r"""(?s)<[A-Za-z/!?](?>=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+>"""
+
+# An anchor start tag read attribute by attribute up to its first quoted href;
+# group 1 is the quoted value.
+_ANCHOR_HREF = (
+    r"""(?is)<a(?=[\s/])(?>=\s*+(?:"[^"]*+"|'[^']*+')|[^>=h]++|[=h])*?"""
+    r"""(?<=[\s/"'])href\s*=\s*("[^"]*"|'[^']*')"""
+)
 
 # Unicode white space (includes the no-break space).
 _WS = r"(?U)\s+"

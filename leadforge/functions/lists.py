@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 # A bare None element of a Python list literal, between '[' or ',' and ',' or ']'.
 _NONE_ELEMENT = r"([\[,]\s*)None(\s*[,\]])"
 
+# A whole list literal of strings, numbers and None, with or without a last comma.
+_ITEM = (
+    r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|None|null|-?\d+(?:\.\d+)?)"""
+)
+_LIST = rf"(?s)^\[\s*(?:{_ITEM}\s*(?:,\s*{_ITEM}\s*)*+,?\s*)?\]$"
+
 
 def parse_list_literal(text: Column) -> Column:
     """Parse list text as the lead files write it.
@@ -19,7 +25,7 @@ def parse_list_literal(text: Column) -> Column:
     """
     t = F.trim(text)
     fixed = F.regexp_replace(F.regexp_replace(t, _NONE_ELEMENT, "$1null$2"), _NONE_ELEMENT, "$1null$2")
-    parsed = F.when(t.startswith("["), F.from_json(fixed, "array<string>"))
+    parsed = F.when(t.rlike(_LIST), F.from_json(F.regexp_replace(fixed, r",\s*\]$", "]"), "array<string>"))
     single = F.regexp_extract(t, r"""^'([^'\\]*)'$|^"([^"\\]*)"$""", 0)
     quoted_inner = F.substring(single, F.lit(2), F.length(single) - 2)
     empty = F.array().cast("array<string>")

@@ -94,7 +94,8 @@ def reply_text_to_object(text):
         value = value[0]
     if not isinstance(value, dict):
         return None
-    return json.dumps(_jsonable(value), ensure_ascii=False)
+    # A reply cut inside an escaped pair leaves half a character, which no text column can hold.
+    return json.dumps(_jsonable(value), ensure_ascii=False).encode("utf-8", "replace").decode()
 
 
 @F.pandas_udf(T.StringType())
@@ -150,9 +151,25 @@ def task_value(task: Column, fields: Column) -> Column:
 
 # ---- lookup-service bodies -------------------------------------------------
 
-def body_parses(body: Column) -> Column:
-    """True when the body is JSON text (any JSON value)."""
-    return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
+def is_json_text(text) -> bool:
+    """The whole text is one JSON value (plain Python; used by the UDF)."""
+    if text is None:
+        return False
+    try:
+        json.loads(text, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return False
+    return True
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
+@F.pandas_udf(T.BooleanType())
+def body_parses(bodies: pd.Series) -> pd.Series:
+    """True when the body is JSON text (any JSON value, repeated keys allowed, nothing after it)."""
+    return bodies.map(is_json_text).astype(bool)
 
 
 def body_status(body: Column) -> Column:
