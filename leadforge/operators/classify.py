@@ -78,19 +78,18 @@ def _country_map() -> Column:
     return F.create_map(*items)
 
 
-def _contains_any(text: Column, terms: list[str]) -> Column:
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    cond = F.lit(False)
-    for term in terms:
-        cond = cond | (F.instr(lowered, term) > 0)
-    return cond
+def _has_word(text: Column, terms: list[str]) -> Column:
+    """One of ``terms`` (each may be a pattern) stands in ``text`` as whole words, in any case."""
+    return F.coalesce(text, F.lit("")).rlike(r"(?iU)\b(?:" + "|".join(terms) + r")\b")
 
 
 def region_key(country: Column, address: Column, name: Column) -> Column:
     """Region of a location as 'us', a region label, 'Virtual', or null.
 
-    Virtual terms first; then the Country column; then the last comma part of
-    the address; then a US state (or Canadian province) code before a postal code.
+    Virtual terms first; then the Country column; then the end of the address.  A
+    two-letter end such as ``CA`` or ``DE`` may name a state or a country: it is the
+    country after a postal code (``Seeburg, BW 11229, DE``), else the US state
+    (``Dover, DE``).  Last, a US state (or Canadian province) before a postal code.
     """
     cmap = _country_map()
     by_country = F.element_at(cmap, _country_key(country))
@@ -99,10 +98,14 @@ def region_key(country: Column, address: Column, name: Column) -> Column:
     ca_prov = F.coalesce(address, F.lit("")).rlike(
         r",\s*(" + "|".join(CA_PROVINCES) + r")\s+[A-Za-z]\d[A-Za-z]\s?\d[A-Za-z]\d\s*(,|$)"
     )
-    virtual = _contains_any(address, VIRTUAL_TERMS) | _contains_any(name, VIRTUAL_TERMS)
+    postal = r"(?:\d{4,}|[A-Za-z]\d[A-Za-z]\s?\d[A-Za-z]\d)"
+    text = F.coalesce(address, F.lit(""))
+    bare_state = text.rlike(r",\s*(" + "|".join(US_STATES) + r")\s*$") & ~text.rlike(postal + r"\s*,\s*[A-Z]{2}\s*$")
+    virtual = _has_word(address, VIRTUAL_TERMS) | _has_word(name, VIRTUAL_TERMS)
     return (
         F.when(virtual, F.lit("Virtual"))
         .when(by_country.isNotNull(), by_country)
+        .when(bare_state, F.lit("us"))
         .when(tail.isNotNull(), tail)
         .when(us_state, F.lit("us"))
         .when(ca_prov, F.lit("North America"))
@@ -121,25 +124,25 @@ def region_5(country: Column, address: Column, name: Column) -> Column:
     return F.when(k == "us", F.lit("North America")).when(k == "Virtual", F.lit(None).cast("string")).otherwise(k)
 
 
-# Keyword rules for the facility class, in priority order (first match wins).
+# Whole words that tell a facility's class, in priority order (first match wins).
 FACILITY_RULES = [
     ("Other", ["remote", "virtual", "webex", "home office"]),
-    ("Distribution Center", ["distribution", " dc", "logistics", "fulfillment", "fulfilment", "depot", "hub"]),
-    ("Warehouse", ["warehouse", "lager", "storage"]),
-    ("Manufacturing Facility", ["factory", "plant", "works", "manufactur", "industrial", "fabrik", "werk", "mill"]),
-    ("Retail Store", ["store", "shop", "outlet", "kiosk", "showroom", "boutique", "mall", "retail"]),
-    ("Office", ["office", " hq", "headquarters", "suite", "floor", "lab", "center", "centre", "büro"]),
+    ("Distribution Center", ["distribution", "dc", "logistics?", "fulfill?ment", "depot", "hub"]),
+    ("Warehouse", ["warehouses?", r"\w*lager", "storage"]),
+    ("Manufacturing Facility", ["factory", "plant", "works", r"manufactur\w*", "industrial", r"\w*fabrik", r"\w*werke?", "mills?"]),
+    ("Retail Store", ["stores?", "shops?", "outlet", "kiosk", "showroom", "boutique", "mall", "retail"]),
+    ("Office", ["offices?", "hq", "headquarters", "suite", "floor", "labs?", "center", "centre", "büro"]),
 ]
+# The US capital's district, which is no distribution center.
+_CAPITAL = r"(?i)\bwashington,?\s+d\.?c\b\.?"
 
 
 def facility_rule(name: Column, address: Column) -> Column:
-    """Facility class by the first keyword rule that matches name or address; null if none."""
-    text = F.concat(F.lit(" "), F.lower(F.concat_ws(" ", name, address)), F.lit(" "))
+    """Facility class by the first rule with a word in name or address; null if none."""
+    text = F.regexp_replace(F.concat_ws(" ", name, address), _CAPITAL, "Washington")
     expr = None
     for label, terms in FACILITY_RULES:
-        cond = F.lit(False)
-        for term in terms:
-            cond = cond | (F.instr(text, term) > 0)
+        cond = _has_word(text, terms)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
 

@@ -60,6 +60,7 @@ def two_step_place(keys: DataFrame, key_col: str, service_replies: DataFrame) ->
     Adds ``result`` (struct or null) and ``hit``.
     """
     ids = place_ids(service_replies).withColumnRenamed("request_key", key_col)
-    details = place_details(service_replies)
-    out = keys.join(ids, key_col, "left").join(details, "place_id", "left")
+    # Replies meet first, so the keys are shuffled once and no null place id becomes a join key.
+    answers = ids.join(place_details(service_replies), "place_id", "left")
+    out = keys.join(answers, key_col, "left")
     return out.withColumn("hit", F.col("result").isNotNull())

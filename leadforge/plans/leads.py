@@ -249,14 +249,10 @@ def lead_contact_sheet(spark: SparkSession, root: str) -> DataFrame:
         P.site_bases(t.sites).select("site_id", "host").filter(F.col("host").isNotNull())
         .join(P.site_email_lists(t.sites, t.site_pages).select("site_id", "emails"), "site_id")
         .select("host", F.explode("emails").alias("email"))
-        .distinct()
-    )
-    lead_mail = (
-        lead_site_hosts(t).filter(F.col("host").isNotNull())
-        .join(site_mail, "host")
-        .groupBy("lead_id")
+        .groupBy("host")
         .agg(F.array_sort(F.collect_set("email")).alias("site_emails"))
     )
+    lead_mail = lead_site_hosts(t).filter(F.col("host").isNotNull()).join(site_mail, "host").select("lead_id", "site_emails")
     return (
         place.join(chosen, "lead_id", "left")
         .join(lead_mail, "lead_id", "left")
@@ -277,14 +273,10 @@ def hotel_email_fallback(spark: SparkSession, root: str) -> DataFrame:
         P.site_bases(t.sites).select("site_id", "host").filter(F.col("host").isNotNull())
         .join(P.site_email_lists(t.sites, t.site_pages, relaxed=False).select("site_id", "emails"), "site_id")
         .select("host", F.explode("emails").alias("email"))
-        .distinct()
-    )
-    lead_mail = (
-        lead_site_hosts(t).filter(F.col("host").isNotNull())
-        .join(site_mail, "host")
-        .groupBy("lead_id")
+        .groupBy("host")
         .agg(F.array_sort(F.collect_set("email")).alias("site_emails"))
     )
+    lead_mail = lead_site_hosts(t).filter(F.col("host").isNotNull()).join(site_mail, "host").select("lead_id", "site_emails")
     j = place.join(lead_mail, "lead_id", "left")
     has_addr = F.size("addr_emails") > 0
     has_site = F.coalesce(F.size("site_emails") > 0, F.lit(False))

@@ -27,12 +27,12 @@ def _clean_split(t: Tables):
     raw = require_columns(t.locations, REQUIRED, "locations")
     cleaned = raw.select(*[_clean_value(c) for c in LOCATION_COLUMNS]).distinct()
     per_id = cleaned.groupBy("LocationID").agg(F.count(F.lit(1)).alias("_variants"))
-    return cleaned.join(per_id, "LocationID")
+    return cleaned.join(per_id, "LocationID", "left")  # a row without an id has no count
 
 
 def clean_locations(t: Tables) -> DataFrame:
     split = _clean_split(t)
-    return split.filter(F.col("_variants") == 1).select(*LOCATION_COLUMNS)
+    return split.filter(F.col("LocationID").isNotNull() & (F.col("_variants") == 1)).select(*LOCATION_COLUMNS)
 
 
 def locations_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -41,10 +41,11 @@ def locations_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def locations_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned rows of ids that have more than one distinct row, with the reason."""
+    """Cleaned rows without an id, or of ids that have more than one distinct row, with the reason."""
     split = _clean_split(Tables(spark, root))
-    return split.filter(F.col("_variants") > 1).select(
-        *LOCATION_COLUMNS, F.concat(F.lit("conflicting rows: "), F.col("_variants").cast("string")).alias("reason")
+    conflict = F.concat(F.lit("conflicting rows: "), F.col("_variants").cast("string"))
+    return split.filter(F.col("LocationID").isNull() | (F.col("_variants") > 1)).select(
+        *LOCATION_COLUMNS, F.when(F.col("LocationID").isNull(), F.lit("no LocationID")).otherwise(conflict).alias("reason")
     )
 
 
@@ -346,8 +347,9 @@ def location_master(spark: SparkSession, root: str) -> DataFrame:
     # the (id, spelling) rows; a missing address flows through as NO_INPUT.
     raw = t.locations.select(
         "LocationID", "FullPostalAddress", _clean_value("FullPostalAddress").alias("clean_address"),
+        _clean_value("LocationID").alias("clean_id"),
     ).distinct()
-    keep = ["LocationID", "FullPostalAddress", "clean_address"]
+    keep = ["LocationID", "FullPostalAddress", "clean_address", "clean_id"]
     # The geocode's place id is carried under its own name: the formatted-address
     # lookup adds the find-place id as place_id.
     geo = geocode_rows(raw, t.service_replies, keep).select(
@@ -365,7 +367,7 @@ def location_master(spark: SparkSession, root: str) -> DataFrame:
     )
     best = latest_rows(
         per_raw.select(
-            "LocationID", F.coalesce("exact", F.lit(0)).alias("exact"), F.coalesce("is_ok", F.lit(0)).alias("is_ok"),
+            F.col("clean_id").alias("LocationID"), F.coalesce("exact", F.lit(0)).alias("exact"), F.coalesce("is_ok", F.lit(0)).alias("is_ok"),
             "addr_key",
             "place_id", "latitude", "longitude", "geo_status", "GoogleFormattedAddress",
         ),

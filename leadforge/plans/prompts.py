@@ -22,9 +22,9 @@ BATCH_REGION_HEAD = (
 REGION_ROW = (
     "Classify the location into exactly one of: " + ", ".join(REGION_LABELS_7) + ".\n"
     "Examples:\n"
-    "Address: 123 Broadway, New York, NY 10001, United States -> {{\"classification\": \"United States\"}}\n"
-    "Address: 1-1 Chiyoda, Tokyo 100-8111, Japan -> {{\"classification\": \"APAC\"}}\n"
-    "Address: Remote -> {{\"classification\": \"Virtual\"}}\n"
+    "Address: 77 Lakeshore Rd, Duluth, MN 55802, USA -> {{\"classification\": \"United States\"}}\n"
+    "Address: 9 Marina View, Singapore 018960 -> {{\"classification\": \"APAC\"}}\n"
+    "Address: works from home (virtual) -> {{\"classification\": \"Virtual\"}}\n"
     "Answer with one JSON object with the key \"classification\".\n"
     "Address: {address}\n"
 )
@@ -32,8 +32,8 @@ REGION_ROW = (
 FACILITY_ROW = (
     "Classify the facility at this address into exactly one of: " + ", ".join(FACILITY_LABELS) + ".\n"
     "Examples:\n"
-    "Address: 4060 E Francis, Suite 200, Ontario, CA 91761 -> {{\"category\": \"Office\"}}\n"
-    "Address: WebEx (AWS) Virtual Office (VO), ., . . -> {{\"category\": \"Other\"}}\n"
+    "Address: 12 Harbour Square, 3rd Floor, Cork, Ireland -> {{\"category\": \"Office\"}}\n"
+    "Address: online only, no street address -> {{\"category\": \"Other\"}}\n"
     "Answer with one JSON object with the key \"category\".\n"
     "Location name: {name}\nAddress: {address}\n"
 )
@@ -74,3 +74,23 @@ def fill(template: str, **values):
         if field is not None:
             parts.append(F.coalesce(values[field].cast("string"), F.lit("")))
     return F.concat(*parts)
+
+
+# One text per task around the lines or the text that the task is about.
+TASK_PROMPTS = {
+    "region": "Name the world region of this business location, one of: " + ", ".join(REGION_LABELS_7)
+    + ".\nReply with a JSON object with the key \"classification\".\n\n{input}\n",
+    "facility": "Name the kind of facility at this address, one of: " + ", ".join(FACILITY_LABELS)
+    + ".\nReply with a JSON object with the key \"category\".\n\n{input}\n",
+    "best_email": "Choose the address by which this hotel's management is best reached, only from those listed; "
+    "N/A if there is none.\nReply with a JSON object with the key \"best_email\".\n\n{input}\n",
+    "query": "Write one web search query for this company's headcount, head office and founding year.\n"
+    "Reply with a JSON object with the key \"query\".\n\n{input}\n",
+    "company_answer": "State this company's facts from the search results below it.\nReply with a JSON object with the keys "
+    "\"Company Name\", \"Full Time Employees\", \"Location\", \"Founding Year\" and \"sources\".\n\n{input}\n",
+    "site_facts": "Read the start page of a hotel's web site. Give its contact e-mail, its number of rooms and how it works for "
+    "sustainability. Write N/A for what is not clear, and never make up an address.\n"
+    "Reply with a JSON object with the keys \"email\", \"room_number\" and \"how_sustainable\".\n\n{input}\n",
+    "team_pages": "From these urls of one web site choose the best five to find its team, management or contact persons.\n"
+    "Reply with a JSON object whose key \"team_pages\" lists them as given.\n\n{input}\n",
+}
