@@ -8,6 +8,7 @@ the metadata columns alone.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -35,22 +36,47 @@ CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, applied to each distinct word once."""
+    """A lower-casing tokenizer that drops white space, applied to each distinct word once."""
 
     def __init__(self, definition: str):
+        # Spark runs a task per core; the library's own threads would only contend.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.cache = Tokenizer.from_str(definition), {"": b""}
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode words that the cache lacks; a mark after letters is a token run of its own."""
+        marked = [w for w in words if w[-1] in ".," and w[:-1].isalpha() and "\u0130" not in w]  # its lower case is two characters
+        plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1] for w in marked)
+        plain = plain.difference(self.cache)
+        letters = [w for w in plain if w.isalpha()]
+        other = list(plain.difference(letters))
+        # Words of letters alone are one unit of the tokenizer each, so many go in one text.
+        for first in range(0, len(letters), 1024):
+            some = letters[first : first + 1024]
+            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            unit, ids = np.array(encoded.word_ids), np.array(encoded.ids, "<u4").tobytes()
+            starts = (np.flatnonzero(np.diff(unit, prepend=-1)) * 4).tolist()
+            if len(starts) == len(some):
+                self.cache.update((w, ids[a:b]) for w, a, b in zip(some, starts, [*starts[1:], len(ids)]))
+            else:  # the tokenizer takes some letter for another kind of character
+                other += some
+        for first in range(0, len(other), 1024):
+            some = other[first : first + 1024]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
+        self.cache.update((w, self.cache[w[:-1]] + self.cache[w[-1]]) for w in marked)
+
     def __call__(self, batch: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in batch]
+        # Lower case first, so fewer words are distinct.  Left to the tokenizer are texts with
+        # a sigma, whose lower case depends on its place, or with what may be a special token.
+        words = [(t if "\u03a3" in t or "<|" in t else t.lower()).replace("\n", " ").split(" ") for t in batch]
         new = set().union(*words).difference(self.cache)
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache = {"": b""}
             new = set().union(*words).difference(self.cache)
-        new = list(new)
-        encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        self._learn(new)
         return [b"".join(map(self.cache.__getitem__, w)) for w in words]
 
 
