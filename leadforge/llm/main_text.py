@@ -33,6 +33,8 @@ DROPPED_NAMES = re.compile(
     r"search|login|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Elements that articles are made of; like inline ones, they never cost much.
+CONTENT = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tr td th caption hr".split())
 # Elements that don't part a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,7 +49,7 @@ PIECE = re.compile(
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 LIGHT, HEAVY, UNKNOWN = 0.01, 60.0, 1.0
-INLINE_LIMIT = 0.5  # inline tags may stand anywhere in an article, so they never cost more
+CONTENT_LIMIT = 0.5
 
 
 def events(page: str) -> Iterator[tuple[str, str]]:
@@ -96,18 +98,17 @@ def learn_costs(pages: Iterable[str]) -> dict[str, float]:
     for page in pages:
         within = False
         for kind, what in events(page):
-            if kind == "text":
+            if kind != "tag":
                 continue
             name = what.lstrip("/")
             within = within and not (name in MARKED and what[0] == "/")
-            (inside if within else outside)[what if kind == "tag" else "gap"] += 1
+            (inside if within else outside)[what] += 1
             within = within or what in MARKED
     costs = {}
     for what in inside.keys() | outside.keys():
         odds = math.log((outside[what] + 1) / (inside[what] + 1))
         cost = min(HEAVY, LIGHT + 10 * max(0.0, odds))
-        limit = UNKNOWN if what == "gap" else INLINE_LIMIT if what.lstrip("/") in INLINE else HEAVY
-        costs[what] = min(cost, limit)
+        costs[what] = min(cost, CONTENT_LIMIT if what.lstrip("/") in INLINE | CONTENT else HEAVY)
     return costs
 
 
@@ -122,8 +123,8 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             total += len(what.split())
             if total > best:
                 best, first, last = total, start, k + 1
-        else:
-            total -= costs.get(what if kind == "tag" else "gap", LIGHT if what.lstrip("/") in INLINE else UNKNOWN)
+        elif kind == "tag":
+            total -= costs.get(what, LIGHT if what.lstrip("/") in INLINE | CONTENT else UNKNOWN)
             if total <= 0:
                 total, start = 0.0, k + 1
     blocks, line = [], []
