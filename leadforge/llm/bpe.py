@@ -28,7 +28,7 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2**31 - 1)
 WIDTHS = (8, 12, 16, 24, 32, 64, 128, 256)  # length classes; longer pieces merge through a heap
-CACHED_UNITS = 400_000
+CACHED_UNITS = 200_000
 
 
 class PairRanks:
@@ -208,7 +208,7 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> D
         bpe = worker_state(f"byte_bpe_{hash((rank_file, pattern))}", lambda: ByteBpe(rank_file, pattern))
         for batch in batches:
             _, offsets = text_buffer(batch.column(1))
-            for first, last in row_blocks(offsets, 4 << 20):
+            for first, last in row_blocks(offsets, 2 << 20):
                 rows = batch.slice(first, last - first)
                 ids = bpe.encode([t or "" for t in rows.column(1).to_pylist()])
                 at = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)

@@ -10,7 +10,22 @@ from leadforge.session import scratch_path
 from leadforge.sources.tables import require_columns, table_path
 
 
+# Rows and bytes that a Python task gets at a time, unless the session sets its own.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000"),
+    "spark.sql.execution.arrow.maxBytesPerBatch": ("67108864", "8388608"),
+}
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in batches of a few megabytes, where its defaults still stand."""
+    for name, (default, own) in BATCH_SETTINGS.items():
+        if spark.conf.get(name, default) in (default, "64MB", "64m"):
+            spark.conf.set(name, own)
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -28,6 +43,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def texts(docs: DataFrame) -> DataFrame:
     """(doc_id long, text string) of a documents table, whatever else it holds."""
     require_columns(docs, ["doc_id", "text"], "documents")
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 

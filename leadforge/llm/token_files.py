@@ -32,7 +32,7 @@ FILE_OPTIONS = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
 }
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 class WordTokenizer:
@@ -95,7 +95,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             _, offsets = text_buffer(batch.column(1))
-            for first, last in row_blocks(offsets, 4 << 20):
+            for first, last in row_blocks(offsets, 2 << 20):
                 rows = batch.slice(first, last - first)
                 ids = [x + end for x in encode([t or "" for t in rows.column(1).to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in ids])
