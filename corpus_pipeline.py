@@ -48,8 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, with the digest of the text they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256")
     )
 

@@ -197,6 +197,34 @@ def _units(text: str) -> list[str]:
     return [cut[0], *[" " + x for x in cut[1:]]]
 
 
+def _coder(rank_file: bytes, pattern: str) -> ByteBpe:
+    return worker_state(f"byte_bpe_{hash((rank_file, pattern))}", lambda: ByteBpe(rank_file, pattern))
+
+
+def _encoded(bpe: ByteBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) of a batch of (doc_id, text), in parts of about 2 MB of text."""
+    _, offsets = text_buffer(batch.column(1))
+    for first, last in row_blocks(offsets, 2 << 20):
+        rows = batch.slice(first, last - first)
+        ids = bpe.encode([t or "" for t in rows.column(1).to_pylist()])
+        at = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+        flat = pa.Array.from_buffers(pa.int32(), int(at[-1]), [None, pa.py_buffer(b"".join(ids))])
+        yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(at), flat)], names=["doc_id", "ids"])
+
+
+def _decoded(bpe: ByteBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids, decoded) of a batch of (doc_id, ids)."""
+    for first in range(0, batch.num_rows, 500):
+        part = batch.slice(first, 500)
+        raw, sizes = bpe.decode(part.column(1).flatten().to_numpy())
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = ends[np.concatenate([[0], np.cumsum(part.column(1).value_lengths().to_numpy())])].astype(np.int32)
+        decoded = pa.Array.from_buffers(
+            pa.binary(), part.num_rows, [None, pa.py_buffer(at.tobytes()), pa.py_buffer(raw.tobytes())]
+        )
+        yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=["doc_id", "ids", "decoded"])
+
+
 def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(doc_id, ids array<int>) for every row of ``docs``, whole texts, no special tokens.
 
@@ -205,17 +233,9 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> D
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = worker_state(f"byte_bpe_{hash((rank_file, pattern))}", lambda: ByteBpe(rank_file, pattern))
+        bpe = _coder(rank_file, pattern)
         for batch in batches:
-            _, offsets = text_buffer(batch.column(1))
-            for first, last in row_blocks(offsets, 2 << 20):
-                rows = batch.slice(first, last - first)
-                ids = bpe.encode([t or "" for t in rows.column(1).to_pylist()])
-                at = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-                flat = pa.Array.from_buffers(pa.int32(), int(at[-1]), [None, pa.py_buffer(b"".join(ids))])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.ListArray.from_arrays(pa.array(at), flat)], names=["doc_id", "ids"]
-                )
+            yield from _encoded(bpe, batch)
 
     return texts(docs).mapInArrow(run, "doc_id long, ids array<int>")
 
@@ -224,27 +244,28 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``encoded(doc_id, ids)`` with ``decoded``, the bytes that the ids stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = worker_state(f"byte_bpe_{hash((rank_file, SPLIT_PATTERN))}", lambda: ByteBpe(rank_file))
+        bpe = _coder(rank_file, SPLIT_PATTERN)
         for batch in batches:
-            lists = batch.column(1)
-            for first in range(0, len(lists), 500):
-                part = lists.slice(first, 500)
-                raw, sizes = bpe.decode(part.flatten().to_numpy())
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                at = ends[np.concatenate([[0], np.cumsum(part.value_lengths().to_numpy())])].astype(np.int32)
-                decoded = pa.Array.from_buffers(
-                    pa.binary(), len(part), [None, pa.py_buffer(at.tobytes()), pa.py_buffer(raw.tobytes())]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, 500), part, decoded], names=["doc_id", "ids", "decoded"]
-                )
+            yield from _decoded(bpe, batch)
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``decode`` of ``encode``, in one Python task instead of two side by side."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _coder(rank_file, SPLIT_PATTERN)
+        for batch in batches:
+            for encoded in _encoded(bpe, batch):
+                yield from _decoded(bpe, encoded)
+
+    return texts(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+
+
 def digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Per document: number of tokens and SHA-256 of the ids and of the text decoded from them."""
-    return decode(encode(docs, rank_file), rank_file).select(
+    return encode_and_decode(docs, rank_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),

@@ -19,15 +19,24 @@ from leadforge.functions._shipping import ship_by_value
 
 ship_by_value(__name__)
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def worker_state(name: str, make: Callable[[], object]):
-    """The worker's object of this name, made at its first use."""
+    """The worker's object of this name, made at its first use.
+
+    The last two used stay, so a worker that served several operators holds the tables
+    of the latest only.
+    """
     holder = sys.modules.setdefault("leadforge_worker_state", types.ModuleType("leadforge_worker_state"))
-    if not hasattr(holder, name):
-        setattr(holder, name, make())
-    return getattr(holder, name)
+    kept = holder.__dict__.setdefault("kept", {})
+    if name in kept:
+        kept[name] = kept.pop(name)
+    else:
+        while len(kept) > 1:
+            del kept[next(iter(kept))]
+        kept[name] = make()
+    return kept[name]
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

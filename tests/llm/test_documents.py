@@ -57,6 +57,8 @@ def test_byte_bpe_matches_the_library_and_decodes_exactly(spark, rank_file):
     )
     got = bpe.digests(docs(spark, rows), rank_file).collect()
     assert sorted((r.doc_id or 0, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in got) == want
+    apart = bpe.decode(bpe.encode(docs(spark, ODD), rank_file), rank_file)
+    assert sorted(r.decoded.decode() for r in apart.collect()) == sorted(t or "" for _, t, _ in ODD)
 
 
 def test_token_files_keep_order_and_ids(spark):
