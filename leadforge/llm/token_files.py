@@ -32,7 +32,7 @@ FILE_OPTIONS = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "1000",
 }
-CACHED_WORDS = 250_000
+CACHED_WORDS = 900_000
 
 
 class WordTokenizer:
