@@ -92,3 +92,23 @@ _ROOT_SLASH = r"^([^:/?#]+://[^/?#]*)/$"
 def page_key(url: Column) -> Column:
     """Walk identity of a url: a site root with and without its trailing '/' is one page."""
     return F.regexp_replace(url, _ROOT_SLASH, "$1")
+
+
+def without_fragment(url: Column) -> Column:
+    """``url`` cut at '#', with an empty path written as '/'."""
+    return F.regexp_replace(F.substring_index(url, "#", 1), r"^([^:/?#\s]+://[^/?#]*)(?=\?|$)", "$1/")
+
+
+def page_identity(url: Column) -> Column:
+    """What names a page: http and https are one, and so are spellings of the host; null without a host."""
+    scheme = F.lower(F.regexp_extract(url, _SCHEME_AUTH, 1))
+    rest = F.regexp_replace(url, _SCHEME_AUTH, "")
+    return F.concat(F.when(scheme == "https", F.lit("http")).otherwise(scheme), F.lit("://"), F.lower(authority(url)), rest)
+
+
+def path_words(url: Column) -> Column:
+    """Lower-case runs of letters in a url's path, percent escapes decoded."""
+    path = F.regexp_extract(url, _SCHEME_AUTH + r"([^?#]*)", 3)
+    # A '%' that begins no escape stands for itself.
+    decoded = F.try_url_decode(F.regexp_replace(path, r"%(?![0-9A-Fa-f]{2})", "%25"))
+    return F.split(F.lower(decoded), r"[^\p{L}]+")

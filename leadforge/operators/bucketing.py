@@ -16,9 +16,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadforge.session import scratch_path
+from leadforge.session import delete_folder, scratch_path
 
 DEFAULT_BUCKETS = 200
+_folders: dict[str, str] = {}  # tables made by this process and not yet released
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -38,10 +39,14 @@ def write_bucketed(df: DataFrame, key: str, hint: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     n = bucket_count(spark)
     name = f"{hint}_{uuid.uuid4().hex}"
-    df.repartition(n, key).write.bucketBy(n, key).option("path", scratch_path(spark, name)).saveAsTable(name)
+    _folders[name] = scratch_path(spark, name)
+    df.repartition(n, key).write.bucketBy(n, key).option("path", _folders[name]).saveAsTable(name)
     return spark.table(name), name
 
 
 def release(spark: SparkSession, name: str) -> None:
-    """Drop the catalog entry of a table made by ``write_bucketed`` (its files stay)."""
+    """Drop a table made by ``write_bucketed`` in this process, with its files.  Nothing may read it afterwards."""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    folder = _folders.pop(name, None)
+    if folder:
+        delete_folder(spark, folder)

@@ -16,6 +16,7 @@ from leadforge.functions import urls as U
 from leadforge.functions.lists import explode_items, join_or_na
 from leadforge.functions.sitemaps import sitemap_locs
 from leadforge.operators.latest import latest_rows
+from leadforge.session import checkpoint_root
 
 
 def empty_strings():
@@ -107,9 +108,13 @@ def site_links(site_pages: DataFrame, contact_only: bool = False) -> DataFrame:
     with no shuffle.  ``contact_only`` keeps hrefs that look like contact or
     about pages.
     """
-    pages = fetched(site_pages).select(
-        "page_id", "site_id", F.col("url").alias("page_url"), H.anchor_hrefs(F.col("html")).alias("hrefs")
-    )
+    pages = fetched(site_pages).select("page_id", "site_id", "url", H.anchor_hrefs(F.col("html")).alias("hrefs"))
+    return links_of_own_site(pages, contact_only)
+
+
+def links_of_own_site(pages: DataFrame, contact_only: bool = False) -> DataFrame:
+    """``site_links`` of pages whose anchors are read already: page_id, site_id, url, hrefs."""
+    pages = pages.withColumnRenamed("url", "page_url")
     root = U.url_root(F.col("page_url"))
     authority = U.authority(F.col("page_url"))
     hrefs = F.filter("hrefs", is_contact_href) if contact_only else F.col("hrefs")
@@ -234,3 +239,41 @@ def site_url_lists(
         F.when(use_map, F.lit("sitemap")).otherwise(F.lit("walk")).alias("source"),
     )
     return listed.select("site_id", F.explode(F.array_distinct("urls")).alias("url"), "source")
+
+
+def pages_to_fetch(sites: DataFrame, sitemaps: DataFrame, site_pages: DataFrame) -> DataFrame:
+    """site_id, url, reason: known pages of each site's own host that still need a fetch.
+
+    Known are the base url, the declared or linked urls, and every stored page with
+    its links.  ``missing`` pages have no stored fetch; ``failed`` ones last gave no
+    status, 429 or a server error.  Urls are compared without fragment, http or
+    https, and letter case of the host; the first spelling by code point is given.
+    """
+    checkpoint_root(sites.sparkSession)
+    # One read of html; everything below works on urls and links.
+    pages = site_pages.select(
+        "page_id", "site_id", "url", "fetched_at", "http_status",
+        F.when(F.col("html").isNotNull(), H.anchor_hrefs(F.col("html"))).alias("hrefs"),
+    ).checkpoint()
+    starts = pages.filter(F.col("url").rlike(START_PAGE_URL)).withColumn("url", U.page_key(F.col("url")))
+    start_links = latest_rows(starts.select("url", "fetched_at", "page_id", "hrefs"), ["url"], ["fetched_at", "page_id"])
+    bases = site_bases(sites).filter(F.col("host").isNotNull())
+    known = (
+        bases.select("site_id", F.col("base_url").alias("url"))
+        .unionByName(site_url_lists(sites, sitemaps, site_pages, start_links.select("url", "hrefs")).select("site_id", "url"))
+        .unionByName(pages.select("site_id", "url"))
+        .unionByName(links_of_own_site(pages).select("site_id", "url"))
+    )
+    per_page = known.select("site_id", U.without_fragment(F.col("url")).alias("url")).distinct()
+    per_page = (
+        per_page.join(bases.select("site_id", "host"), "site_id")
+        .filter(F.lower(U.authority(F.col("url"))) == F.col("host"))
+        .groupBy("site_id", U.page_identity(F.col("url")).alias("page")).agg(F.min("url").alias("url"))
+    )
+    stored = pages.select(U.page_identity(U.without_fragment(F.col("url"))).alias("page"), "fetched_at", "page_id", "http_status")
+    current = latest_rows(stored.filter(F.col("page").isNotNull()), ["page"], ["fetched_at", "page_id"])
+    status = F.col("http_status")
+    reason = F.when(F.col("page_id").isNull(), F.lit("missing")).when(status.isNull() | (status == 429) | (status >= 500), F.lit("failed"))
+    return (
+        per_page.join(current, "page", "left").select("site_id", "url", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    )

@@ -9,11 +9,15 @@ same rows again, or any split of them in any order, gives the same table.
 per key) and ``ids`` (one row per key and id seen), so a count of distinct ids
 per key stays exact under replays without gathering any key's ids in one place.
 ``current`` is written last, so a version counts only once both are complete.
+
+Streams store each batch's reduced rows once, under the batch's id, and merge them
+when the table is read, so a batch costs time in proportion to its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +27,7 @@ from leadforge.session import committed_subfolders
 _KEYED_MARKER = "current/_SUCCESS"
 
 
-def _versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[int]:
+def _versions(spark: SparkSession, path: str, marker: str = _KEYED_MARKER) -> list[int]:
     out = []
     for name in committed_subfolders(spark, path, marker):
         if name.startswith("v="):
@@ -34,33 +38,18 @@ def _versions(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> list[
     return sorted(out)
 
 
-def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the table at ``path`` (below ``before``), or None."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]:08d}")
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a stream batch's reduced rows in a new folder that carries the batch's id."""
+    rows.write.parquet(f"{path.rstrip('/')}/{batch_id}-{uuid.uuid4().hex}")
 
 
-def upsert(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    merge: Callable[[DataFrame], DataFrame],
-    version: int | None = None,
-) -> DataFrame:
-    """Merge ``batch`` (already in state form) into the table at ``path``; return the new version.
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of all batches that ``write_batch`` stored at ``path``, or None; the caller merges them.
 
-    With ``version`` (e.g. a streaming batch id + 1) the merge starts from the newest
-    version below it and rewrites that version, so replaying a batch is harmless.
+    Of a batch that was replayed, one complete copy counts.
     """
-    current = read_current(spark, path, version)
-    rows = batch if current is None else current.unionByName(batch)
-    merged = merge(rows)
-    nxt = version if version is not None else (_versions(spark, path) or [0])[-1] + 1
-    target = f"{path.rstrip('/')}/v={nxt:08d}"
-    merged.write.mode("overwrite" if version is not None else "errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    copies = {name.split("-")[0]: name for name in sorted(committed_subfolders(spark, path))}
+    return spark.read.parquet(*[f"{path.rstrip('/')}/{name}" for name in copies.values()]) if copies else None
 
 
 def read_keyed(spark: SparkSession, path: str, before: int | None = None) -> tuple[DataFrame, DataFrame] | None:

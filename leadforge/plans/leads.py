@@ -12,6 +12,7 @@ from leadforge.functions.lists import join_or_na, parse_list_literal
 from leadforge.operators import lookups as L
 from leadforge.operators import pages as P
 from leadforge.operators.answers import latest_valid_answers
+from leadforge.operators.components import connected_components
 from leadforge.sources.tables import Tables
 
 LEAD_COLUMNS = ["lead_id", "HotelName", "address", "email", "website", "formatted_address", "phone"]
@@ -290,6 +291,26 @@ def hotel_email_fallback(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lead_business_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Leads that share a web host or an address, directly or through others, as groups with their size.
+
+    A host or address links its leads to the smallest of them, so links grow with
+    the leads, not with the square of a group.
+    """
+    leads = Tables(spark, root).hotel_leads
+    host = U.website_host(F.col("website"))
+    hosts = F.when(host.contains("."), F.array(F.concat(F.lit("host "), host))).otherwise(P.empty_strings())
+    addresses = F.transform(E.strict_emails(F.col("email")), lambda e: F.concat(F.lit("mail "), F.lower(e)))
+    marks = leads.select("lead_id", F.explode(F.array_distinct(F.concat(hosts, addresses))).alias("mark"))
+    firsts = marks.groupBy("mark").agg(F.min("lead_id").alias("first"))
+    groups = connected_components(marks.join(firsts, "mark").select(F.col("lead_id").alias("a"), F.col("first").alias("b")))
+    grouped = leads.select("lead_id").join(groups.withColumnRenamed("node", "lead_id"), "lead_id", "left").select(
+        "lead_id", F.coalesce("component", "lead_id").alias("group_id")
+    )
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("lead_id", "group_id", "group_size")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for results SQL can state.
 
 LOOKUP_TEXT_SQL = """

@@ -100,13 +100,16 @@ def geocode(t: Tables) -> DataFrame:
 def geocode_rows(locs: DataFrame, service_replies: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns of ``locs`` plus the first text-search hit of its FullPostalAddress and a status."""
     replies = L.current_replies(service_replies, "textsearch").select(
-        F.col("request_key").alias("FullPostalAddress"),
+        F.col("request_key").alias("_lookup"),
         F.from_json("body", R.TEXTSEARCH_SCHEMA).alias("r"),
     )
-    j = locs.join(replies, "FullPostalAddress", "left")
+    no_input = F.col("FullPostalAddress").isNull() | (F.col("FullPostalAddress") == "")
+    # Rows without an address get keys of their own, or all of them would meet in one task.
+    own_key = F.concat(F.lit("\0"), F.xxhash64(*keep).cast("string"))
+    keyed = locs.withColumn("_lookup", F.when(no_input, own_key).otherwise(F.col("FullPostalAddress")))
+    j = keyed.join(replies, "_lookup", "left")
     status_text = F.col("r.status")
     results = F.col("r.results")
-    no_input = F.col("FullPostalAddress").isNull() | (F.col("FullPostalAddress") == "")
     ok = (status_text == "OK") & F.coalesce(F.size(results) > 0, F.lit(False))
     status = (
         F.when(no_input, F.lit("NO_INPUT"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.functions import emails as E
 from leadforge.functions.lists import explode_items
 from leadforge.operators import pages as P
 from leadforge.operators.walks import depth_walk
-from leadforge.sources.tables import Tables
+from leadforge.sources.tables import Tables, write_and_read
 
 
 def emails_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -139,25 +139,53 @@ def page_lookup(spark: SparkSession, root: str) -> DataFrame:
 def site_email_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct addresses per e-mail domain (HyperLogLog sketches), exact page counts.
 
-    Pages are scanned once.  Addresses are first reduced to one mergeable sketch
-    per (domain, page); the domain-level step then counts those rows (pages,
-    exact) and unions their sketches (addresses, estimated).  A domain holding a
-    large share of the addresses is thus spread over many tasks in the first
-    step and reaches the second as one small sketch per page, merged map-side.
+    A page gives one item per address and one, without address, per domain.  One
+    aggregate over the items sketches the addresses and counts the others, so a
+    domain reaches the shuffle as one small sketch per map task.
     """
     found = P.page_emails(Tables(spark, root).site_pages, relaxed=True)
-    per_page = explode_items(found, ["page_id"], F.col("emails"), "email").withColumn(
-        "domain", E.email_domain(F.col("email"))
+
+    def items(emails):
+        addresses = F.transform(emails, lambda e: F.struct(E.email_domain(e).alias("domain"), e.alias("email")))
+        domains = F.array_distinct(F.transform(emails, E.email_domain))
+        return F.concat(addresses, F.transform(domains, lambda d: F.struct(d.alias("domain"), F.lit(None).cast("string").alias("email"))))
+
+    # The one-element array names the page's addresses, so they are read from html once.
+    listed = F.flatten(F.transform(F.array("emails"), items))
+    return explode_items(found, ["page_id"], listed, "item").groupBy("item.domain").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("item.email", HLL_LG_K)).cast("bigint").alias("distinct_emails"),
+        F.count(F.when(F.col("item.email").isNull(), F.lit(1))).alias("pages"),
+    )
+
+
+def site_email_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each address was first and last seen on a site, on how many urls, and whether it is still there.
+
+    html is read once.  Fetches without an address keep a row without one, so the
+    latest fetch of a url is known from the same reduced rows.
+    """
+    found = P.fetched(Tables(spark, root).site_pages).select(
+        "site_id", "url", "fetched_at", "page_id", F.explode_outer(E.relaxed_emails(F.col("html"))).alias("email")
     )
-    sketches = per_page.groupBy("domain", "page_id").agg(
-        F.hll_sketch_agg("email", HLL_LG_K).alias("sketch")
+    per_url = found.groupBy("site_id", "url", "email").agg(
+        F.min("fetched_at").alias("first"), F.max(F.struct("fetched_at", "page_id")).alias("last")
     )
-    return sketches.groupBy("domain").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("distinct_emails"),
-        F.count(F.lit(1)).cast("bigint").alias("pages"),
+    latest = F.max("last").over(Window.partitionBy("site_id", "url"))
+    seen = per_url.withColumn("current", F.col("last") == latest).filter(F.col("email").isNotNull())
+    return seen.groupBy("site_id", "email").agg(
+        F.min("first").alias("first_seen"),
+        F.max("last.fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_urls"),
+        F.max("current").alias("still_there"),
     )
 
 
+def page_fetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """The next fetch round's input: known pages of each site without a stored fetch, or whose last one failed."""
+    t = Tables(spark, root)
+    return write_and_read(P.pages_to_fetch(t.sites, t.sitemaps, t.site_pages), "page-fetch-list")
+
+
 # log2 of the sketch's bucket count: about 1.6% relative standard error, exact
 # for small sets (a sketch holds a short list until it fills).
 HLL_LG_K = 12

@@ -12,7 +12,7 @@ from leadforge.plans import prompts as PR
 from leadforge.plans.leads import email_list_text
 from leadforge.plans.replies import retry_pending_requests
 from leadforge.plans.research import search_topk
-from leadforge.sources.tables import Tables
+from leadforge.sources.tables import Tables, write_and_read
 
 SITE_TEXT_CHARS = 10_000
 
@@ -48,7 +48,7 @@ def site_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_round_prompts(spark: SparkSession, root: str) -> DataFrame:
-    """The prompt to send next for every request without a valid reply, with its attempt number."""
+    """The next round's request table: a prompt for every request without a valid reply, with its attempt number."""
     t = Tables(spark, root)
     places = t.locations.groupBy(F.col("LocationID").alias("request_key")).agg(F.min("FullPostalAddress").alias("address"))
     leads = t.hotel_leads.join(email_list_text(spark, root), "lead_id").withColumn("request_key", F.col("lead_id").cast("string"))
@@ -57,7 +57,7 @@ def next_round_prompts(spark: SparkSession, root: str) -> DataFrame:
     hits = search_topk(spark, root).groupBy("company_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "url", F.coalesce("text", F.lit("")).alias("text")))).alias("hits")
     )  # at most five per company
-    hit_lines = F.transform(F.coalesce("hits", F.array()), lambda h: F.concat(h["url"], F.lit("\n"), h["text"]))
+    hit_lines = F.transform(F.coalesce("hits", F.array()), lambda h: F.concat(F.coalesce(h["url"], F.lit("")), F.lit("\n"), h["text"]))
     inputs = [
         places.select(F.lit("region").alias("task"), "request_key", _lines(("FullPostalAddress", "address")).alias("input")),
         places.select(F.lit("facility").alias("task"), "request_key", _lines(("Address", "address")).alias("input")),
@@ -75,4 +75,5 @@ def next_round_prompts(spark: SparkSession, root: str) -> DataFrame:
     for more in inputs[1:]:
         known = known.unionByName(more)
     pending = retry_pending_requests(spark, root).select("task", "request_key", F.col("next_attempt").cast("int").alias("attempt"))
-    return _prompts(pending.join(known, ["task", "request_key"], "left")).select("task", "request_key", "attempt", "input", "prompt")
+    asked = _prompts(pending.join(known, ["task", "request_key"], "left"))
+    return write_and_read(asked.select("task", "request_key", "attempt", "input", "prompt"), "next-round-prompts")

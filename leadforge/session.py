@@ -63,6 +63,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself earlier in this run."""
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """``path`` names an existing file (not a folder), on any file system Spark reads."""
     fs, p = _hadoop_path(spark, path)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadforge.session import scratch_path
+
 LOCATION_COLUMNS = [
     "LocationID",
     "FullPostalAddress",
@@ -189,3 +191,10 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
+
+
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table of its own under the session's shared folder, and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

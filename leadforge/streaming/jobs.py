@@ -5,9 +5,8 @@
   Parquet file sink.  The sink's commit log and the checkpoint make every lead
   land exactly once across stops and restarts.
 * ``reply_status_stream`` and ``page_stream_site_emails``: each micro-batch is
-  merged into a keyed table (``foreachBatch`` + an idempotent upsert versioned by
-  batch id), so a replayed batch rewrites its own version instead of counting
-  twice, and late rows never replace newer ones.
+  reduced per key and stored under its batch id (``foreachBatch``), and the stored
+  batches are merged when read.  A replayed batch counts once, and late rows never replace newer ones.
 
 Each job runs with ``trigger(availableNow=True)`` and returns the final table.
 """
@@ -22,7 +21,7 @@ from leadforge.functions import replies as R
 from leadforge.operators import lookups as L
 from leadforge.operators.bucketing import release, write_bucketed
 from leadforge.operators.latest import latest_rows
-from leadforge.operators.upsert import read_current, upsert
+from leadforge.operators.upsert import read_batches, write_batch
 from leadforge.session import scratch_path
 from leadforge.sources.tables import read_stream, read_table
 
@@ -123,19 +122,19 @@ def run_reply_status_stream(spark: SparkSession, root: str, work_dir: str | None
     out, ckpt = _paths(spark, "reply-status", work_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, _reply_rows(batch), out, merge_reply_tally, version=batch_id + 1)
+        write_batch(merge_reply_tally(_reply_rows(batch)), out, batch_id)
 
     q = (
         read_stream(spark, root, "model_replies").writeStream.foreachBatch(apply)
         .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    state = read_current(spark, out)
+    state = read_batches(spark, out)
     if state is None:
         return spark.createDataFrame(
             [], "task string, replies bigint, duplicate_rows bigint, requests bigint, answered bigint, open bigint"
         )
-    return tally_from_state(state)
+    return tally_from_state(merge_reply_tally(state))
 
 
 def reply_status_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -170,17 +169,17 @@ def run_page_stream_site_emails(spark: SparkSession, root: str, work_dir: str |
     out, ckpt = _paths(spark, "page-emails", work_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, _page_rows(batch), out, merge_pages, version=batch_id + 1)
+        write_batch(merge_pages(_page_rows(batch)), out, batch_id)
 
     q = (
         read_stream(spark, root, "site_pages").writeStream.foreachBatch(apply)
         .option("checkpointLocation", ckpt).trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    state = read_current(spark, out)
+    state = read_batches(spark, out)
     if state is None:
         return spark.createDataFrame([], "site_id bigint, emails array<string>, n_urls bigint")
-    return site_emails_from_state(state)
+    return site_emails_from_state(merge_pages(state))
 
 
 def page_stream_site_emails(spark: SparkSession, root: str) -> DataFrame:
