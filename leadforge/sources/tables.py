@@ -122,7 +122,8 @@ class MissingColumnsError(ValueError):
 
 def require_columns(df: DataFrame, required: Iterable[str], what: str = "input") -> DataFrame:
     """Fail fast when ``df`` lacks any of ``required`` (checked on the schema only)."""
-    missing = [c for c in required if c not in df.columns]
+    present = set(df.columns)
+    missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
     return df
@@ -147,9 +148,11 @@ def read_table(
         return df
     defaults = dict(defaults or {})
     require_columns(df, [c for c in schema.fieldNames() if c not in defaults], name)
+    stored = {f.name: f.dataType for f in df.schema.fields}
     return df.select(
         [
-            (df[f.name] if f.name in df.columns else F.lit(defaults[f.name])).cast(f.dataType).alias(f.name)
+            f.name if stored.get(f.name) == f.dataType
+            else (F.col(f.name) if f.name in stored else F.lit(defaults[f.name])).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
