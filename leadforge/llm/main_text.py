@@ -52,21 +52,28 @@ LIGHT, HEAVY, UNKNOWN = 0.01, 60.0, 1.0
 CONTENT_LIMIT = 0.5
 
 
+def _named_dropped(attributes: str) -> bool:
+    """Whether an element's class, id or role names something that no article contains."""
+    return bool(attributes and DROPPED_NAMES.search(" ".join(next(filter(None, m), "") for m in NAMES.findall(attributes))))
+
+
 def events(page: str) -> Iterator[tuple[str, str]]:
     """("text", characters), ("tag", name) or ("gap", name) in page order.
 
     A gap is a whole element that no article contains.  Unclosed elements of that
-    kind end with their parent.
+    kind end with their parent, and a paragraph of that kind with the next block.
     """
     at, open_, hidden = 0, [], 0  # hidden: depth in open_ of the dropped element, from 1
+    muted = False  # in a paragraph of that kind
     for piece in PIECE.finditer(page):
-        if piece.start() > at and not hidden:
+        if piece.start() > at and not hidden and not muted:
             yield "text", page[at : piece.start()]
         at = piece.end()
         raw, closing, name, rest = piece.groups()
         if name is None:
             continue
         name = name.lower()
+        muted = muted and name in INLINE or name == "p" and not closing and _named_dropped(rest)
         if closing:
             if name in open_:
                 depth = len(open_) - open_[::-1].index(name)
@@ -81,14 +88,13 @@ def events(page: str) -> Iterator[tuple[str, str]]:
             continue
         if name not in VOID and name not in INLINE and name != "p" and not rest.endswith("/"):
             open_.append(name)
-            named = " ".join(next(filter(None, m), "") for m in NAMES.findall(rest)) if rest else ""
-            if not hidden and name not in ("html", "body", *MARKED) and (name in DROPPED or named and DROPPED_NAMES.search(named)):
+            if not hidden and name not in ("html", "body", *MARKED) and (name in DROPPED or _named_dropped(rest)):
                 hidden = len(open_)
                 yield "gap", name
                 continue
         if not hidden:
             yield "tag", name
-    if at < len(page) and not hidden:
+    if at < len(page) and not hidden and not muted:
         yield "text", page[at:]
 
 

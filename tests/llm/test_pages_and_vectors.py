@@ -63,8 +63,10 @@ def test_main_text(spark):
     rows = [
         (1, page(story, "<div class=ad>An advert of some length here</div>", "<div class='comments'><p>I liked it a lot</p></div>")),
         (2, bare), (3, None), (4, ""), (5, "<p></p>"), (6, page("<p>Short.</p>")), (7, "1 < 2 only text"),
+        (8, page("<p>One two.</p><p class='ad'>Buy <b>it</b> now</p><p>Three<p id=notice>Moved<h2>Four</h2>")),
     ]
     got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame([(i, "u", h, "x") for i, h in rows], PAGES)).collect()}
     assert got[1] == "A & B\n\nOne bold line more\n\nTwo <3\n\nThree"
     assert got[2] == " ".join(["word"] * 60) + "\n\nend"
+    assert got[8] == "One two.\n\nThree\n\nFour"
     assert (got[3], got[4], got[5], got[6], got[7]) == ("", "", "", "Short.", "1 < 2 only text")
