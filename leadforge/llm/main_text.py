@@ -26,13 +26,15 @@ ship_by_value(__name__)
 DROPPED = frozenset(
     "head title script style noscript template svg nav header footer aside form button select textarea iframe object dialog menu".split()
 )
-# The same by the words of a class, id or role.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|"
+# The same by whole names in a class, id or role.  A name of several parts counts if every part
+# is listed: "site-footer" names a footer, but "with-sidebar" the element beside a sidebar.
+_NAME = (
+    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|comments?|replies|disqus|sidebar|menu|nav[a-z]*|breadcrumbs?|"
     r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|footer|header|masthead|"
-    r"search|login|complementary|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"search|login|complementary|contentinfo)"
 )
+_PART = r"(?:site|page|main|global|primary|secondary|area|list|box|bar|links?|buttons?|icons?|form|widget|slot|unit|section|posts?|articles?|\d+)"
+DROPPED_NAMES = re.compile(rf"(?:^|\s)(?:{_PART}[_-]+)*{_NAME}(?:[_-]+(?:{_NAME}|{_PART}))*(?:$|\s)", re.IGNORECASE)
 # Elements that articles are made of; like inline ones, they never cost much.
 CONTENT = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tr td th caption hr".split())
 # Elements that don't part a line of text.
@@ -40,6 +42,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = ("script", "style", "textarea", "title", "template", "noscript", "iframe", "svg")
 MARKED = ("article", "main")  # elements by which pages mark their main content
+HAS_MARKED = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE).search
 
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
@@ -57,14 +60,54 @@ def _named_dropped(attributes: str) -> bool:
     return bool(attributes and DROPPED_NAMES.search(" ".join(next(filter(None, m), "") for m in NAMES.findall(attributes))))
 
 
+def _nests(name: str, rest: str) -> bool:
+    """Whether a start tag opens an element that is tracked until its end."""
+    return name not in VOID and name not in INLINE and name != "p" and not rest.endswith("/")
+
+
+def _around_content(page: str) -> set[int]:
+    """Where the elements start that contain a main element or the longest article.
+
+    Only articles within a main element count if there is one.  Shorter ones don't
+    count: comments and teasers are often marked as articles too.
+    """
+    found, around, longest, open_ = set(), [], (False, -1), []
+    if not HAS_MARKED(page):
+        return found
+
+    def close(depth: int, end: int) -> None:
+        nonlocal around, longest
+        for k in range(depth, len(open_)):
+            name, start, within = open_[k]
+            if name == "article" and (within, end - start) > longest:
+                longest, around = (within, end - start), [x[1] for x in open_[:k]]
+        del open_[depth:]
+
+    has_main = False
+    for piece in PIECE.finditer(page):
+        _, closing, name, rest = piece.groups()
+        name = name and name.lower()
+        if name and closing:
+            close(next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == name), len(open_)), piece.start())
+        elif name and _nests(name, rest):
+            if name == "main":
+                has_main = True
+                found.update(x[1] for x in open_)
+            open_.append((name, piece.start(), name == "main" or bool(open_) and open_[-1][2]))
+    close(0, len(page))
+    return found.union(around) if longest[0] or not has_main else found
+
+
 def events(page: str) -> Iterator[tuple[str, str]]:
     """("text", characters), ("tag", name) or ("gap", name) in page order.
 
-    A gap is a whole element that no article contains.  Unclosed elements of that
-    kind end with their parent, and a paragraph of that kind with the next block.
+    A gap is a whole element that no article contains and that does not itself
+    contain the page's marked content.  Unclosed elements of that kind end with
+    their parent, and a paragraph of that kind with the next block.
     """
     at, open_, hidden = 0, [], 0  # hidden: depth in open_ of the dropped element, from 1
     muted = False  # in a paragraph of that kind
+    around = _around_content(page)
     for piece in PIECE.finditer(page):
         if piece.start() > at and not hidden and not muted:
             yield "text", page[at : piece.start()]
@@ -86,9 +129,9 @@ def events(page: str) -> Iterator[tuple[str, str]]:
             if not hidden:
                 yield "tag", "/" + name
             continue
-        if name not in VOID and name not in INLINE and name != "p" and not rest.endswith("/"):
+        if _nests(name, rest):
             open_.append(name)
-            if not hidden and name not in ("html", "body", *MARKED) and (name in DROPPED or _named_dropped(rest)):
+            if not hidden and piece.start() not in around and name not in ("html", "body", *MARKED) and (name in DROPPED or _named_dropped(rest)):
                 hidden = len(open_)
                 yield "gap", name
                 continue

@@ -70,3 +70,14 @@ def test_main_text(spark):
     assert got[2] == " ".join(["word"] * 60) + "\n\nend"
     assert got[8] == "One two.\n\nThree\n\nFour"
     assert (got[3], got[4], got[5], got[6], got[7]) == ("", "", "", "Short.", "1 < 2 only text")
+
+
+def test_main_text_in_elements_named_after_what_is_beside_them():
+    story, comments = "<h1>Title</h1><p>" + "word " * 30 + "</p>", "<div id=comments><article><p>I liked it a lot</p></article></div>"
+    want = "Title\n\n" + " ".join(["word"] * 30)
+    for name in ("layout with-sidebar", "container no-sidebar", "has-comments post"):
+        assert main_text.main_text(f"<body><div class='{name}'><div>{story}</div></div></body>", {}) == want
+    for outer in ("div class=sidebar", "form", "header"):
+        for inner in ("article", "main"):
+            marked = f"<body><{outer}><{inner}>{story}</{inner}></{outer.split()[0]}>{comments}<div class='site-footer'>Imprint</div></body>"
+            assert main_text.main_text(marked, {}) == want
