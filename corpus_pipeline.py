@@ -17,6 +17,7 @@ from leadforge.llm.queries import tokenizer_file
 from leadforge.llm.tables import read, stored, without
 
 LEAST_LANGUAGE_SCORE = 0.3  # below it, no language stands out
+LEAST_CLOSENESS = 0.7  # below it, the text is in none of the languages learned; held-out labelled texts have 0.75 or more
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,7 +28,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text is clearly in one of the languages learned."""
     found = language.identify(docs)
-    return without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
+    unknown = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("closeness") < LEAST_CLOSENESS)
+    return without(docs, found.where(unknown))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

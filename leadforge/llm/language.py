@@ -24,6 +24,7 @@ ship_by_value(__name__)
 BITS = 14
 LONGEST = 3
 UNKNOWN = "und"
+LEAST_USUAL = 0.2  # a language with hardly any sample has no usual share of its own
 
 
 def letter_bytes() -> np.ndarray:
@@ -73,9 +74,22 @@ class LanguageModel:
         gram = (features * weight).T @ features + ridge / len(samples) * np.eye(features.shape[1])
         self.weights = (root @ np.linalg.solve(gram, (features * weight).T @ target)).astype(np.float32)
         self.landmarks = np.packbits(sets[chosen], axis=1)
+        self.known, self.usual = [], []
+        for k in range(len(self.languages)):
+            marks = chosen[label[chosen] == k]
+            counts = sets[marks].sum(0)
+            own = np.flatnonzero(label == k)
+            shares = [(counts[sets[i]] > (i in marks)).mean() if sets[i].any() else 0.0 for i in own]  # a landmark by the others
+            self.known.append(np.packbits(counts > 0))
+            self.usual.append(max(LEAST_USUAL, float(np.median(shares))))
 
-    def scores(self, raw: np.ndarray, offsets: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-        return kernel(ngram_presence(raw, offsets), landmarks) @ self.weights
+    def scores(self, sets: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+        return kernel(sets, landmarks) @ self.weights
+
+    def closeness(self, sets: np.ndarray, language: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Share of each text's n-grams that its language's landmarks hold, 1 for what is usual there."""
+        share = (sets & known[language]).sum(1) / np.maximum(1, sets.sum(1))
+        return np.minimum(1.0, share / np.array(self.usual)[language])
 
 
 def _has_letter(raw: np.ndarray) -> bool:
@@ -97,12 +111,15 @@ def learning_samples(docs: DataFrame, per_language: int = 400, longest: int = 20
 
 
 def identify(docs: DataFrame, per_language: int = 400) -> DataFrame:
-    """The language of every whole text: doc_id, held_out, lang_pred, score.
+    """The language of every whole text: doc_id, held_out, lang_pred, score, closeness.
 
     Learned from ``lang`` of the documents whose crc32(doc_id as text) mod 4 is not 2
     (``held_out`` marks the others).  ``score`` is 0 to 1: how surely the regression
-    tells the language from the rest.  A text that is null or has no letter, and any
-    text if nothing could be learned, is ``und`` with score 0.  Rows without a doc_id
+    tells the language from the rest.  ``closeness`` is 0 to 1: how much of the text's
+    letter sequences the landmarks of that language hold.  A text in a language that was
+    never learned can have a fair score, but is close to none.  A text that is null or
+    has no letter, and any text if nothing could be learned, is ``und`` with score and
+    closeness 0.  Rows without a doc_id
     are predicted, not learned from.
     """
     rows = texts(docs.select("doc_id", "text"))
@@ -112,9 +129,10 @@ def identify(docs: DataFrame, per_language: int = 400) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         landmarks = np.unpackbits(model.landmarks, axis=1).astype(bool) if model else None
+        known = np.unpackbits(np.stack(model.known), axis=1).astype(bool) if model else None
         for batch in batches:
             raw, offsets = text_buffer(batch.column(1))
-            names, sure = [], []
+            names, sure, close = [], [], []
             for first, last in row_blocks(offsets, 1 << 19):
                 for a in range(first, last, 256):
                     b = min(last, a + 256)
@@ -123,14 +141,20 @@ def identify(docs: DataFrame, per_language: int = 400) -> DataFrame:
                     if not model:
                         names += [UNKNOWN] * (b - a)
                         sure += [0.0] * (b - a)
+                        close += [0.0] * (b - a)
                         continue
-                    scores = model.scores(own, at, landmarks)
+                    sets = ngram_presence(own, at)
+                    scores = model.scores(sets, landmarks)
                     best = scores.argmax(1)
                     names += [model.languages[k] if x else UNKNOWN for k, x in zip(best, letters)]
                     top = np.clip((scores[np.arange(b - a), best] + 1) / 2, 0, 1)
                     sure += np.where(letters, top, 0.0).astype(float).tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64())], names=["doc_id", "lang_pred", "score"])
+                    close += np.where(letters, model.closeness(sets, best, known), 0.0).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64()), pa.array(close, pa.float64())],
+                names=["doc_id", "lang_pred", "score", "closeness"],
+            )
 
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    found = rows.mapInArrow(run, "doc_id long, lang_pred string, score double")
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = rows.mapInArrow(run, "doc_id long, lang_pred string, score double, closeness double")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "closeness")

@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_language(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document."""
-    return language.identify(read(spark, root, "documents"))
+    return language.identify(read(spark, root, "documents")).drop("closeness")
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from leadforge.llm import bpe, decontaminate, language, licenses, minhash, quality, token_files
 from leadforge.session import scratch_path
 
@@ -135,6 +136,13 @@ def test_masks_find_every_window_with_two_changes():
         assert any(not {s + p for p in m} & set(changed) for m in decontaminate.MASKS for s in range(13 - m[-1]))
 
 
+def test_masks_find_every_window_with_two_changes():
+    from itertools import combinations
+
+    for changed in combinations(range(13), 2):
+        assert any(not {s + p for p in m} & set(changed) for m in decontaminate.MASKS for s in range(13 - m[-1]))
+
+
 def test_licence_phrases_tags_and_expressions(spark):
     rows = [
         (1, "Released under the MIT License. mit license", None), (2, "x\nSPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT) AND BSD-3-Clause */", None),
@@ -166,6 +174,14 @@ def test_language_on_held_out_texts(spark):
     assert all(r.lang_pred == "und" for r in language.identify(docs(spark, [(1, "abc", None)])).collect())
 
 
+def test_texts_in_languages_never_learned_are_close_to_none(spark):
+    kinds = {"aa": "abcdefghé", "bb": "hijklmnoü"}
+    rows = [(k, invented(kinds[lang], 60 if k % 5 else 4), lang) for k in range(240) for lang in [list(kinds)[k % 2]]]
+    rows += [(1000, invented("жзийклмн", 60), None), (1001, invented("qrstuvwxyz", 60), None), (1002, invented("αβγδεζ", 5), None)]
+    left = corpus_pipeline.keep_known_languages(spark, docs(spark, rows), "").collect()
+    assert sorted(r.doc_id for r in left) == list(range(240))
+
+
 def test_quality_keeps_prose_and_drops_debris(spark):
     rows = [(k, ("!! ".join(prose(60)).upper() if k % 4 == 0 else " ".join(prose(60)) + "."), "en") for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 != 0), 0) for k in range(0, 200, 2)], "doc_id long, quality int, toxic int")
