@@ -37,7 +37,7 @@ def features(raw: np.ndarray) -> np.ndarray:
     n = max(1, len(words))
     distinct = len(set(words))
     pairs = len(set(zip(words, words[1:])))
-    marked = sum(w[-1] in b"#$%&*!|" for w in words[:: max(1, n // 500)]) / max(1, len(words[:: max(1, n // 500)]))
+    marked = sum(w[-1] in b"#$%&*!|" for w in words) / n
     return np.concatenate([
         shares, np.sqrt(shares),
         [1.0, np.log1p(len(raw)), np.log1p(n), distinct / n, pairs / n, min(40, size / n), marked],

@@ -190,6 +190,12 @@ def test_quality_keeps_prose_and_drops_debris(spark):
     assert not got[900].kept and got[900].score == 0 and not got[901].kept
 
 
+def test_quality_counts_marks_over_all_words():
+    for rows in (50, 250, 500, 1000):
+        table = np.frombuffer(b"12 ab cd 30$\n" * rows, np.uint8)
+        assert quality.features(table)[-1] == 0.25
+
+
 def test_empty_tables(spark, rank_file):
     none = docs(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
