@@ -3,8 +3,8 @@
 A stage takes (spark, docs, tables_folder) and returns a DataFrame.  ``run`` writes
 it to the session's shared folder and hands what was written to the next stage, so a
 lost executor costs one stage at most.  All stages but the last return the columns
-of documents.  They drop rows by doc_id: rows without one stay, and rows that
-repeat one go or stay together, until near-duplicate removal leaves one of them.
+of documents and a unique key of each row, by which they drop rows: a doc_id may be
+missing or repeated.
 """
 
 from __future__ import annotations
@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 
 from leadforge.llm import bpe, decontaminate, language, minhash, quality
 from leadforge.llm.queries import tokenizer_file
-from leadforge.llm.tables import read, stored, without
+from leadforge.llm.tables import ROW_KEY, read, stored, with_row_keys, without
 
 LEAST_LANGUAGE_SCORE = 0.3  # below it, no language stands out
 LEAST_CLOSENESS = 0.7  # below it, the text is in none of the languages learned; held-out labelled texts have 0.75 or more
 
 
+def _named_by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row's key as its doc_id."""
+    return docs.withColumn("doc_id", F.col(ROW_KEY))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality score keeps."""
-    return without(docs, quality.rate(docs, read(spark, root, "labels")).where("NOT kept"))
+    docs = with_row_keys(docs)
+    return without(docs, quality.rate(docs, read(spark, root, "labels"), carried=[ROW_KEY]).where("NOT kept"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text is clearly in one of the languages learned."""
-    found = language.identify(docs)
+    docs = with_row_keys(docs)
+    found = language.identify(docs, carried=[ROW_KEY])
     unknown = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE) | (F.col("closeness") < LEAST_CLOSENESS)
     return without(docs, found.where(unknown))
 
@@ -35,17 +42,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group linked by five-word shingles at similarity 0.8."""
     classes = stored(minhash.near_duplicates(docs), "classes")
-    left = without(docs, classes.where("NOT kept"))
+    left = without(docs, classes.where("NOT kept"), "doc_id")
     repeated = classes.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return left
     ids = stored(repeated.select("doc_id"), "repeated")
-    return without(left, ids).unionByName(left.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return without(left, ids, "doc_id").unionByName(left.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return without(docs, decontaminate.overlaps(docs, read(spark, root, "benchmark")))
+    docs = with_row_keys(docs)
+    found = decontaminate.overlaps(_named_by_row(docs), read(spark, root, "benchmark"))
+    return without(docs, found.select(F.col("doc_id").alias(ROW_KEY)))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -66,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents table; returns the last one's table."""
-    docs = read(spark, root, "documents")
+    docs = with_row_keys(read(spark, root, "documents"))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
     return docs

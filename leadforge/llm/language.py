@@ -8,7 +8,7 @@ the language from the rest.  Scoring a batch is two matrix products.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +110,7 @@ def learning_samples(docs: DataFrame, per_language: int = 400, longest: int = 20
     return [(r.text, r.lang) for r in fit.join(ids, "doc_id").orderBy("n", "doc_id").select("text", "lang").toLocalIterator()]
 
 
-def identify(docs: DataFrame, per_language: int = 400) -> DataFrame:
+def identify(docs: DataFrame, per_language: int = 400, carried: Sequence[str] = ()) -> DataFrame:
     """The language of every whole text: doc_id, held_out, lang_pred, score, closeness.
 
     Learned from ``lang`` of the documents whose crc32(doc_id as text) mod 4 is not 2
@@ -121,8 +121,9 @@ def identify(docs: DataFrame, per_language: int = 400) -> DataFrame:
     has no letter, and any text if nothing could be learned, is ``und`` with score and
     closeness 0.  Rows without a doc_id
     are predicted, not learned from.
+    ``carried`` names whole-number columns that the result keeps.
     """
-    rows = texts(docs.select("doc_id", "text"))
+    rows = texts(docs, carried)
     labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     samples = learning_samples(labelled, per_language)
     model = LanguageModel(samples) if samples else None
@@ -151,10 +152,11 @@ def identify(docs: DataFrame, per_language: int = 400) -> DataFrame:
                     sure += np.where(letters, top, 0.0).astype(float).tolist()
                     close += np.where(letters, model.closeness(sets, best, known), 0.0).tolist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(sure, pa.float64()), pa.array(close, pa.float64())],
-                names=["doc_id", "lang_pred", "score", "closeness"],
+                [batch.column(0), *batch.columns[2:], pa.array(names, pa.string()), pa.array(sure, pa.float64()), pa.array(close, pa.float64())],
+                names=["doc_id", *carried, "lang_pred", "score", "closeness"],
             )
 
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    found = rows.mapInArrow(run, "doc_id long, lang_pred string, score double, closeness double")
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "closeness")
+    kinds = "".join(f"{c} long, " for c in carried)
+    found = rows.mapInArrow(run, f"doc_id long, {kinds}lang_pred string, score double, closeness double")
+    return found.select("doc_id", *carried, held_out.alias("held_out"), "lang_pred", "score", "closeness")

@@ -9,7 +9,7 @@ document's final score is its own evidence under its site's rate as the prior.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -98,18 +98,22 @@ def _strength(groups: DataFrame, parent: Column) -> float:
     return float(min(1e4, max(1.0, 1 / between - 1))) if between > 1e-4 else 1e4
 
 
-def rate(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", threshold: float = 0.5) -> DataFrame:
+def rate(
+    docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", threshold: float = 0.5, carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_score, site_rate, score, kept.
 
     ``labels(doc_id, quality)`` holds 1 for good and 0 for poor documents; a bounded
     sample of them fits the text model.  Without examples of both kinds every text
     scores 0.5.  ``host`` and ``path`` name the columns that place a document; nulls
     form a group of their own.  ``kept`` is whether the score reaches ``threshold``.
-    A text that is null or blank scores 0 and is not kept.
+    A text that is null or blank scores 0 and is not kept.  ``carried`` names
+    whole-number columns that the result keeps.
     """
     placed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
+        *[F.col(c).cast("long").alias(c) for c in carried],
     )
     model = fit(placed, labels)
 
@@ -120,11 +124,12 @@ def rate(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "
             score = model(found) if model else np.full(len(found), 0.5)
             empty = [not raw[a:b].tobytes().strip() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), pa.array(np.where(empty, np.nan, score), from_pandas=True)],
-                names=["doc_id", "host", "path", "text_score"],
+                [batch.column(0), *batch.columns[2:], pa.array(np.where(empty, np.nan, score), from_pandas=True)],
+                names=["doc_id", "host", "path", *carried, "text_score"],
             )
 
-    scored = stored(placed.mapInArrow(run, "doc_id long, host string, path string, text_score double"), "quality-scores")
+    kinds = "".join(f"{c} long, " for c in carried)
+    scored = stored(placed.mapInArrow(run, f"doc_id long, host string, path string, {kinds}text_score double"), "quality-scores")
     paths = stored(
         scored.where("text_score IS NOT NULL").groupBy("host", "path").agg(F.sum("text_score").alias("good"), F.count("*").alias("n")),
         "paths",
@@ -143,6 +148,6 @@ def rate(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "
     score = F.when(F.col("text_score").isNull(), 0.0).otherwise(1 / (1 + F.exp(-odds)))
     return (
         scored.join(sites, ["host", "path"], "left")
-        .select("doc_id", "text_score", "site_rate", score.alias("score"))
+        .select("doc_id", *carried, "text_score", "site_rate", score.alias("score"))
         .withColumn("kept", F.col("score") >= threshold)
     )

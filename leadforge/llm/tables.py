@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from leadforge.operators.sizing import broadcast_if_small
 from leadforge.session import scratch_path
 from leadforge.sources.tables import require_columns, table_path
 
+ROW_KEY = "row_key"  # names a row even where its doc_id is missing or repeated
 
 # Rows and bytes that a Python task gets at a time, unless the session sets its own.
 BATCH_SETTINGS = {
@@ -40,14 +43,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """(doc_id long, text string) of a documents table, whatever else it holds."""
-    require_columns(docs, ["doc_id", "text"], "documents")
+def texts(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id long, text string) of a documents table and ``carried`` columns of whole numbers."""
+    require_columns(docs, ["doc_id", "text", *carried], "documents")
     bound_batches(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+        *[F.col(c).cast("long").alias(c) for c in carried],
+    )
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number of each row, stored so that it never changes; as it is if it has one."""
+    if ROW_KEY in docs.columns:
+        return docs
+    return stored(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not in ``rejected``; rows without a doc_id stay."""
-    ids = broadcast_if_small(rejected.select("doc_id").distinct())
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, rejected: DataFrame, key: str = ROW_KEY) -> DataFrame:
+    """Rows of ``docs`` whose ``key`` is not in ``rejected``."""
+    keys = broadcast_if_small(rejected.select(key).distinct())
+    return docs.join(keys, key, "left_anti").select(docs.columns)

@@ -190,6 +190,22 @@ def test_quality_keeps_prose_and_drops_debris(spark):
     assert not got[900].kept and got[900].score == 0 and not got[901].kept
 
 
+def test_stages_drop_rows_without_a_doc_id(spark, scratch):
+    passage = " ".join(prose(30))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    good = [(k, " ".join(prose(60)) + ".", "en") for k in range(100)]
+    poor = [(100 + k, "!! ".join(prose(60)).upper(), "en") for k in range(100)]
+    labels = [(i, int(i < 100), 0) for i, _, _ in good + poor]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    rows = docs(spark, [*good, *poor, (None, poor[0][1], "en"), (None, good[0][1], "en")])
+    assert [r.text for r in corpus_pipeline.keep_good_texts(spark, rows, scratch).where("doc_id IS NULL").collect()] == [good[0][1]]
+    rows = docs(spark, [*good, (None, "12 -- 3!", None), (None, good[0][1], None)])
+    assert [r.text for r in corpus_pipeline.keep_known_languages(spark, rows, scratch).where("doc_id IS NULL").collect()] == [good[0][1]]
+    rows = docs(spark, [(None, passage, None), (None, good[0][1], None), (1, passage, None), (1, good[1][1], None)])
+    left = corpus_pipeline.drop_benchmark_passages(spark, rows, scratch).collect()
+    assert sorted(r.text for r in left) == sorted([good[0][1], good[1][1]])
+
+
 def test_quality_counts_marks_over_all_words():
     for rows in (50, 250, 500, 1000):
         table = np.frombuffer(b"12 ab cd 30$\n" * rows, np.uint8)
