@@ -41,13 +41,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group linked by five-word shingles at similarity 0.8."""
-    classes = stored(minhash.near_duplicates(docs), "classes")
-    left = without(docs, classes.where("NOT kept"), "doc_id")
-    repeated = classes.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return left
-    ids = stored(repeated.select("doc_id"), "repeated")
-    return without(left, ids, "doc_id").unionByName(left.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    docs = with_row_keys(docs)
+    classes = minhash.near_duplicates(_named_by_row(docs))
+    return without(docs, classes.where("NOT kept").select(F.col("doc_id").alias(ROW_KEY)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

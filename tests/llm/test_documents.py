@@ -206,6 +206,13 @@ def test_stages_drop_rows_without_a_doc_id(spark, scratch):
     assert sorted(r.text for r in left) == sorted([good[0][1], good[1][1]])
 
 
+def test_near_copies_are_removed_row_by_row(spark):
+    a, b, c = (" ".join(prose(60)) for _ in range(3))
+    rows = docs(spark, [(1, a, None), (1, b, None), (2, a, None), (None, b, None), (None, c, None), (3, None, None)])
+    left = corpus_pipeline.keep_one_of_near_copies(spark, rows, "").collect()
+    assert sorted(r.text or "" for r in left) == sorted(["", a, b, c])
+
+
 def test_quality_counts_marks_over_all_words():
     for rows in (50, 250, 500, 1000):
         table = np.frombuffer(b"12 ab cd 30$\n" * rows, np.uint8)
