@@ -2,7 +2,7 @@
 
 A seed hashes five words at fixed places of a short window and ignores the words
 between them, so a changed word at an ignored place does no harm.  The masks
-together find every window of 13 words in which at most two differ.  Where a
+together find every passage of eight words or more in which at most a fifth differ.  Where a
 text and a benchmark item share a seed, both are laid side by side at that offset
 and compared word by word.
 """
@@ -23,7 +23,8 @@ from leadforge.sources.tables import require_columns
 
 ship_by_value(__name__)
 
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
+EXACT_BELOW = 8  # items of fewer words say too little to be known by a part of them
 FILTER_BITS = 22
 ITEM_BYTES = 16 << 20  # benchmark text searched for in one pass
 OVERLAP = "doc_id long, item_id long, first_word long, n_words long, n_equal long"
@@ -72,7 +73,7 @@ class Items:
         if high - low < least:
             return None
         equal = text[shift + low : shift + high] == words[low:high]
-        share = self.share if len(words) >= self.min_words else 1.0
+        share = self.share if len(words) >= min(EXACT_BELOW, self.min_words) else 1.0
         balance = np.concatenate([[0.0], np.cumsum(equal - share)])
         lowest = np.minimum.accumulate(balance)  # a good run may start where the balance was no higher
         best = None
@@ -107,8 +108,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, share:
 
     One row per document and item whose longest common passage has at least
     ``min_words`` words, ``share`` of them equal place by place.  An item shorter than
-    that must stand in the text whole and unchanged; one of fewer than five words, or
-    none, is not searched for.  Words are runs of letters and digits without
+    that must stand in the text whole, with the same share of equal words, or unchanged
+    if it has fewer than eight words; one of fewer than five is not searched for.  Words are runs of letters and digits without
     regard to ASCII case.  Clean documents have no row.  Repeated rows are each
     searched.  Rows without a doc_id or item_id count as any other.
 

@@ -143,6 +143,26 @@ def test_masks_find_every_window_with_two_changes():
         assert any(not {s + p for p in m} & set(changed) for m in decontaminate.MASKS for s in range(13 - m[-1]))
 
 
+def test_masks_find_every_passage_with_a_fifth_changed():
+    from itertools import combinations
+
+    for n in range(8, 21):
+        whole = [sum(1 << s + p for p in m) for m in decontaminate.MASKS for s in range(n - m[-1])]
+        for changed in combinations(range(n), n // 5):
+            bits = sum(1 << k for k in changed)
+            assert any(not seed & bits for seed in whole), (n, changed)
+
+
+def test_short_benchmark_items_survive_changed_words():
+    for n, most in ((5, 0), (7, 0), (8, 1), (9, 1), (10, 2), (12, 2), (15, 3)):
+        words = [f"q{k}" for k in range(n)]
+        items = decontaminate.Items([(1, " ".join(words))], 13, 0.8)
+        for changes in range(most + 2):
+            text = items.words[0].copy()
+            text[[3, 7, 11, 0][:changes] if n > 11 else [3, 7, 0][:changes]] = 1
+            assert bool(list(items.search(text))) == (changes <= most), (n, changes)
+
+
 def test_licence_phrases_tags_and_expressions(spark):
     rows = [
         (1, "Released under the MIT License. mit license", None), (2, "x\nSPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT) AND BSD-3-Clause */", None),
