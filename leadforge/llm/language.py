@@ -100,14 +100,15 @@ def _has_letter(raw: np.ndarray) -> bool:
 def learning_samples(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> Iterable[tuple[str, str]]:
     """At most ``per_language`` labelled texts of each language, those with the smallest hashes.
 
-    Texts of 100 to ``longest`` characters serve, so the sample's size is bounded.
+    Texts of 100 to ``longest`` characters come first.  Where a language has too few of
+    them, its other texts with a letter fill up, long ones cut, so the sample's size is bounded.
     """
     fit = docs.where(F.col("lang").isNotNull() & (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 != 2))
-    fit = fit.where(F.length("text").between(100, longest))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = fit.select("doc_id", "lang").withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
+    fit = fit.where(F.col("text").rlike(r"\p{L}"))
+    first = Window.partitionBy("lang").orderBy("unfit", F.xxhash64("doc_id"), "doc_id")
+    chosen = fit.select("doc_id", "lang", (~F.length("text").between(100, longest)).alias("unfit")).withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
     ids = stored(chosen.select("doc_id", "n").distinct(), "language-samples")
-    return [(r.text, r.lang) for r in fit.join(ids, "doc_id").orderBy("n", "doc_id").select("text", "lang").toLocalIterator()]
+    return [(r.text, r.lang) for r in fit.join(ids, "doc_id").orderBy("n", "doc_id").select(F.substring("text", 1, longest).alias("text"), "lang").toLocalIterator()]
 
 
 def identify(docs: DataFrame, per_language: int = 400, carried: Sequence[str] = ()) -> DataFrame:

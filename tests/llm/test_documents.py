@@ -202,6 +202,13 @@ def test_texts_in_languages_never_learned_are_close_to_none(spark):
     assert sorted(r.doc_id for r in left) == list(range(240))
 
 
+def test_languages_of_only_short_or_long_texts_are_learned(spark):
+    kinds = {"aa": ("abcdefghé", 60), "bb": ("hijklmnoü", 5), "cc": ("qrstuvwxz", 4000)}
+    rows = [(k, invented(*kinds[lang]), lang) for k in range(90) for lang in [list(kinds)[k % 3]]]
+    got = language.identify(docs(spark, rows)).where("held_out").collect()
+    assert {r.lang_pred for r in got} == set(kinds) and all(r.lang_pred == rows[r.doc_id][2] for r in got)
+
+
 def test_quality_keeps_prose_and_drops_debris(spark):
     rows = [(k, ("!! ".join(prose(60)).upper() if k % 4 == 0 else " ".join(prose(60)) + "."), "en") for k in range(200)]
     labels = spark.createDataFrame([(k, int(k % 4 != 0), 0) for k in range(0, 200, 2)], "doc_id long, quality int, toxic int")
