@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadforge.llm import bpe, decontaminate, language, licenses, main_text, minhash, quality, token_files, topk, warc
+from leadforge.llm import (
+    bpe, decontaminate, language, licenses, main_text, minhash, quality, repeats, token_files, topk, warc, whitening,
+)
 from leadforge.llm.tables import read
 from leadforge.session import scratch_path
 
@@ -77,3 +79,14 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every page."""
     found = main_text.extract(read(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts and digest of every document without the 13-word windows of earlier documents."""
+    cut = repeats.without_repeats(read(spark, root, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the four leading principal components, whitened."""
+    return whitening.whiten(read(spark, root, "embeddings"), count=4)

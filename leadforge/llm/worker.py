@@ -71,16 +71,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class WordHasher:
     """64-bit hashes of all words of a block of texts at once.
 
-    A word is a run of bytes that ``is_word`` admits, A-Z taken as a-z.  Its hash
-    is a polynomial in a random odd number over a random number per byte, so that
+    A word is a run of bytes that ``is_word`` admits, A-Z taken as a-z unless
+    ``exact`` is set.  Its hash is a polynomial in a random odd number over a random number per byte, so that
     words are told apart by differences of one running sum.
     """
 
-    def __init__(self, is_word: np.ndarray, seed: int = 20_011):
+    def __init__(self, is_word: np.ndarray, seed: int = 20_011, exact: bool = False):
         rng = np.random.default_rng(seed)
         self.is_word = is_word
         self.value = rng.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-        self.value[65:91] = self.value[97:123]
+        if not exact:
+            self.value[65:91] = self.value[97:123]
         self.base = int(rng.integers(1 << 40, 1 << 62)) | 1
         self.powers = self.inverses = np.ones(1, np.uint64)
 
