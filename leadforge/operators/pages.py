@@ -7,7 +7,7 @@ addresses or links) travel through shuffles, never ``html``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.functions import emails as E
@@ -180,9 +180,16 @@ def start_fetches(bases: DataFrame, site_pages: DataFrame, columns: list[str]) -
     ).select("site_id", "base_url", *[c for c in wanted if c != "url"])
 
 
+def either_root(url: Column) -> Column:
+    """One name for a site root with and without its trailing '/', which no url has."""
+    return F.concat(F.lit("root of "), U.page_key(url))
+
+
 def link_edges(site_pages: DataFrame) -> DataFrame:
     """src_url -> url edges from the current fetch of every url (resolved against its root).
 
+    A site root is a source under two names: its exact url, and ``either_root(url)``, whose
+    current fetch is taken over the root with and without its trailing '/'.
     Anchors are read in the scan, so the shuffle that picks each url's current
     fetch carries link arrays, never html.  A current fetch without html has no
     links (an older fetch's links are not used).
@@ -191,12 +198,14 @@ def link_edges(site_pages: DataFrame) -> DataFrame:
         "url", "fetched_at", "page_id",
         F.when(F.col("html").isNotNull(), H.anchor_hrefs(F.col("html"))).alias("hrefs"),
     )
-    current = latest_rows(per_fetch, ["url"], ["fetched_at", "page_id"])
+    names = F.when(F.col("url").rlike(START_PAGE_URL), F.array("url", either_root(F.col("url")))).otherwise(F.array("url"))
+    named = per_fetch.select(F.explode(names).alias("url"), "fetched_at", "page_id", "hrefs")
+    current = latest_rows(named, ["url"], ["fetched_at", "page_id"])
     links = current.filter(F.col("hrefs").isNotNull()).select(
         F.col("url").alias("src_url"), F.explode("hrefs").alias("href")
     )
     return links.select(
-        "src_url", U.resolve_link(U.url_root(F.col("src_url")), F.col("href")).alias("url")
+        "src_url", U.resolve_link(U.url_root(F.regexp_replace("src_url", "^root of ", "")), F.col("href")).alias("url")
     ).filter(F.col("url").isNotNull())
 
 

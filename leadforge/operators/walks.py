@@ -21,14 +21,15 @@ from leadforge.functions.lists import explode_items
 from leadforge.functions.urls import page_key
 from leadforge.operators.bucketing import release, write_bucketed
 from leadforge.operators.latest import latest_rows
-from leadforge.operators.pages import is_contact_href, link_edges, site_bases
+from leadforge.operators.pages import either_root, is_contact_href, link_edges, site_bases
 from leadforge.session import checkpoint_root
 
 
 def depth_walk(sites: DataFrame, site_pages: DataFrame, max_depth: int = 2) -> DataFrame:
     """site_id, url, depth of every url reached from the base URL within ``max_depth`` steps.
 
-    Links are followed when they start with the site's base URL as text.  The
+    Links are followed when they start with the site's base URL as text.  The base URL
+    and the same with a trailing '/' share one current fetch, but are urls of their own.  The
     link edges are read from html once and stored bucketed on their source url,
     so no step shuffles them; each step is checkpointed, so later steps read
     earlier ones instead of recomputing them.
@@ -39,9 +40,11 @@ def depth_walk(sites: DataFrame, site_pages: DataFrame, max_depth: int = 2) -> D
     edges, edges_name = write_bucketed(link_edges(site_pages), "src_url", "leadforge_depth_edges")
     frontier = bases.select("site_id", "base_url", F.col("base_url").alias("url"), F.lit(0).alias("depth"))
     seen = frontier
+    is_base = F.col("url").isin(F.col("base_url"), F.concat("base_url", F.lit("/")))
+    source = F.when(is_base, either_root(F.col("url"))).otherwise(F.col("url"))
     for depth in range(1, max_depth + 1):
         step = (
-            frontier.select("site_id", "base_url", F.col("url").alias("src_url"))
+            frontier.select("site_id", "base_url", source.alias("src_url"))
             .join(edges, "src_url")
             .filter(F.col("url").startswith(F.col("base_url")))
             .select("site_id", "base_url", "url")

@@ -361,32 +361,23 @@ def location_master(spark: SparkSession, root: str) -> DataFrame:
     found = formatted_address_rows(
         geo, t.service_replies, [*keep, "geo_place_id", "latitude", "longitude", "geo_status"]
     )
-    per_raw = (
-        found.withColumnRenamed("FullPostalAddress", "raw_address")
-        .withColumnRenamed("geo_place_id", "place_id")
-        .withColumn("exact", (F.col("raw_address") == F.col("clean_address")).cast("int"))
-        .withColumn("is_ok", (F.col("geo_status") == "OK").cast("int"))
-        .withColumn("addr_key", F.coalesce(F.col("raw_address"), F.lit("")))
-    )
-    best = latest_rows(
-        per_raw.select(
-            F.col("clean_id").alias("LocationID"), F.coalesce("exact", F.lit(0)).alias("exact"), F.coalesce("is_ok", F.lit(0)).alias("is_ok"),
-            "addr_key",
-            "place_id", "latitude", "longitude", "geo_status", "GoogleFormattedAddress",
-        ),
-        ["LocationID"],
-        ["exact", "is_ok", "addr_key"],
-    )
-    region = region_answers(t)
+    # Preferred: the address as cleaned (a missing one included), then a geocode hit, then the first spelling.
+    rank = [
+        (~F.col("FullPostalAddress").eqNullSafe(F.col("clean_address"))).alias("other"), (F.col("geo_status") != "OK").alias("no_hit"),
+        F.col("LocationID").alias("raw_id"), F.col("FullPostalAddress").alias("raw_address"),
+    ]
+    answers = ["geo_place_id", "latitude", "longitude", "geo_status", "GoogleFormattedAddress"]
+    best = found.groupBy(F.col("clean_id").alias("LocationID")).agg(F.min(F.struct(*rank, *answers)).alias("best"))
+    region = region_answers(t).withColumnRenamed("LocationID", "raw_id")
     facility = latest_answers(t.model_replies, "facility", "task").select(
-        F.col("request_key").alias("LocationID"), F.trim(F.col("value")).alias("facility")
+        F.col("request_key").alias("raw_id"), F.trim(F.col("value")).alias("facility")
     )
     return (
-        clean.join(best, "LocationID", "left")
-        .join(region, "LocationID", "left")
-        .join(facility, "LocationID", "left")
+        clean.join(best, "LocationID", "left").select("LocationID", "FullPostalAddress", "best.raw_id", *[f"best.{c}" for c in answers])
+        .join(region, "raw_id", "left")
+        .join(facility, "raw_id", "left")
         .select(
-            "LocationID", "FullPostalAddress", "place_id", "latitude", "longitude", "geo_status",
+            "LocationID", "FullPostalAddress", F.col("geo_place_id").alias("place_id"), "latitude", "longitude", "geo_status",
             F.col("GoogleFormattedAddress").alias("formatted_address"),
             F.col("Classification").alias("region"), "facility",
         )

@@ -126,8 +126,10 @@ def test_crawl_depth(spark, scale):
     root = os.path.join(data_root(), scale)
     cur = current(load(root, "site_pages"))
 
-    def links(u):
-        p = cur.get(u)
+    def links(u, b):
+        # The base url shares one fetch with the same url and a trailing slash.
+        fetches = [cur[x] for x in ((b, b + "/") if u in (b, b + "/") else (u,)) if x in cur]
+        p = max(fetches, key=lambda r: (r["fetched_at"], r["page_id"]), default=None)
         if p is None or p["html"] is None:
             return []
         r = root_of_url(u)
@@ -143,7 +145,7 @@ def test_crawl_depth(spark, scale):
         for d in (1, 2):
             nxt = []
             for u in level:
-                for v in links(u):
+                for v in links(u, b):
                     if v.startswith(b) and v not in seen:
                         seen[v] = d
                         nxt.append(v)
