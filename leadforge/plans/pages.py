@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadforge.functions import emails as E
+from leadforge.functions import html as H
+from leadforge.functions import urls as U
 from leadforge.functions.lists import explode_items
 from leadforge.operators import pages as P
+from leadforge.operators.latest import latest_rows
+from leadforge.operators.ranks import page_ranks
 from leadforge.operators.walks import depth_walk
 from leadforge.sources.tables import Tables, write_and_read
 
@@ -180,6 +184,23 @@ def site_email_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def site_page_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How often a visitor of each site comes by each of its pages when following its links."""
+    usable = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    # Links are read in the scan; html is not shuffled.
+    fetches = Tables(spark, root).site_pages.select(
+        "site_id", "page_id", "fetched_at", F.col("url").alias("page_url"), U.without_fragment(F.col("url")).alias("url"),
+        usable.alias("usable"), F.when(usable, H.anchor_hrefs(F.col("html"))).alias("hrefs"),
+    )
+    pages = latest_rows(fetches, ["site_id", "url"], ["fetched_at", "page_id"]).filter("usable").checkpoint()
+    links = P.links_of_own_site(pages.select("page_id", "site_id", F.col("page_url").alias("url"), "hrefs"))
+    targets = links.select("page_id", "site_id", U.without_fragment(F.col("url")).alias("target")).distinct()
+    known = pages.select("site_id", F.col("url").alias("target"))
+    edges = targets.join(known, ["site_id", "target"]).join(pages.select("page_id", "url"), "page_id").filter("url <> target")
+    starts = F.col("url").rlike(r"^[^:/?#]+://[^/?#]*/$")
+    return page_ranks(pages.select("site_id", "url", starts.alias("start")), edges.select("site_id", "url", "target"))
+
+
 def page_fetch_list(spark: SparkSession, root: str) -> DataFrame:
     """The next fetch round's input: known pages of each site without a stored fetch, or whose last one failed."""
     t = Tables(spark, root)

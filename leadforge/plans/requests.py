@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadforge.functions import html as H
 from leadforge.operators import pages as P
 from leadforge.operators.latest import latest_rows
+from leadforge.operators.packing import bounded_batches
 from leadforge.plans import prompts as PR
 from leadforge.plans.leads import email_list_text
 from leadforge.plans.replies import retry_pending_requests
@@ -15,6 +16,7 @@ from leadforge.plans.research import search_topk
 from leadforge.sources.tables import Tables, write_and_read
 
 SITE_TEXT_CHARS = 10_000
+BATCH_CHARS = 100_000  # input characters that a model takes at once
 
 
 def _lines(*parts: tuple[str, str]) -> Column:
@@ -77,3 +79,12 @@ def next_round_prompts(spark: SparkSession, root: str) -> DataFrame:
     pending = retry_pending_requests(spark, root).select("task", "request_key", F.col("next_attempt").cast("int").alias("attempt"))
     asked = _prompts(pending.join(known, ["task", "request_key"], "left"))
     return write_and_read(asked.select("task", "request_key", "attempt", "input", "prompt"), "next-round-prompts")
+
+
+def next_round_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The next round's requests in batches of bounded input length, written as request files."""
+    asked = next_round_prompts(spark, root).filter(F.col("input").isNotNull())
+    sized = asked.select("task", "request_key", F.length("input").cast("long").alias("chars"))
+    packed = bounded_batches(sized, "task", "request_key", "chars", BATCH_CHARS).withColumnRenamed("batch_length", "batch_chars")
+    files = write_and_read(asked.join(packed.drop("chars"), ["task", "request_key"]), "request-batches")
+    return files.select("task", "request_key", "batch", "pos", "batch_chars")
