@@ -134,7 +134,8 @@ def _told_apart(docs: DataFrame) -> DataFrame:
 def _earlier(found: DataFrame) -> DataFrame:
     """``found`` with whether the same stretch stands in a document with a smaller doc_id."""
     held = found.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
-    return found.join(held.drop("last"), ["anchor", "stretch"], "left").withColumn("repeated", F.coalesce(F.col("doc_id") > F.col("holder"), F.lit(False)))
+    # Stored first, so that the join can split the rows of a very common stretch over many tasks.
+    return found.join(stored(held.drop("last"), "holders"), ["anchor", "stretch"], "left").withColumn("repeated", F.coalesce(F.col("doc_id") > F.col("holder"), F.lit(False)))
 
 
 def _find(rows: DataFrame, window: int) -> DataFrame:
