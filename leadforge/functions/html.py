@@ -60,9 +60,25 @@ def markup_free(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(html, _HIDDEN, " "), _TAG, " ")
 
 
+# Stands for a tag while entities are decoded; no decoded entity gives it.
+_CUT = "\x01"
+
+
+def passages(html: Column) -> Column:
+    """Pieces of visible text between tags, in page order: entities decoded, trimmed, white space runs as one blank."""
+    shown = F.regexp_replace(F.regexp_replace(F.translate(html, _CUT, " "), _HIDDEN, " "), _TAG, _CUT)
+    pieces = F.split(F.regexp_replace(unescape_entities(shown), _WS, " "), _CUT)
+    return F.filter(F.transform(pieces, lambda p: F.trim(p)), lambda p: p != "")
+
+
+def visible_text(html: Column) -> Column:
+    """Text without markup, entities decoded, white space as it is."""
+    return unescape_entities(markup_free(html))
+
+
 def visible_words(html: Column) -> Column:
     """Words of the visible text: markup removed, entities decoded, split on white space."""
-    decoded = unescape_entities(markup_free(html))
+    decoded = visible_text(html)
     return F.filter(F.split(F.trim(F.regexp_replace(decoded, _WS, " ")), " "), lambda w: w != "")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.functions import emails as E
@@ -13,7 +13,8 @@ from leadforge.operators import lookups as L
 from leadforge.operators import pages as P
 from leadforge.operators.answers import latest_valid_answers
 from leadforge.operators.components import connected_components
-from leadforge.sources.tables import Tables
+from leadforge.operators.matching import host_level, match_chances, name_level
+from leadforge.sources.tables import Tables, write_and_read
 
 LEAD_COLUMNS = ["lead_id", "HotelName", "address", "email", "website", "formatted_address", "phone"]
 
@@ -130,13 +131,18 @@ def hotel_places_new_retry(spark: SparkSession, root: str) -> DataFrame:
     return hotel_places_new_enrich(spark, root).filter(~F.col("hit")).select(*LEAD_COLUMNS)
 
 
-def hotel_entity_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Name and url of the first entity listed by the entity search, per lead."""
-    t = Tables(spark, root)
+def _leads_with_entities(t: Tables) -> DataFrame:
+    """Leads with the entities that their entity search lists."""
     replies = L.current_replies(t.service_replies, "entity").select(
         F.col("request_key").alias("lookup"), F.from_json("body", R.ENTITY_SCHEMA)["itemListElement"].alias("items")
     )
-    j = _leads_with_lookup(t).join(replies, "lookup", "left")
+    return _leads_with_lookup(t).join(replies, "lookup", "left")
+
+
+def hotel_entity_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Name and url of the first entity listed by the entity search, per lead."""
+    t = Tables(spark, root)
+    j = _leads_with_entities(t)
     hit = F.coalesce(F.size("items") > 0, F.lit(False))
     first = F.get(F.col("items"), 0)["result"]
     return j.select(
@@ -148,6 +154,29 @@ def hotel_entity_enrich(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LEAST_CHANCE = 0.5
+
+
+def lead_entity_match(spark: SparkSession, root: str) -> DataFrame:
+    """The listed entity that most probably is the lead's business, with that probability, or none."""
+    t = Tables(spark, root)
+    leads = _leads_with_entities(t).select("lead_id", "HotelName", U.website_host(F.col("website")).alias("host"), "items").checkpoint()
+    listed = leads.select("lead_id", "HotelName", "host", F.explode("items.result").alias("entity")).select(
+        F.col("lead_id").alias("record"), "HotelName", "host", F.trim("entity.name").alias("name"), F.trim("entity.url").alias("url")
+    ).distinct()
+    pairs = listed.select(
+        "record", "name", "url", name_level(F.col("HotelName"), F.col("name")).alias("name_level"),
+        host_level(F.col("host"), U.website_host(F.col("url"))).alias("host_level"),
+    )
+    best = match_chances(pairs.checkpoint()).groupBy(F.col("record").alias("lead_id")).agg(
+        F.min(F.struct((-F.col("chance")).alias("c"), F.lower("name"), F.lower("url"), "name", "url")).alias("best")
+    )
+    score = -F.col("best.c")
+    return t.hotel_leads.select("lead_id").join(best, "lead_id", "left").select(
+        "lead_id", *[F.when(score >= LEAST_CHANCE, F.col(f"best.{c}")).alias(c) for c in ("name", "url")], score.alias("score")
+    )
+
+
 BACKENDS = ("places", "places_new", "entity")
 
 
@@ -311,6 +340,42 @@ def lead_business_groups(spark: SparkSession, root: str) -> DataFrame:
     return grouped.join(sizes, "group_id").select("lead_id", "group_id", "group_size")
 
 
+# Words before the '@' of an address, the most wanted first; any other comes after them.
+MAILBOX_ORDER = [["manager", "director", "gm"], ["reception", "info"], ["sales", "marketing", "operations"]]
+MAILBOX_LAST = ["privacy", "datenschutz", "accessibility"]
+
+
+def _mailbox_place(email: Column) -> Column:
+    words = F.split(F.lower(F.substring_index(email, "@", 1)), r"[^\p{L}]+")
+    place = F.when(F.arrays_overlap(words, F.array(*map(F.lit, MAILBOX_LAST))), len(MAILBOX_ORDER) + 1)
+    for n, names in enumerate(MAILBOX_ORDER):
+        place = place.when(F.arrays_overlap(words, F.array(*map(F.lit, names))), n)
+    return place.otherwise(len(MAILBOX_ORDER))
+
+
+def outreach_list(spark: SparkSession, root: str) -> DataFrame:
+    """One address to write to per business: the model's choice first, then what was harvested; none is listed twice."""
+    groups = lead_business_groups(spark, root).checkpoint()
+    chosen = best_email_select(spark, root).filter("SelectedEmail <> 'N/A'").select("lead_id", F.col("SelectedEmail").alias("email"), F.lit("model").alias("source"))
+    harvested = hotel_email_fallback(spark, root).select("lead_id", F.explode("emails").alias("email"), F.lit("harvest").alias("source"))
+    offered = chosen.union(harvested).join(groups, "lead_id")
+    order = [(F.col("source") != "model").alias("harvested"), _mailbox_place(F.col("email")).alias("place"), "lead_id", "email", "source"]
+    best = offered.groupBy("group_id").agg(F.min(F.struct(*order)).alias("best")).checkpoint()
+    # The smallest group keeps an address that several would get.
+    keeps = best.groupBy(F.lower("best.email").alias("address")).agg(F.min("group_id").alias("keeper"))
+    owned = best.join(keeps, F.lower("best.email") == F.col("address"))
+    kept = F.col("keeper") == F.col("group_id")
+    found = owned.select(
+        "group_id", F.col("best.lead_id").alias("lead_id"), F.when(kept, F.col("best.email")).alias("email"),
+        F.when(kept, F.col("best.source")).otherwise("repeat").alias("source"),
+    )
+    sizes = groups.select("group_id", "group_size").distinct()
+    names = Tables(spark, root).hotel_leads.select("lead_id", "HotelName")
+    rows = sizes.join(found, "group_id", "left").withColumn("lead_id", F.coalesce("lead_id", "group_id")).join(names, "lead_id")
+    out = rows.select("group_id", "group_size", "lead_id", "HotelName", "email", F.coalesce("source", F.lit("none")).alias("source"))
+    return write_and_read(out, "outreach-list")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for results SQL can state.
 
 LOOKUP_TEXT_SQL = """

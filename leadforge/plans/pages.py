@@ -12,6 +12,7 @@ from leadforge.functions.lists import explode_items
 from leadforge.operators import pages as P
 from leadforge.operators.latest import latest_rows
 from leadforge.operators.ranks import page_ranks
+from leadforge.operators.sizing import broadcast_if_small
 from leadforge.operators.walks import depth_walk
 from leadforge.sources.tables import Tables, write_and_read
 
@@ -201,6 +202,32 @@ def site_page_rank(spark: SparkSession, root: str) -> DataFrame:
     return page_ranks(pages.select("site_id", "url", starts.alias("start")), edges.select("site_id", "url", "target"))
 
 
+LEAST_PAGES, LEAST_SHARE = 3, 0.1  # a passage recurs if it stands on so many pages of its site
+
+
+def page_own_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's text without menus, footers and other passages that recur over its site.
+
+    Recurring passages with an address in them stay, since footers hold the contact.
+    """
+    fetched = P.fetched(Tables(spark, root).site_pages)
+    current = latest_rows(fetched.select("site_id", "url", "fetched_at", "page_id"), ["site_id", "url"], ["fetched_at", "page_id"])
+    texts = fetched.select("site_id", "page_id", H.passages(F.col("html")).alias("passages"))
+    pages = texts.join(broadcast_if_small(current.select("page_id")), "page_id", "left_semi").checkpoint()
+    # Passages meet as pairs of hashes, counted map-side; their text is not shuffled.
+    marks = lambda column: F.transform(column, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
+    held = explode_items(pages, ["site_id"], F.array_distinct(marks("passages")), "mark").groupBy("site_id", "mark").agg(F.count(F.lit(1)).alias("n"))
+    sizes = pages.groupBy("site_id").agg(F.count(F.lit(1)).alias("pages"))
+    often = held.join(sizes, "site_id").filter((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages")))
+    # Each stands on a tenth of the pages, so a site has at most ten times as many as a page has passages.
+    recurring = often.groupBy("site_id").agg(F.collect_set("mark").alias("recurring"))
+    marked = pages.join(recurring, "site_id", "left").withColumn("marks", marks("passages"))
+    own = F.filter("passages", lambda p, k: ~F.coalesce(F.array_contains("recurring", F.get("marks", k)), F.lit(False)) | (F.size(E.relaxed_emails(p)) > 0))
+    return marked.select("page_id", "passages", own.alias("own")).select(
+        "page_id", F.array_join("own", " ").alias("text"), (F.size("passages") - F.size("own")).cast("long").alias("n_dropped")
+    )
+
+
 def page_fetch_list(spark: SparkSession, root: str) -> DataFrame:
     """The next fetch round's input: known pages of each site without a stored fetch, or whose last one failed."""
     t = Tables(spark, root)
