@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
+import pytest
 
 from leadforge.llm import main_text, topk, warc
 from leadforge.session import scratch_path
@@ -81,3 +83,32 @@ def test_main_text_in_elements_named_after_what_is_beside_them():
         for inner in ("article", "main"):
             marked = f"<body><{outer}><{inner}>{story}</{inner}></{outer.split()[0]}>{comments}<div class='site-footer'>Imprint</div></body>"
             assert main_text.main_text(marked, {}) == want
+
+
+BODY = "word " * 30
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<article><h1>Title</h1><section><p>{}</p></section></article>", "Title\n\n{}"),
+    ("<article><div><div>Title</div></div><div><section><p>{}</p></section></div></article>", "Title\n\n{}"),
+    ("<article><header class=article-header><h1>Title</h1></header><p>{}</p><x-odd>End</x-odd></article>", "Title\n\n{}\n\nEnd"),
+    ("<article><p>{} <span class='ad'>Buy <span>it</span> now</span>on</p><ins class=adsbygoogle>Buy</ins><a class='share'>Tell all</a></article>", "{} on"),
+    ("<article><p>Foo <button>x</button> bar</p><p>{}</p></article>", "Foo bar\n\n{}"),
+    ("<article><p class=\"a\"\">{}</p><p title='a > b'>c</p></article>", "{}\n\nc"),
+    ("<header><h1>Site</h1></header><main><h1>Title</h1><p>{}</p></main><footer>End</footer>", "Title\n\n{}"),
+    ("<article><p>{}</p></article><article><p>A teaser</p></article><div class=menu><p>x</p></div>", "{}"),
+])
+def test_main_text_of_common_layouts(page, want):
+    assert main_text.main_text(page.format(BODY), {"article": 1.0, "section": 40.0, "div": 40.0}) == want.format(BODY.strip())
+
+
+def test_main_text_of_long_pages_takes_time_in_proportion():
+    began = time.monotonic()
+    assert main_text.main_text("<article><ul>" + "<li>item" * 150_000 + "</ul></article>", {}).count("item") == 150_000
+    assert main_text.main_text("<div>" * 200_000 + "<p>text</b></i></p>" * 10_000, {}).count("text") == 10_000
+    assert main_text.main_text("<article>" * 50_000 + "text" + "</article>" * 50_000, {}) == "text"
+    assert time.monotonic() - began < 30
+
+
+def test_main_text_of_an_empty_table(spark):
+    assert main_text.extract(spark.createDataFrame([], PAGES)).collect() == []
