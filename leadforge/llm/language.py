@@ -24,6 +24,7 @@ ship_by_value(__name__)
 BITS = 14
 LONGEST = 3
 UNKNOWN = "und"
+MOST_SAMPLES, MOST_LANDMARKS = 6000, 800  # of all languages together
 LEAST_USUAL = 0.2  # a language with hardly any sample has no usual share of its own
 
 
@@ -54,7 +55,9 @@ def ngram_presence(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def kernel(texts: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """Shared n-grams of each text and landmark over the geometric mean of their numbers."""
     sizes = np.sqrt(np.maximum(1, texts.sum(1)))[:, None] * np.sqrt(np.maximum(1, landmarks.sum(1)))
-    return texts.astype(np.float32) @ landmarks.astype(np.float32).T / sizes
+    marks = landmarks.astype(np.float32).T
+    # Presence takes a byte, a float four: texts are widened a few hundred at a time.
+    return np.concatenate([texts[k : k + 512].astype(np.float32) @ marks for k in range(0, max(1, len(texts)), 512)]) / sizes
 
 
 class LanguageModel:
@@ -62,9 +65,11 @@ class LanguageModel:
 
     def __init__(self, samples: list[tuple[str, str]], landmarks: int = 40, ridge: float = 1e-2):
         self.languages = sorted({lang for _, lang in samples})
+        landmarks = min(landmarks, max(2, MOST_LANDMARKS // len(self.languages)))
         label = np.array([self.languages.index(lang) for _, lang in samples], int)
         raw = [text.encode() for text, _ in samples]
-        sets = ngram_presence(np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw])]).astype(np.int64))
+        whole, at = np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in raw])]).astype(np.int64)
+        sets = np.concatenate([ngram_presence(whole[at[a] : at[b]], at[a : b + 1] - at[a]) for a, b in row_blocks(at, 1 << 20)])
         chosen = np.concatenate([np.flatnonzero(label == k)[:landmarks] for k in range(len(self.languages))])
         values, vectors = np.linalg.eigh(kernel(sets[chosen], sets[chosen]).astype(float))
         root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
@@ -100,6 +105,9 @@ def _has_letter(raw: np.ndarray) -> bool:
 def learning_samples(docs: DataFrame, per_language: int = 400, longest: int = 20_000) -> Iterable[tuple[str, str]]:
     """At most ``per_language`` labelled texts of each language, those with the smallest hashes.
 
+    Where there are very many languages, each has fewer, ``MOST_SAMPLES`` in all but at
+    least five of each.
+
     Texts of 100 to ``longest`` characters come first.  Where a language has too few of
     them, its other texts with a letter fill up, long ones cut, so the sample's size is bounded.
     """
@@ -107,7 +115,9 @@ def learning_samples(docs: DataFrame, per_language: int = 400, longest: int = 20
     fit = fit.where(F.col("text").rlike(r"\p{L}"))
     first = Window.partitionBy("lang").orderBy("unfit", F.xxhash64("doc_id"), "doc_id")
     chosen = fit.select("doc_id", "lang", (~F.length("text").between(100, longest)).alias("unfit")).withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
-    ids = stored(chosen.select("doc_id", "n").distinct(), "language-samples")
+    chosen = stored(chosen.select("doc_id", "lang", "n"), "language-samples")
+    languages = max(1, chosen.where("n = 1").count())
+    ids = chosen.where(F.col("n") <= max(5, MOST_SAMPLES // languages)).select("doc_id", "n").distinct()
     return [(r.text, r.lang) for r in fit.join(ids, "doc_id").orderBy("n", "doc_id").select(F.substring("text", 1, longest).alias("text"), "lang").toLocalIterator()]
 
 

@@ -31,6 +31,14 @@ NOTICE_PHRASES = {
     "redistribution and use in source and binary forms": "bsd",
     "permission is hereby granted free of charge to any person": "mit",
     "creative commons attribution": "cc-by",
+    "cc by nc": "cc-by-nc",
+    "cc by nd": "cc-by-nd",
+    "cc by nc nd": "cc-by-nd",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
+    "creative commons attribution no derivatives": "cc-by-nd",
     "cc0 1 0 universal": "cc0",
     "all rights reserved": "proprietary",
 }
@@ -39,8 +47,8 @@ GRANT_PHRASES = ("licensed under", "released under", "distributed under", "under
 TAG_PHRASE = "spdx license identifier"
 TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]+)", re.IGNORECASE)
 EXPRESSION_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
-# Licence families by the start of an identifier.
-FAMILIES = ("agpl", "lgpl", "gpl", "apache", "mit", "mpl", "epl", "bsd", "cc0", "cc-by", "isc", "unlicense")
+# Licence families by the start of an identifier, the more special ones first.
+FAMILIES = ("agpl", "lgpl", "gpl", "apache", "mit", "mpl", "epl", "bsd", "cc0", "cc-by-nc", "cc-by-nd", "cc-by", "isc", "unlicense")
 
 PRECEDENCE = {"with": 3, "and": 2, "or": 1}
 ACCEPTED = frozenset({"apache", "mit", "bsd", "isc", "cc0", "cc-by", "unlicense"})
@@ -119,10 +127,10 @@ class Scanner:
         import ahocorasick
 
         self.search = ahocorasick.Automaton()
-        found: dict[str, tuple[str, str, int]] = {p: ("base", label, len(p)) for p, label in BASE_PHRASES.items()}
-        found |= {p: ("notice", label, len(p)) for p, label in NOTICE_PHRASES.items()}
-        found |= {p: ("grant", "", len(p)) for p in GRANT_PHRASES}
-        found[TAG_PHRASE] = ("tag", "", len(TAG_PHRASE))
+        found: dict[str, tuple[str, str, int]] = {p: ("base", label, p.count(" ") + 1) for p, label in BASE_PHRASES.items()}
+        found |= {p: ("notice", label, p.count(" ") + 1) for p, label in NOTICE_PHRASES.items()}
+        found |= {p: ("grant", "", 0) for p in GRANT_PHRASES}
+        found[TAG_PHRASE] = ("tag", "", 0)
         for phrase, what in found.items():
             self.search.add_word(f" {phrase} ", what)
         self.search.make_automaton()
@@ -133,10 +141,13 @@ class Scanner:
         words = raw.translate(self.fold).split()
         line = f" {b' '.join(words).decode('latin-1')} "
         starts, base, more, kinds = [], set(), set(), set()
+        at = passed = 0  # words that end before the place reached
         for end, (kind, label, size) in self.search.iter(line):
             kinds.add(kind)
             if kind == "base":
-                starts.append(line.count(" ", 0, end - size - 1))
+                passed += line.count(" ", at, end)
+                at = end
+                starts.append(passed - size)
                 base.add(label)
             elif label:
                 more.add(label)

@@ -138,16 +138,21 @@ def rate(
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = F.lit(total["good"] / total["n"] if total["n"] else 0.5)
     weight = _strength(hosts, overall)
-    known = hosts.select("host", ((F.col("good") + weight * overall) / (F.col("n") + weight)).alias("host_rate"))
-    within = stored(paths.join(known, "host"), "path-rates")
-    weight = _strength(within, F.col("host_rate"))
-    sites = stored(
-        within.select("host", "path", ((F.col("good") + weight * F.col("host_rate")) / (F.col("n") + weight)).alias("site_rate")), "sites"
+    known = hosts.select(
+        "host", F.col("good").alias("host_good"), F.col("n").alias("host_n"), ((F.col("good") + weight * overall) / (F.col("n") + weight)).alias("host_rate")
     )
+    within = stored(paths.join(known, "host"), "path-rates")
+    path_weight = _strength(within, F.col("host_rate"))
+    # A document's own evidence is left out of its site's record, or it would count twice.
+    own = F.coalesce("text_score", F.lit(0.0))
+    one = F.when(F.col("text_score").isNull(), 0).otherwise(1)
+    host_rate = (F.col("host_good") - own + weight * overall) / (F.col("host_n") - one + weight)
+    site_rate = (F.col("good") - own + path_weight * host_rate) / (F.col("n") - one + path_weight)
     odds = _logit(F.col("text_score")) + _logit(F.col("site_rate")) - _logit(overall)
     score = F.when(F.col("text_score").isNull(), 0.0).otherwise(1 / (1 + F.exp(-odds)))
     return (
-        scored.join(sites, ["host", "path"], "left")
+        scored.join(within.drop("host_rate"), ["host", "path"], "left")
+        .withColumn("site_rate", site_rate)
         .select("doc_id", *carried, "text_score", "site_rate", score.alias("score"))
         .withColumn("kept", F.col("score") >= threshold)
     )

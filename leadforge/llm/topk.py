@@ -24,7 +24,9 @@ ship_by_value(__name__)
 PACK_ROWS = 4096
 BLOCK_ROWS = 64
 VISIT_BLOCKS = 8  # blocks scored at a time
-QUERY_PACKS = 32  # packs of queries broadcast at a time
+PACK_BYTES = 2 << 20  # a matrix of long vectors has fewer rows
+QUERY_BYTES = 64 << 20  # vectors of queries broadcast at a time
+EXACT = float(1 << 53)  # sums of whole numbers below it are exact in double precision
 PACK = "size int, number long, ids binary, vectors binary"
 
 
@@ -48,7 +50,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows = np.flatnonzero(sizes == size)
                 vectors = flat[(ends[rows] - size)[:, None] + np.arange(size)]
                 held.setdefault(size, []).append((ids[rows], np.floor(256 * vectors)))
-                if sum(len(x) for x, _ in held[size]) >= PACK_ROWS:
+                if sum(len(x) for x, _ in held[size]) >= min(PACK_ROWS, max(BLOCK_ROWS, PACK_BYTES // (8 * size))):
                     yield out(size)
     for size in list(held):
         yield out(size)
@@ -63,9 +65,17 @@ class Blocks:
         self.ids, self.vectors = ids[order], vectors[order]
         starts = np.arange(0, len(ids), BLOCK_ROWS)
         self.high, self.low = (f.reduceat(self.vectors, starts, axis=0) for f in (np.maximum, np.minimum))
+        self.largest = np.abs(self.vectors).max(initial=0)
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
-        return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
+        found = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
+        return found + np.abs(found) * 1e-12 if found.size and np.abs(found).max() >= EXACT else found
+
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products as whole numbers, in 64-bit arithmetic where doubles would round them."""
+        if self.largest * np.abs(query).max(initial=0) * len(query) < EXACT:
+            return (self.vectors[rows] @ query).astype(np.int64)
+        return self.vectors[rows].astype(np.int64) @ query.astype(np.int64)
 
 
 def _merge(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +92,7 @@ def _search(k: int):
                 matrix = lambda raw: np.frombuffer(raw, np.float64).reshape(-1, size)
                 blocks = Blocks(np.frombuffer(row["ids"], np.int64), matrix(row["vectors"]))
                 own, queries = np.frombuffer(row["query_ids"], np.int64), matrix(row["queries"])
-                none = (np.zeros(0), np.zeros(0, np.int64))
+                none = (np.zeros(0, np.int64), np.zeros(0, np.int64))
                 so_far = best.setdefault((size, row["query_number"]), [own, [none] * len(own)])[1]
                 bounds = blocks.bounds(queries)
                 for q, order in enumerate(np.argsort(-bounds, axis=1)):
@@ -92,7 +102,7 @@ def _search(k: int):
                             break
                         rows = (order[first : first + VISIT_BLOCKS, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)).ravel()
                         rows = rows[rows < len(blocks.ids)]
-                        found = blocks.vectors[rows] @ queries[q]
+                        found = blocks.scores(rows, queries[q])
                         good = (found >= scores[-1] if len(scores) == k else True) & (blocks.ids[rows] != own[q])
                         if good.any():
                             scores, ids = _merge(np.append(scores, found[good]), np.append(ids, blocks.ids[rows[good]]), k)
@@ -100,7 +110,7 @@ def _search(k: int):
         for own, found in best.values():
             columns = np.repeat(own, [len(s) for s, _ in found]), *(np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), pa.array(columns[2]), pa.array(columns[1].astype(np.int64))], names=["query_id", "vec_id", "score"]
+                [pa.array(columns[0]), pa.array(columns[2]), pa.array(columns[1])], names=["query_id", "vec_id", "score"]
             )
 
     return run
@@ -111,7 +121,7 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
 
     Components x of ``vectors(vec_id, embedding)`` become floor(256 x).  Queries are
     the rows whose vec_id is divisible by ``every``; all other rows are their
-    candidates.  The score is the inner product, ties go to the smaller vec_id.
+    candidates.  The score is the inner product, exact up to 64 bits; ties go to the smaller vec_id.
 
     Rows with a null vec_id, or a vector that is null, empty, or holds a null or
     non-finite component, take no part.  Vectors of different lengths never meet.
@@ -128,7 +138,7 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5) -> DataFrame:
     queries = stored(asked.mapInArrow(_pack, PACK), "query-packs").select(
         "size", F.col("number").alias("query_number"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
     )
-    rounds = -(-queries.count() // QUERY_PACKS)
+    rounds = -(-(queries.agg(F.sum(F.octet_length("queries").cast("long"))).first()[0] or 0) // QUERY_BYTES)
     candidates = stored(packs, "vector-packs") if rounds > 1 else packs
     found = None
     for n in range(max(1, rounds)):

@@ -30,6 +30,7 @@ ship_by_value(__name__)
 ARCHIVE_BYTES = 256 << 20
 GAP_BYTES = 64 << 10  # ranges closer than this are read as one
 READ_BYTES = 8 << 20
+READER_BYTES = 16 << 20  # compressed records that one task reads
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -101,7 +102,10 @@ def write_archives(pages: DataFrame, folder: str, smallest_revisit: int = 0) ->
         .groupBy(F.sha1(F.col("html").cast("binary")).alias("copy"))
         .agg(F.max("page_id").alias("whole"), F.count("*").alias("n")).where("n > 1 AND whole IS NOT NULL").drop("n")
     )
-    marked = rows.withColumn("copy", F.sha1(F.col("html").cast("binary"))).join(stored(copies, "copies"), "copy", "left")
+    # Only keys are joined by payload; html follows by page, so a very common one is spread.
+    keyed = rows.withColumn("copy", F.sha1(F.col("html").cast("binary"))).withColumn("page", F.coalesce("page_id", F.xxhash64("url")))
+    repeated = stored(keyed.select("page", "copy").distinct().join(stored(copies, "copies"), "copy"), "repeated")
+    marked = keyed.join(repeated, ["page", "copy"], "left")
     marked = marked.select("page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("whole")), F.col("whole")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,4 +175,6 @@ def read_records(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names=RECORD_NAMES)
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD)
+    # Tasks are dealt by the size of what they read, not of the index.
+    readers = (places.agg(F.sum("length")).first()[0] or 0) // READER_BYTES + 1
+    return places.repartitionByRange(readers, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD)

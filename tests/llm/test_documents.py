@@ -10,11 +10,13 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -136,13 +138,6 @@ def test_masks_find_every_window_with_two_changes():
         assert any(not {s + p for p in m} & set(changed) for m in decontaminate.MASKS for s in range(13 - m[-1]))
 
 
-def test_masks_find_every_window_with_two_changes():
-    from itertools import combinations
-
-    for changed in combinations(range(13), 2):
-        assert any(not {s + p for p in m} & set(changed) for m in decontaminate.MASKS for s in range(13 - m[-1]))
-
-
 def test_masks_find_every_passage_with_a_fifth_changed():
     from itertools import combinations
 
@@ -255,3 +250,108 @@ def test_empty_tables(spark, rank_file):
         language.identify(none), quality.rate(none, labels),
     ):
         assert result.collect() == []
+
+
+def longest_overlap(text, item, min_words, share):
+    """(n_words, first_word) of the longest good stretch with the item at any offset, by trying all."""
+    best = (0, 0)
+    need = share if len(item) >= 8 else 1.0
+    for shift in range(-len(item), len(text)):
+        low, high = max(0, -shift), min(len(item), len(text) - shift)
+        same = [text[shift + k] == item[k] for k in range(low, high)]
+        for a in range(len(same)):
+            for b in range(a + min(min_words, len(item)), len(same) + 1):
+                if sum(same[a:b]) >= need * (b - a) - 1e-9:
+                    best = max(best, (b - a, -(shift + low + a)))
+    return best[0]
+
+
+def test_benchmark_overlaps_equal_all_offsets(spark):
+    kinds = [f"b{k}" for k in range(60)]
+    items = {k: RANDOM.choices(kinds, k=n) for k, n in enumerate([3, 4, 5, 7, 8, 13, 20, 30])}
+    rows = []
+    for k in range(60):
+        words = RANDOM.choices(kinds, k=RANDOM.randint(0, 15))
+        piece = list(RANDOM.choice(list(items.values())))
+        for _ in range(RANDOM.randint(0, 3)):
+            piece[RANDOM.randrange(len(piece))] = "zz"
+        rows.append((k, " ".join(words + piece[RANDOM.choice([0, 0, 2]) :] + words[:4]), None))
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string")
+    for least in (5, 3):
+        want = {
+            (i, k): n for i, text, _ in rows for k, item in items.items()
+            if len(item) >= least and (n := longest_overlap(text.split(), item, 13, 0.8))
+        }
+        got = {(r.doc_id, r.item_id): r.n_words for r in decontaminate.overlaps(docs(spark, rows), benchmark, least_words=least).collect()}
+        assert got == want and want
+
+
+def licence_places(text):
+    """Every place of a base phrase, by comparing all words."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    phrases = [p.split() for p in licenses.BASE_PHRASES]
+    return len(words), sorted(k for k in range(len(words)) for p in phrases if words[k : k + len(p)] == p)
+
+
+def test_licence_phrases_equal_a_word_by_word_search(spark):
+    parts = ["GNU", "General", "public", "license", "Apache", "MIT", "cc", "by", "é", "x1", "LICENSE mit"]
+    rows = [(k, RANDOM.choice([" ", "-", "\n"]).join(RANDOM.choices(parts, k=RANDOM.randint(0, 60))), None) for k in range(300)] + ODD
+    got = sorted((r.doc_id or 0, r.n_words, sorted(r.base_starts)) for r in licenses.scan(docs(spark, rows)).collect())
+    assert got == sorted((i or 0, *licence_places(t)) for i, t, _ in rows)
+
+
+def test_non_commercial_and_no_derivatives_licences_are_not_accepted(spark):
+    texts = ["SPDX-License-Identifier: CC-BY-NC-ND-4.0", "licensed under CC BY-NC-ND", "licensed under CC BY-ND 4.0", "licensed under CC BY 4.0"]
+    got = {r.doc_id: (r.accepted, r.base_labels) for r in licenses.scan(docs(spark, [(k, t, None) for k, t in enumerate(texts)])).collect()}
+    assert [got[k][0] for k in range(4)] == [False, False, False, True] and got[1][1] == ["cc-by"]
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    began = time.monotonic()
+    notices = "Released under the MIT License. " * 60_000  # about 2 MB
+    same = "same " * 300_000
+    found = licenses.scan(docs(spark, [(1, notices, None)])).first()
+    assert len(found.base_starts) == 60_000 and found.base_starts[-1] == 5 * 60_000 - 2
+    benchmark = spark.createDataFrame([(1, "same " * 40), (2, "same " * 20 + "other " + "same " * 19)], "item_id long, text string")
+    got = {r.item_id: (r.first_word, r.n_words) for r in decontaminate.overlaps(docs(spark, [(1, same, None)]), benchmark).collect()}
+    assert got == {1: (0, 40), 2: (0, 40)}
+    assert time.monotonic() - began < 60
+
+
+def test_quality_leaves_a_documents_own_evidence_out_of_its_sites_record(spark):
+    rows = [(k, " ".join(prose(60)) + ("." if k % 3 else " !!! $$$"), "en" if k % 2 else None) for k in range(90)]
+    table = docs(spark, [*rows, (900, None, "en")]).withColumn("source", (F.col("doc_id") % 7).cast("string"))
+    labels = spark.createDataFrame([(k, int(k % 3 > 0), 0) for k in range(90)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r for r in quality.rate(table, labels).collect()}
+    scores = {k: got[k].text_score for k in range(90)}
+    host, path = (lambda k: k % 7), (lambda k: (k % 7, k % 2))
+    overall = sum(scores.values()) / 90
+
+    def strength(groups, parent):
+        n = {g: sum(1 for k in scores if groups(k) == g) for g in {groups(k) for k in scores}}
+        rate = {g: sum(s for k, s in scores.items() if groups(k) == g) / n[g] for g in n}
+        noise = {g: parent(g) * (1 - parent(g)) for g in n}
+        between = max(0.0, (sum(n[g] * (rate[g] - parent(g)) ** 2 for g in n) - sum(noise.values())) / sum(n[g] * noise[g] for g in n))
+        return min(1e4, max(1.0, 1 / between - 1)) if between > 1e-4 else 1e4
+
+    def record(groups, g, without=None):
+        own = [s for k, s in scores.items() if groups(k) == g and k != without]
+        return sum(own), len(own)
+
+    w = strength(host, lambda g: overall)
+    rate = lambda h, without=None: (record(host, h, without)[0] + w * overall) / (record(host, h, without)[1] + w)
+    v = strength(path, lambda g: rate(g[0]))
+    for k in scores:
+        good, n = record(path, path(k), k)
+        assert abs(got[k].site_rate - (good + v * rate(host(k), k)) / (n + v)) < 1e-9
+    assert got[900].score == 0
+
+
+def test_very_many_languages_are_learned_from_a_bounded_sample(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    kinds = {f"l{k:03}": RANDOM.sample(letters, 6) for k in range(200)}
+    rows = [(k, invented(kinds[lang], 40), lang) for k in range(6000) for lang in [f"l{k % 200:03}"]]
+    found = list(language.learning_samples(docs(spark, rows)))
+    assert len(found) <= language.MOST_SAMPLES and len({lang for _, lang in found}) == 200
+    held = language.identify(docs(spark, rows)).where("held_out").collect()
+    assert np.mean([r.lang_pred == f"l{r.doc_id % 200:03}" for r in held]) > 0.9

@@ -34,6 +34,16 @@ def test_nearest_vectors_match_brute_force(spark):
     assert topk.nearest(table.limit(0)).collect() == []
 
 
+def test_scores_beyond_double_precision_are_exact(spark):
+    rng = np.random.default_rng(6)
+    whole = rng.integers(-(2**27), 2**27, (120, 30))
+    rows = [(k, (v / 256).tolist(), 0) for k, v in enumerate(whole)]
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in topk.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int")).collect()}
+    for q in (0, 50, 100):
+        exact = sorted(((-sum(int(a) * int(b) for a, b in zip(whole[k], whole[q])), k) for k in range(120) if k != q))[:5]
+        assert [got[q, n + 1] for n in range(5)] == [(k, -s) for s, k in exact]
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a.example/x y", "same"), (2, None, "same"), (3, "http://a.example/3", None), (4, "u", ""), (5, "u", "é\r\n\r\nz" * 9000), (6, "u", "one")]
     pages = spark.createDataFrame([(*r, "x") for r in rows], PAGES)
