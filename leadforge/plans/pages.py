@@ -202,7 +202,7 @@ def site_page_rank(spark: SparkSession, root: str) -> DataFrame:
     return page_ranks(pages.select("site_id", "url", starts.alias("start")), edges.select("site_id", "url", "target"))
 
 
-LEAST_PAGES, LEAST_SHARE = 3, 0.1  # a passage recurs if it stands on so many pages of its site
+LEAST_PAGES, ONE_IN = 3, 10  # a passage recurs if it stands on so many pages of its site, and on one in ten
 
 
 def page_own_text(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +218,7 @@ def page_own_text(spark: SparkSession, root: str) -> DataFrame:
     marks = lambda column: F.transform(column, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
     held = explode_items(pages, ["site_id"], F.array_distinct(marks("passages")), "mark").groupBy("site_id", "mark").agg(F.count(F.lit(1)).alias("n"))
     sizes = pages.groupBy("site_id").agg(F.count(F.lit(1)).alias("pages"))
-    often = held.join(sizes, "site_id").filter((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages")))
+    often = held.join(sizes, "site_id").filter((F.col("n") >= LEAST_PAGES) & (ONE_IN * F.col("n") >= F.col("pages")))
     # Each stands on a tenth of the pages, so a site has at most ten times as many as a page has passages.
     recurring = often.groupBy("site_id").agg(F.collect_set("mark").alias("recurring"))
     marked = pages.join(recurring, "site_id", "left").withColumn("marks", marks("passages"))
