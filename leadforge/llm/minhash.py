@@ -7,9 +7,10 @@ under all shifts lie side by side, so a signature is one gather and one minimum.
 
 Documents that agree on a whole band are candidates.  Copies of one shingle set
 share one node from the start.  A bucket is first checked as a star around its
-smallest member.  Where that leaves a bucket in several components, every pair
-between them is checked in blocks of bounded size, so a group of copies costs
-neither all its pairs nor any of its links.
+smallest member.  Where that leaves a bucket in several components, documents with
+too many shingles of their own to be near any other are ruled out.  Every pair
+between the components of the others is checked in blocks of bounded size, so a
+group of copies costs neither all its pairs nor any of its links.
 """
 
 from __future__ import annotations
@@ -127,6 +128,8 @@ def _cross_links(percent: int):
             own = np.asarray(x.shingles)
             at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
             at = at[codes[at] == own]
+            if 100 * len(at) < percent * len(own):
+                continue  # too little of it occurs in the whole block
             present[at] = True
             common = np.add.reduceat(present[flat], starts, dtype=np.int64)
             present[at] = False
@@ -138,16 +141,37 @@ def _cross_links(percent: int):
     return run
 
 
-def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Blocks of comparisons for the buckets that still hold several components.
+def _open_buckets(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``members`` of the buckets that still hold several components, with their component."""
+    placed = members.join(found, F.col("doc_id") == F.col("node"), "left").select(
+        "band", "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
+    )
+    ends = placed.groupBy("band", "value").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return placed.join(ends.where("least <> most").select("band", "value"), ["band", "value"], "left_semi")
+
+
+def with_possible_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """doc_id of the ``sets(doc_id, set_id, shingles)`` that may overlap with another by ``percent`` of the union.
+
+    Shingles that no other set holds are in no overlap.  Texts filled into one template
+    share many bands, but the words that differ rule most of them out here, at the cost
+    of one count over their shingles instead of a comparison with each other.
+    """
+    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    own = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+    counted = own.groupBy("set_id").agg(F.count("*").alias("own"))
+    shared = F.size("shingles") - F.coalesce("own", F.lit(0))
+    sized = sets.join(counted, "set_id", "left").where(100 * shared >= percent * F.size("shingles"))
+    return sized.select("doc_id").distinct()
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Blocks of comparisons for the buckets in which ``placed`` has several components.
 
     Per bucket, each document outside the largest component is a row and every
     document a column; both are dealt to blocks of bounded size.  Buckets with the
     same documents are compared once.
     """
-    placed = members.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "value", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
-    )
     parts = placed.groupBy("band", "value", "component").agg(
         F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("print")
     )
@@ -203,7 +227,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     involved = broadcast_if_small(members.select("doc_id").distinct())
     sets = stored(
-        texts_of.join(involved, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"),
+        texts_of.join(involved, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>")
+        .withColumn("set_id", F.monotonically_increasing_id()),
         "sets",
     )
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
@@ -225,7 +250,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     links = stored(stars.union(same.where("a IS NOT NULL")), "links")
     found = components(links)
-    blocks = _unsettled(members, found).join(sets, "doc_id").groupBy("band", "value", "in_row", "in_column")
+    placed = stored(_open_buckets(members, found), "open")
+    unsettled = sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    near = stored(with_possible_partners(unsettled, percent), "near")
+    blocks = _blocks(placed.join(near, "doc_id", "left_semi")).join(sets.drop("set_id"), "doc_id").groupBy("band", "value", "in_row", "in_column")
     more = stored(blocks.applyInPandas(_cross_links(percent), "a long, b long"), "links")
     if not more.isEmpty():
         found = components(links.union(more))

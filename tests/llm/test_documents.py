@@ -92,6 +92,10 @@ def test_near_duplicates_match_all_pairs(spark):
             for _ in range(RANDOM.randint(0, 9)):
                 words[RANDOM.randrange(80)] = RANDOM.choice(WORDS)
             rows.append((100 * (group + 1) + k, " ".join(words), None))
+    template = prose(60)
+    for k in range(40):  # one template filled in differently, every fourth text but for one word like the last
+        filled = filled[:-1] + ["other"] if k % 4 == 3 else template + prose(20)
+        rows.append((1000 + k, " ".join(filled), None))
     known = {i: sets(t, 2) for i, t, _ in rows if i is not None}
     root = {i: i for i in known}
 
@@ -115,6 +119,14 @@ def test_near_duplicates_match_all_pairs(spark):
             assert (r.component_id, r.n_shingles, r.kept) == (find(r.doc_id), len(known[r.doc_id]), find(r.doc_id) == r.doc_id)
 
 
+def test_texts_of_one_template_are_ruled_out_before_they_are_compared(spark):
+    template = list(range(70))
+    rows = [(k, k, [*template, *range(1000 * k + 1000, 1000 * k + 1030)]) for k in range(50)]
+    rows += [(50, 50, [*rows[0][2][:-1], -1]), (51, 51, []), (0, 52, [-2])]
+    got = minhash.with_possible_partners(spark.createDataFrame(rows, "doc_id long, set_id long, shingles array<long>"), 80)
+    assert sorted(r.doc_id for r in got.collect()) == [0, 50, 51]
+
+
 def test_benchmark_passages_survive_changed_words(spark):
     item, other = prose(40), prose(6)
     changed = list(item)
