@@ -58,17 +58,26 @@ def nearest(place, known):
     return min((name, round(km(place, (lat, lon)), 6)) for lat, lon, name in known if km(place, (lat, lon)) < least + 0.001)
 
 
-def test_nearest_place_equals_all_pairs_across_the_date_line_and_poles(spark):
+@pytest.mark.parametrize("compared_per_place", [50, 3, 0])
+def test_nearest_place_equals_all_pairs_across_the_date_line_and_poles(spark, compared_per_place):
     known = [(RANDOM.uniform(-90, 90), RANDOM.uniform(-180, 180), f"n{k:03}") for k in range(60)]
     known += [(52.5, 13.4, "b2"), (52.5, 13.4, "b1"), (52.500001, 13.4, "a"), (10.0, 179.99, "east"), (89.9, 0.0, "pole")]
     asked = [(52.5, 13.4), (52.49, 13.41), (10.0, -179.99), (89.95, 180.0), (90.0, 0.0), (-90.0, 5.0)]
     asked += [(RANDOM.uniform(-90, 90), RANDOM.uniform(-180, 180)) for _ in range(60)]
     table = spark.createDataFrame(asked, "latitude double, longitude double")
-    got = nearest_places(table, spark.createDataFrame(known, "latitude double, longitude double, neighbour string")).collect()
+    got = nearest_places(table, spark.createDataFrame(known, "latitude double, longitude double, neighbour string"), compared_per_place).collect()
     assert {(r.latitude, r.longitude): (r.neighbour, round(r.distance_km, 6)) for r in got} == {a: nearest(a, known) for a in asked}
     assert nearest_places(table, spark.createDataFrame([], "latitude double, longitude double, neighbour string")).collect() == []
 
 
+def test_two_far_towns_are_not_compared_place_by_place(spark):
+    town = lambda lat, lon, n: [(lat + RANDOM.uniform(-0.05, 0.05), lon + RANDOM.uniform(-0.05, 0.05)) for _ in range(n)]
+    asked, known = town(40.7, -74.0, 300), [(*place, f"n{k}") for k, place in enumerate(town(48.1, 11.6, 300) + town(-33.9, 151.2, 300))]
+    table = spark.createDataFrame(asked, "latitude double, longitude double")
+    got = nearest_places(table, spark.createDataFrame(known, "latitude double, longitude double, neighbour string"), 10).collect()
+    assert {(r.latitude, r.longitude): (r.neighbour, round(r.distance_km, 6)) for r in got} == {a: nearest(a, known) for a in asked}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_region_by_neighbour(spark, scale):
     root = os.path.join(data_root(), scale)
