@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.functions._shipping import ship_by_value
-from leadforge.llm.components import components
 from leadforge.llm.tables import stored, texts
 from leadforge.llm.worker import WordHasher, mixed, non_space_bytes, row_blocks, text_buffer, worker_state
+from leadforge.operators.components import connected_components
 from leadforge.operators.sizing import broadcast_if_small
 
 ship_by_value(__name__)
@@ -249,14 +249,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     same = rows.join(stored(several, "repeated"), "doc_id").select(F.col("node").alias("a"), "b")
 
     links = stored(stars.union(same.where("a IS NOT NULL")), "links")
-    found = components(links)
+    found = connected_components(links)
     placed = stored(_open_buckets(members, found), "open")
     unsettled = sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
     near = stored(with_possible_partners(unsettled, percent), "near")
     blocks = _blocks(placed.join(near, "doc_id", "left_semi")).join(sets.drop("set_id"), "doc_id").groupBy("band", "value", "in_row", "in_column")
     more = stored(blocks.applyInPandas(_cross_links(percent), "a long, b long"), "links")
     if not more.isEmpty():
-        found = components(links.union(more))
+        found = connected_components(links.union(more))
     return (
         rows.join(found, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
