@@ -19,6 +19,7 @@ ship_by_value(__name__)
 FOLLOWS = 0.85  # how often a visitor follows a link instead of beginning anew
 LINKS_PER_TASK = 1_000_000
 STEPS_PER_ROUND = 4
+ENOUGH_STEPS = 240  # each step leaves at most 0.85 of the error, so this many leave less than rounding does
 
 
 def _solve(rows: pd.DataFrame) -> pd.DataFrame:
@@ -31,12 +32,12 @@ def _solve(rows: pd.DataFrame) -> pd.DataFrame:
     begins = pages["start"].to_numpy(float)
     begins /= begins.sum()
     rank = begins
-    while True:
+    for _ in range(ENOUGH_STEPS):
         moved = np.bincount(target, (rank / np.maximum(out, 1))[source], minlength=len(pages)) * FOLLOWS
-        following = moved + begins * (1 - moved.sum())
-        if np.abs(following - rank).sum() < 1e-15 * len(pages) + 1e-14:
-            return pd.DataFrame({"site_id": pages["site_id"], "url": pages["url"], "rank": following})
-        rank = following
+        before, rank = rank, moved + begins * (1 - moved.sum())
+        if np.abs(rank - before).sum() < 1e-15 * len(pages) + 1e-14:
+            break
+    return pd.DataFrame({"site_id": pages["site_id"], "url": pages["url"], "rank": rank})
 
 
 def _solve_apart(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _solve_apart(pages: DataFrame, links: DataFrame) -> DataFrame:
     degree = links.groupBy("site_id", "url").agg(F.count(F.lit(1)).alias("degree"))
     links = links.join(degree, ["site_id", "url"]).checkpoint()
     ranks = pages.withColumn("rank", F.col("begins"))
-    while True:
+    for _ in range(ENOUGH_STEPS // STEPS_PER_ROUND):
         before = ranks
         for _ in range(STEPS_PER_ROUND):
             moved = links.join(ranks, ["site_id", "url"]).groupBy("site_id", F.col("target").alias("url")).agg(
@@ -59,7 +60,8 @@ def _solve_apart(pages: DataFrame, links: DataFrame) -> DataFrame:
         ranks = ranks.checkpoint()
         change = ranks.join(before.select("site_id", "url", F.col("rank").alias("old")), ["site_id", "url"]).groupBy("site_id").agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("by"))
         if change.filter("by > 1e-12").isEmpty():
-            return ranks.select("site_id", "url", "rank")
+            break
+    return ranks.select("site_id", "url", "rank")
 
 
 def page_ranks(pages: DataFrame, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

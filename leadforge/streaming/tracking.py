@@ -50,11 +50,13 @@ def track_requests(requests: DataFrame, replies: DataFrame, work_dir: str | None
     if None in states:
         return spark.createDataFrame([], REPORT)
     asked, received = _first_asked(states[0]), states[1]
-    passed = min(asked.agg(F.max("asked_at")).first()[0], received.agg(F.max("received_at")).first()[0])
+    # Null as long as one stream has brought no time: nothing is overdue yet.
+    ends = [asked.agg(F.max("asked_at")).first()[0], received.agg(F.max("received_at")).first()[0]]
+    passed = None if None in ends else min(ends)
     late = F.col("asked_at") + F.make_dt_interval(F.lit(ANSWER_DAYS))
     in_time = asked.join(received, ["task", "request_key"]).filter(F.col("received_at").between(F.col("asked_at"), late))
     first = in_time.groupBy("task", "request_key").agg(F.min(F.struct("received_at", "reply_id")).alias("first"))
-    status = F.when(F.col("first").isNotNull(), "answered").when(late < F.lit(passed), "overdue")
+    status = F.when(F.col("first").isNotNull(), "answered").when(late < F.lit(passed).cast("timestamp"), "overdue")
     return asked.join(first, ["task", "request_key"], "left").select(
         "task", "request_key", status.alias("status"), "first.reply_id", F.col("first.received_at").alias("answered_at")
     ).filter("status IS NOT NULL")

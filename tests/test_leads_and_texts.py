@@ -143,3 +143,11 @@ def test_requests_are_tracked_over_restarts_and_late_replies(spark, scratch):
     # Late deliveries: an earlier reply to 'a', one in time for 'c', and one too late for 'b'.
     deliver([], [(5, "site_facts", "a", 1, good, day(2)), (6, "site_facts", "c", 1, good, day(30)), (7, "site_facts", "b", 2, good, day(31))])
     assert report() == report() == {"a": ("answered", 5), "b": ("overdue", None), "c": ("answered", 6)}
+
+
+def test_no_request_is_overdue_without_a_time(spark, scratch):
+    spark.createDataFrame([("query", "a", None), ("query", "b", dt.datetime(2026, 1, 1))], "task string, request_key string, asked_at timestamp").write.parquet(f"{scratch}/asked")
+    say = "reply_id long, task string, request_key string, attempt int, reply string, received_at timestamp"
+    spark.createDataFrame([(1, "query", "a", 1, "hotel", None)], say).write.parquet(f"{scratch}/said")
+    streams = [spark.readStream.schema(spark.read.parquet(f"{scratch}/{name}").schema).parquet(f"{scratch}/{name}") for name in ("asked", "said")]
+    assert track_requests(*streams, f"{scratch}/work").collect() == []
