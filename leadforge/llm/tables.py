@@ -8,24 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadforge.operators.sizing import broadcast_if_small
-from leadforge.session import scratch_path
+from leadforge.session import bound_batches, scratch_path
 from leadforge.sources.tables import require_columns, table_path
 
 ROW_KEY = "row_key"  # names a row even where its doc_id is missing or repeated
 
-# Rows and bytes that a Python task gets at a time, unless the session sets its own.
-BATCH_SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000"),
-    "spark.sql.execution.arrow.maxBytesPerBatch": ("67108864", "8388608"),
-}
-
-
-def bound_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python in batches of a few megabytes, where its defaults still stand."""
-    for name, (default, own) in BATCH_SETTINGS.items():
-        if spark.conf.get(name, default) in (default, "64MB", "64m"):
-            spark.conf.set(name, own)
-
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     bound_batches(spark)

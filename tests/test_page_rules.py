@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from leadforge.functions import lists as L
 from leadforge.functions import replies as R
 from leadforge.operators import classify as C
 from leadforge.operators.walks import budget_walk
+from leadforge.plans import pages as page_plans
 from tests import brute
 
 PAGES = "page_id long, site_id long, url string, http_status int, html string, fetched_at timestamp"
@@ -123,3 +125,20 @@ def test_walk_takes_contact_pages_first(spark):
     base = "https://hotel-huber.example"  # holds "uber", which marks contact pages in a link
     pages = [(base + "/", 200, '<a href="/a"><a href="/kontakt">'), (base + "/a", 200, ""), (base + "/kontakt", 200, "")]
     assert set(walk(spark, pages, "tried", budget=2)) == {"", "/kontakt"}
+
+
+@pytest.mark.parametrize("query", [page_plans.page_text])
+def test_python_gets_long_texts_in_small_batches(spark, scratch, monkeypatch, query):
+    @F.pandas_udf("string")
+    def checked(texts: pd.Series) -> pd.Series:
+        assert len(texts) <= 1000 and texts.str.len().sum() < 10_000_000
+        return texts
+
+    monkeypatch.setattr(H, "unescape_entities", checked)
+    session = spark.newSession()  # whatever other tests set, Spark's defaults stand here
+    rows = session.range(0, 3000, 1, 1).selectExpr(
+        "id AS page_id", "1L AS site_id", "concat('https://a.example/', id) AS url", "200 AS http_status", "'text/html' AS content_type",
+        "repeat('Zimmer frei ', IF(id < 24, 80000, 1)) AS html", "timestamp'2026-01-01' AS fetched_at",
+    )
+    rows.write.parquet(f"{scratch}/site_pages.parquet")
+    query(session, scratch).write.format("noop").mode("overwrite").save()
