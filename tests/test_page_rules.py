@@ -19,6 +19,8 @@ from leadforge.functions import replies as R
 from leadforge.operators import classify as C
 from leadforge.operators.walks import budget_walk
 from leadforge.plans import pages as page_plans
+from leadforge.plans import search
+from leadforge.sources.tables import MODEL_REPLIES
 from tests import brute
 
 PAGES = "page_id long, site_id long, url string, http_status int, html string, fetched_at timestamp"
@@ -127,7 +129,7 @@ def test_walk_takes_contact_pages_first(spark):
     assert set(walk(spark, pages, "tried", budget=2)) == {"", "/kontakt"}
 
 
-@pytest.mark.parametrize("query", [page_plans.page_text])
+@pytest.mark.parametrize("query", [page_plans.page_text, search.page_search])
 def test_python_gets_long_texts_in_small_batches(spark, scratch, monkeypatch, query):
     @F.pandas_udf("string")
     def checked(texts: pd.Series) -> pd.Series:
@@ -141,4 +143,6 @@ def test_python_gets_long_texts_in_small_batches(spark, scratch, monkeypatch, qu
         "repeat('Zimmer frei ', IF(id < 24, 80000, 1)) AS html", "timestamp'2026-01-01' AS fetched_at",
     )
     rows.write.parquet(f"{scratch}/site_pages.parquet")
+    session.sql("SELECT 1L AS company_id, 'Zimmer' AS CompanyName, '' AS CompanyDescription").write.parquet(f"{scratch}/companies.parquet")
+    session.createDataFrame([], MODEL_REPLIES).write.parquet(f"{scratch}/model_replies.parquet")
     query(session, scratch).write.format("noop").mode("overwrite").save()
