@@ -129,7 +129,7 @@ def test_walk_takes_contact_pages_first(spark):
     assert set(walk(spark, pages, "tried", budget=2)) == {"", "/kontakt"}
 
 
-@pytest.mark.parametrize("query", [page_plans.page_text, search.page_search])
+@pytest.mark.parametrize("query", [page_plans.page_text, search.page_search, page_plans.page_own_text])
 def test_python_gets_long_texts_in_small_batches(spark, scratch, monkeypatch, query):
     @F.pandas_udf("string")
     def checked(texts: pd.Series) -> pd.Series:
