@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ FILE_OPTIONS = {
     "parquet.page.row.count.limit": "1000",
 }
 CACHED_WORDS = 900_000
+LATIN_END = "\u0250"  # first character after the Latin letters that have long been settled
 
 
 class WordTokenizer:
@@ -41,32 +43,61 @@ class WordTokenizer:
     def __init__(self, definition: str):
         # Spark runs a task per core; the library's own threads would only contend.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer, self.cache = Tokenizer.from_str(definition), {"": b""}
+        # The same model without the steps that leave lower-case Latin words as they are.
+        # It marks the last token of a word, so words can be told apart by their ids.
+        self.latin = Tokenizer(self.tokenizer.model)
+        self.latin.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.is_last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        letters = [c for c in map(chr, range(ord(LATIN_END))) if c.isalpha() and c == c.lower()]
+        probe = " ".join([*letters, *map("".join, zip(letters, letters[1:], letters[2:]))])
+        one, other = (t.encode(probe, add_special_tokens=False) for t in (self.tokenizer, self.latin))
+        self.latin_agrees = (one.ids, one.word_ids) == (other.ids, other.word_ids)
+
+    def _learn_letters(self, words: list[str], latin: bool) -> list[str]:
+        """Encode words of letters alone, many in one text; returns those that can't be told apart in it."""
+        left = []
+        for first in range(0, len(words), 1024):
+            some = words[first : first + 1024]
+            if latin:
+                ids = np.array(self.latin.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+                ends = np.flatnonzero(self.is_last[ids]) + 1
+            else:  # each is one unit of the tokenizer, unless it takes some letter for another kind of character
+                encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+                ids = np.array(encoded.ids, "<u4")
+                ends = np.flatnonzero(np.diff(np.array(encoded.word_ids), append=-1)) + 1
+            if len(ends) == len(some):
+                ends, raw = (ends * 4).tolist(), ids.tobytes()
+                self.cache.update((w, raw[a:b]) for w, a, b in zip(some, [0, *ends], ends))
+            else:
+                left += some
+        return left
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that the cache lacks; a mark after letters is a token run of its own."""
-        marked = [w for w in words if w[-1] in ".," and w[:-1].isalpha() and "\u0130" not in w]  # its lower case is two characters
-        plain = words.difference(marked).union(w[:-1] for w in marked).union(w[-1] for w in marked)
+        """Encode words that the cache lacks; marks after letters are a token run of their own."""
+        marked = {
+            w: stem for w in words
+            if not w[-1].isalpha() and (stem := w.rstrip(punctuation)).isalpha() and "\u0130" not in stem  # its lower case is two characters
+        }
+        plain = words.difference(marked).union(marked.values(), {w[len(stem) :] for w, stem in marked.items()})
         plain = plain.difference(self.cache)
         letters = [w for w in plain if w.isalpha()]
         other = list(plain.difference(letters))
-        # Words of letters alone are one unit of the tokenizer each, so many go in one text.
-        for first in range(0, len(letters), 1024):
-            some = letters[first : first + 1024]
-            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            unit, ids = np.array(encoded.word_ids), np.array(encoded.ids, "<u4").tobytes()
-            starts = (np.flatnonzero(np.diff(unit, prepend=-1)) * 4).tolist()
-            if len(starts) == len(some):
-                self.cache.update((w, ids[a:b]) for w, a, b in zip(some, starts, [*starts[1:], len(ids)]))
-            else:  # the tokenizer takes some letter for another kind of character
-                other += some
+        if self.latin_agrees:
+            latin = [w for w in letters if (w.isascii() or max(w) < LATIN_END) and w == w.lower()]
+            letters = list(set(letters).difference(latin)) + self._learn_letters(latin, latin=True)
+        other += self._learn_letters(letters, latin=False)
         for first in range(0, len(other), 1024):
             some = other[first : first + 1024]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
-        self.cache.update((w, self.cache[w[:-1]] + self.cache[w[-1]]) for w in marked)
+        self.cache.update((w, self.cache[stem] + self.cache[w[len(stem) :]]) for w, stem in marked.items())
 
     def __call__(self, batch: list[str]) -> list[bytes]:
         # Lower case first, so fewer words are distinct.  Left to the tokenizer are texts with

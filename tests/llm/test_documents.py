@@ -78,6 +78,18 @@ def test_token_files_keep_order_and_ids(spark):
         start += len(ids)
 
 
+def test_latin_words_skip_the_steps_that_leave_them_as_they_are(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = token_files.WordTokenizer(f.read())
+    alphabet = "abzABZéßŉİıªǆΣσς漢e\u0301ſ1².,'!$<|>_-\t\n\u00a0   "
+    texts = ["".join(RANDOM.choices(alphabet, k=60)) for _ in range(3000)] + ["it's a.'s x'' <|endoftext|>! Zoë***"]
+    want = [np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert words(texts) == want
+    words(["!? ,"])
+    monkeypatch.setattr(words, "tokenizer", None)  # from here on, nothing may go through all steps
+    assert words(["Gästezimmer, frühstück!? GÄSTEZIMMER!?"])[0]
+
+
 def sets(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[k : k + size]) for k in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
