@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,14 @@ FILE_OPTIONS = {
 }
 CACHED_WORDS = 900_000
 LATIN_END = "\u0250"  # first character after the Latin letters that have long been settled
+# Kinds of UTF-8 bytes.  A bar is no mark, since special tokens such as <|end|> hold it.
+SPACE, LETTER, MARK, WIDE = 1, 2, 3, 4
+BYTE_KINDS = np.zeros(256, np.uint8)
+BYTE_KINDS[[10, 32]] = SPACE
+BYTE_KINDS[[b for b in range(128) if chr(b).isalpha()]] = LETTER
+BYTE_KINDS[[ord(c) for c in punctuation if c != "|"]] = MARK
+BYTE_KINDS[128:] = WIDE
+WIDE_LETTERS = [c for c in range(128, ord(LATIN_END)) if chr(c).isalpha() and chr(c).lower().isalpha()]
 
 
 class WordTokenizer:
@@ -83,7 +92,7 @@ class WordTokenizer:
         """Encode words that the cache lacks; marks after letters are a token run of their own."""
         marked = {
             w: stem for w in words
-            if not w[-1].isalpha() and (stem := w.rstrip(punctuation)).isalpha() and "\u0130" not in stem  # its lower case is two characters
+            if not w[-1].isalpha() and normalize("NFC", stem := w.rstrip(punctuation)).lower().isalpha()
         }
         plain = words.difference(marked).union(marked.values(), {w[len(stem) :] for w, stem in marked.items()})
         plain = plain.difference(self.cache)
@@ -99,16 +108,48 @@ class WordTokenizer:
             self.cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, encoded))
         self.cache.update((w, self.cache[stem] + self.cache[w[len(stem) :]]) for w, stem in marked.items())
 
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words, from the cache or else learnt."""
+        found = list(map(self.cache.get, words))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        if len(self.cache) + len(new) > CACHED_WORDS:  # words in use stay
+            self.cache = {"": b""} | {w: ids for w, ids in zip(words, found) if ids is not None}
+        self._learn({words[k] for k in new})
+        for k in new:
+            found[k] = self.cache[words[k]]
+        return found
+
+    def _word_ends(self, raw: np.ndarray) -> np.ndarray:
+        """Where words end in UTF-8 text: at blanks and line ends, and between a Latin letter and a mark after it."""
+        kind = BYTE_KINDS[raw]
+        ends = kind == SPACE
+        before_mark = np.flatnonzero(kind[1:] == MARK)
+        last = kind[before_mark]
+        ends[before_mark[last == LETTER]] = True
+        wide = before_mark[last == WIDE]
+        code = (raw[wide - 1].astype(np.int32) - 0xC0) * 64 + raw[wide] - 0x80  # of a character of two bytes
+        ends[wide[np.isin(code, WIDE_LETTERS)]] = True
+        return np.flatnonzero(ends)
+
     def __call__(self, batch: list[str]) -> list[bytes]:
         # Lower case first, so fewer words are distinct.  Left to the tokenizer are texts with
-        # a sigma, whose lower case depends on its place, or with what may be a special token.
-        words = [(t if "\u03a3" in t or "<|" in t else t.lower()).replace("\n", " ").split(" ") for t in batch]
-        new = set().union(*words).difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache = {"": b""}
-            new = set().union(*words).difference(self.cache)
-        self._learn(new)
-        return [b"".join(map(self.cache.__getitem__, w)) for w in words]
+        # a sigma, whose lower case depends on its place, with a dotted capital I, whose lower
+        # case is two characters, or with what may be a special token.
+        lines = [(t if "\u03a3" in t or "\u0130" in t or "<|" in t else t.lower()).replace("\n", " ") for t in batch]
+        raw = np.frombuffer("\n".join([*lines, ""]).encode(), np.uint8)
+        ends = self._word_ends(raw)
+        closing = raw[ends]
+        spaces = (closing == 32) | (closing == 10)
+        # Arrow finds the distinct words, so Python looks up each of them once, not at every place.
+        offsets = np.concatenate([[0], ends + 1 - np.cumsum(spaces)])
+        letters = raw[(raw != 32) & (raw != 10)]
+        words = pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        words = words.dictionary_encode()
+        found = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, offsets, ids = pa.array(found, pa.large_binary()).take(words.indices).buffers()
+        stops = np.frombuffer(offsets, np.int64)[np.flatnonzero(closing == 10) + 1].tolist()
+        ids = memoryview(ids or b"")
+        return [bytes(ids[a:b]) for a, b in zip([0, *stops], stops)]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> None:
@@ -126,7 +167,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int) -> Non
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             _, offsets = text_buffer(batch.column(1))
-            for first, last in row_blocks(offsets, 2 << 20):
+            for first, last in row_blocks(offsets, 4 << 20):
                 rows = batch.slice(first, last - first)
                 ids = [x + end for x in encode([t or "" for t in rows.column(1).to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in ids])

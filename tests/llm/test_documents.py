@@ -90,6 +90,19 @@ def test_latin_words_skip_the_steps_that_leave_them_as_they_are(monkeypatch):
     assert words(["Gästezimmer, frühstück!? GÄSTEZIMMER!?"])[0]
 
 
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = token_files.WordTokenizer(f.read())
+    words(["Zoé, zoé. zoé's (ZOÉ)\nreed; reed?! reed"])
+    assert set(words.cache) == {"", "zoé", "reed", "(zoé", ",", ".", "'s", ")", ";", "?!"}
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 40)  # the cache is emptied time and again
+    # Made up for this test: letters that become two characters, with marks after them.
+    texts = ["\u0130\u0338', \u0958, \u0130.'s e\u0301, a|b <|endoftext|>, ×, ÷. µ,", "", " ", "\n,"]
+    texts += ["".join(RANDOM.choices("abcdé',. \n", k=40)) for _ in range(100)]
+    want = [np.array(words.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [words([t])[0] for t in texts] == want == words(texts)
+
+
 def sets(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[k : k + size]) for k in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
