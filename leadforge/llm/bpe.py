op1_byte_bpe: split and merge each distinct word of a batch once, in Arrow columns

Symptom: Encoding took 866 CPU seconds per GB of text, nearly all of it in Python (798 s of Python CPU, 65 s of JVM CPU per GB).
Evidence: A profile showed the cache of 200,000 words being emptied again and again on text with many different words, and each relearnt word going through several Python and NumPy calls of its own.
Fix: Arrow cuts a batch into words and finds the distinct ones; all their pieces are merged in the same padded matrices, and ids are put together by Arrow. The cache is gone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1086 -> 593 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 90 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7484 -> 4350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 178 -> 127 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 266 -> 264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,5 +1,8 @@
 """Byte-level BPE encoding and decoding over whole texts, batch by batch.
 
+Arrow cuts a batch of texts into words and finds the distinct ones, so the split
+pattern and the merges run once for each of them, however often it occurs.
+
 Pieces of text that are not tokens themselves are laid out as padded matrices of
 byte tokens, one matrix per length class.  In each round every row merges its
 leftmost pair of least rank, so all rows of a matrix shrink by one column.  Ranks
@@ -10,11 +13,11 @@ of each row only.  Rows without a mergeable pair leave the matrix.
 from __future__ import annotations
 
 import base64
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ ship_by_value(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.int32(2**31 - 1)
 WIDTHS = (8, 12, 16, 24, 32, 64, 128, 256)  # length classes; longer pieces merge through a heap
-CACHED_UNITS = 200_000
+BLANK_IN_SPACE = r"[\pZ\pC] [\pZ\pC]"  # a blank with white space (or a control character) on both sides
 
 
 class PairRanks:
@@ -81,23 +84,32 @@ class ByteBpe:
         self.pair_ranks = PairRanks(self.vocabulary)
         self.byte_token = np.array([self.vocabulary[bytes([b])] for b in range(256)], np.int32)
         self.pieces = regex.compile(pattern).findall
-        self.cache: dict[str, bytes] = {}
-        self.lengths = np.zeros(max(self.vocabulary.values()) + 1, np.int64)
+        tokens = [b""] * (max(self.vocabulary.values()) + 1)
         for token, rank in self.vocabulary.items():
-            self.lengths[rank] = len(token)
-        by_rank = sorted((rank, token) for token, rank in self.vocabulary.items())
-        self.letters = np.frombuffer(b"".join(token for _, token in by_rank), np.uint8)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())  # each at its rank
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def merge(self, pieces: pa.Array) -> pa.ListArray:
         """Token ids of each piece."""
-        sizes, out = np.array([len(p) for p in pieces]), [np.zeros(0, np.int32)] * len(pieces)
+        raw, starts = text_buffer(pieces)
+        sizes = np.diff(starts)
+        whole = pc.index_in(pieces.cast(pa.binary()), value_set=self.tokens).fill_null(-1).to_numpy()
+        done, counts, ids = [], [], []
+
+        def finish(rows: np.ndarray, tokens: np.ndarray) -> None:
+            kept = tokens >= 0
+            done.append(rows)
+            counts.append(kept.sum(1))
+            ids.append(tokens[kept])
+
+        finish(np.flatnonzero(whole >= 0), whole[whole >= 0, None])
         for low, high in zip((0, *WIDTHS), WIDTHS):
-            rows = np.flatnonzero((sizes > low) & (sizes <= high))
+            rows = np.flatnonzero((whole < 0) & (sizes > low) & (sizes <= high))
             if not len(rows):
                 continue
-            padded = np.frombuffer(b"".join(pieces[k].ljust(high, b"\0") for k in rows), np.uint8).reshape(-1, high)
-            tokens = np.where(np.arange(high) < sizes[rows, None], self.byte_token[padded], -1)
+            inside = np.arange(high) < sizes[rows, None]
+            at = np.where(inside, starts[rows, None] + np.arange(high), 0)
+            tokens = np.where(inside, self.byte_token[raw[at]], -1)
             ranks = self.pair_ranks(tokens[:, :-1].ravel(), tokens[:, 1:].ravel()).reshape(len(rows), -1)
             while len(rows):
                 at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
@@ -105,8 +117,7 @@ class ByteBpe:
                 best = ranks[every, at] if ranks.shape[1] else np.full(len(rows), NO_RANK)
                 going = best != NO_RANK
                 if not going.all():
-                    for k in np.flatnonzero(~going):
-                        out[rows[k]] = tokens[k][tokens[k] >= 0]
+                    finish(rows[~going], tokens[~going])
                     rows, tokens, ranks, at, best = (x[going] for x in (rows, tokens, ranks, at, best))
                     every = np.arange(len(rows))
                     if not len(rows):
@@ -119,9 +130,11 @@ class ByteBpe:
                 ranks[before, at[before] - 1] = self.pair_ranks(tokens[before, at[before] - 1], best[before])
                 after = np.flatnonzero(at < tokens.shape[1] - 1)
                 ranks[after, at[after]] = self.pair_ranks(best[after], tokens[after, at[after] + 1])
-        for k in np.flatnonzero(sizes > WIDTHS[-1]):
-            out[k] = self._merge_long(pieces[k])
-        return out
+        for k in np.flatnonzero((whole < 0) & (sizes > WIDTHS[-1])):
+            finish(np.array([k]), self._merge_long(raw[starts[k] : starts[k + 1]].tobytes())[None])
+        ends = np.cumsum(np.concatenate([[0], *counts])).astype(np.int32)
+        merged = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32()))
+        return merged.take(pa.array(np.argsort(np.concatenate(done))))
 
     def _merge_long(self, piece: bytes) -> np.ndarray:
         """The same merges for one long piece: a heap of pairs over a linked list."""
@@ -152,49 +165,41 @@ class ByteBpe:
             offer(k)
         return np.array([t for t in token if t >= 0], np.int32)
 
-    def _learn(self, units: Iterable[str]) -> None:
-        """Encode units that the cache lacks."""
-        units = list(units)
-        split = [[p.encode() for p in self.pieces(u)] for u in units]
-        known = {p: None for pieces in split for p in pieces}
-        unknown = []
-        for p in known:
-            rank = self.vocabulary.get(p)
-            if rank is None:
-                unknown.append(p)
-            else:
-                known[p] = rank.to_bytes(4, "little")
-        known.update(zip(unknown, (x.astype("<i4").tobytes() for x in self.merge(unknown))))
-        self.cache.update((u, b"".join([known[p] for p in pieces])) for u, pieces in zip(units, split))
-
-    def encode(self, batch: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit numbers.
-
-        A blank between two non-blanks always starts a piece, so texts are cut
-        there and each unit is encoded once per worker.
-        """
-        units = [_units(text) for text in batch]
-        new = set().union(*units).difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_UNITS:
-            self.cache.clear()
-            new = set().union(*units)
-        self._learn(new)
-        return [b"".join(map(self.cache.__getitem__, u)) for u in units]
-
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all ids in a row, and each id's number of bytes."""
-        sizes = self.lengths[ids]
-        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
-        return self.letters[np.arange(sizes.sum()) + np.repeat(shift, sizes)], sizes
-
-
-BLANKS_MEET = re.compile(r"\s\s").search
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)").split
-
-
-def _units(text: str) -> list[str]:
-    cut = BETWEEN_WORDS(text) if BLANKS_MEET(text) else text.split(" ")
-    return [cut[0], *[" " + x for x in cut[1:]]]
+    def _split(self, words: pa.Array) -> pa.ListArray:
+        """The pieces of each word, by the split pattern."""
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(map(self.pieces, words), pa.list_(pa.string()), size=len(words))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text; a null text has none."""
+        return _ids_of_parts(_words(texts), lambda words: _ids_of_parts(self._split(words), self.merge))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each row of ids stands for."""
+        ends = np.cumsum(np.concatenate([[0], ids.value_lengths().to_numpy()])).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), self.tokens.take(ids.flatten())), b"")
+
+
+def _ids_of_parts(parts: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each row's parts, one after the other; ``ids_of`` gets every distinct part once."""
+    distinct = parts.values.dictionary_encode()
+    ids = ids_of(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before its blanks, where a piece always starts.
+
+    It does not where white space stands on both sides of a blank; a text with such
+    a place, as in indented lines, stays whole.
+    """
+    texts = texts.cast(pa.string()).fill_null("")
+    uncut = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32)), texts)
+    cut = pc.if_else(pc.match_substring_regex(texts, BLANK_IN_SPACE), uncut, pc.split_pattern(texts, " "))
+    after_blank = np.ones(len(cut.values), bool)
+    after_blank[cut.offsets.to_numpy()[:-1]] = False
+    words = pc.if_else(pa.array(after_blank), pc.binary_join_element_wise("", cut.values, " "), cut.values)
+    return pa.ListArray.from_arrays(cut.offsets, words)
 
 
 def _coder(rank_file: bytes, pattern: str) -> ByteBpe:
@@ -202,27 +207,18 @@ def _coder(rank_file: bytes, pattern: str) -> ByteBpe:
 
 
 def _encoded(bpe: ByteBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """(doc_id, ids) of a batch of (doc_id, text), in parts of about 2 MB of text."""
+    """(doc_id, ids) of a batch of (doc_id, text), in parts of about 4 MB of text."""
     _, offsets = text_buffer(batch.column(1))
-    for first, last in row_blocks(offsets, 2 << 20):
+    for first, last in row_blocks(offsets, 4 << 20):
         rows = batch.slice(first, last - first)
-        ids = bpe.encode([t or "" for t in rows.column(1).to_pylist()])
-        at = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-        flat = pa.Array.from_buffers(pa.int32(), int(at[-1]), [None, pa.py_buffer(b"".join(ids))])
-        yield pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(pa.array(at), flat)], names=["doc_id", "ids"])
+        yield pa.RecordBatch.from_arrays([rows.column(0), bpe.encode(rows.column(1))], names=["doc_id", "ids"])
 
 
 def _decoded(bpe: ByteBpe, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """(doc_id, ids, decoded) of a batch of (doc_id, ids)."""
     for first in range(0, batch.num_rows, 500):
         part = batch.slice(first, 500)
-        raw, sizes = bpe.decode(part.column(1).flatten().to_numpy())
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = ends[np.concatenate([[0], np.cumsum(part.column(1).value_lengths().to_numpy())])].astype(np.int32)
-        decoded = pa.Array.from_buffers(
-            pa.binary(), part.num_rows, [None, pa.py_buffer(at.tobytes()), pa.py_buffer(raw.tobytes())]
-        )
-        yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=["doc_id", "ids", "decoded"])
+        yield pa.RecordBatch.from_arrays([*part.columns, bpe.decode(part.column(1))], names=["doc_id", "ids", "decoded"])
 
 
 def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -14,6 +14,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -64,6 +65,27 @@ def test_byte_bpe_matches_the_library_and_decodes_exactly(spark, rank_file):
     assert sorted(r.decoded.decode() for r in apart.collect()) == sorted(t or "" for _, t, _ in ODD)
 
 
+def test_each_distinct_word_is_split_and_merged_once(rank_file, monkeypatch):
+    coder, split = bpe.ByteBpe(rank_file), []
+    pieces = coder.pieces
+    monkeypatch.setattr(coder, "pieces", lambda word: split.append(word) or pieces(word))
+    assert coder.encode(pa.array(["qzx qzx, abc qzx", "qzx abc qzx,", None, ""])).value_lengths().to_pylist()[2:] == [0, 0]
+    assert sorted(split) == sorted(["", "qzx", " qzx", " qzx,", " abc"])
+
+
+def test_byte_bpe_cuts_texts_at_any_white_space_as_the_library_does(rank_file):
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
+    library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Made up for this test: blanks beside every kind of white space and control character.
+    alphabet = "ab    \n\t\r\x1c\x1f\x85\xa0\u2003\u2028\u200b\u3000\x00,'s1é漢"
+    own = random.Random(6)
+    texts = ["".join(own.choices(alphabet, k=own.randrange(12))) for _ in range(5000)] + [" ", "    a", "a\n    b", "a " * 300]
+    coder = bpe.ByteBpe(rank_file)
+    ids = coder.encode(pa.array([None, *texts]))
+    assert ids.to_pylist() == [[], *(library.encode_ordinary(t) for t in texts)]
+    assert coder.decode(ids).to_pylist() == [b"", *(t.encode() for t in texts)]
+
+
 def test_token_files_keep_order_and_ids(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
