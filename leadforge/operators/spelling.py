@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadforge.functions.lists import explode_items
+from leadforge.operators.sizing import broadcast_if_small
 from leadforge.session import checkpoint_root
 
 PIECE = 3
@@ -47,7 +48,8 @@ def nearest_spellings(asked: DataFrame, known: DataFrame, least: float = 0.7) ->
     both = shaped(asked.distinct()).withColumn("asks", F.lit(True)).union(shaped(known.distinct()).withColumn("asks", F.lit(False)))
     both = both.filter((F.size("pieces") > 0) & F.col("text").isNotNull()).withColumn("id", F.monotonically_increasing_id()).checkpoint()
     spread = explode_items(both, ["id", "asks", "numbers"], F.col("pieces"), "piece")
-    common = spread.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    # One row per piece in use: letters bound their number, however many texts there are.
+    common = broadcast_if_small(spread.groupBy("piece").agg(F.count(F.lit(1)).alias("n")))
     # A text's own pieces are gathered again, rarest first.
     ordered = spread.join(common, "piece").groupBy("id", "asks", "numbers").agg(F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("by_rarity"))
     size = F.size("by_rarity")
@@ -59,8 +61,8 @@ def nearest_spellings(asked: DataFrame, known: DataFrame, least: float = 0.7) ->
     close = F.least("size_a", "size_b") >= least * F.greatest("size_a", "size_b") - 1e-9
     pairs = left.join(right, ["piece", "numbers"]).filter(close).select("a", "b").distinct()
     compared = (
-        pairs.join(both.select(F.col("id").alias("a"), "text", F.col("pieces").alias("own")), "a")
-        .join(both.select(F.col("id").alias("b"), F.col("text").alias("match"), F.col("pieces").alias("theirs")), "b")
+        pairs.join(both.filter("asks").select(F.col("id").alias("a"), "text", F.col("pieces").alias("own")), "a")
+        .join(both.filter("NOT asks").select(F.col("id").alias("b"), F.col("text").alias("match"), F.col("pieces").alias("theirs")), "b")
     )
     shared = F.size(F.array_intersect("own", "theirs"))
     similarity = shared / (F.size("own") + F.size("theirs") - shared)

@@ -9,7 +9,9 @@ import re
 
 import pytest
 
+from leadforge.operators import spelling
 from leadforge.operators.nearest import nearest_places
+from leadforge.operators.sizing import broadcast_if_small
 from leadforge.operators.spelling import nearest_spellings
 from leadforge.operators.voting import agreed_values
 from leadforge.plans import facts, places, research
@@ -47,6 +49,16 @@ def test_nearest_spelling_equals_all_pairs(spark):
         assert got == want and want
 
 
+def test_pieces_of_texts_are_not_shuffled_to_be_counted(spark):
+    table = lambda rows: spark.createDataFrame([(r,) for r in rows], "text string")
+    joined = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spelling, "broadcast_if_small", lambda df: joined.append(df.columns) or broadcast_if_small(df))
+        got = nearest_spellings(table(["1 Mill Lne, Ulm", "1 Mill Lne, Ulm", ""]), table(["1 Mill Lane, Ulm", "2 Mill Lane, Ulm"]), 0.5).collect()
+    assert [(r.text, r.match) for r in got] == [("1 Mill Lne, Ulm", "1 Mill Lane, Ulm")]
+    assert joined == [["piece", "n"]]  # one row per piece, never per text
+
+
 def km(a, b):
     (la, oa), (lb, ob) = (tuple(map(math.radians, x)) for x in (a, b))
     h = math.sin((la - lb) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((oa - ob) / 2) ** 2
