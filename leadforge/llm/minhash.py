@@ -160,9 +160,9 @@ def with_possible_partners(sets: DataFrame, percent: int) -> DataFrame:
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     own = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
     counted = own.groupBy("set_id").agg(F.count("*").alias("own"))
-    shared = F.size("shingles") - F.coalesce("own", F.lit(0))
-    sized = sets.join(counted, "set_id", "left").where(100 * shared >= percent * F.size("shingles"))
-    return sized.select("doc_id").distinct()
+    sizes = sets.select("set_id", "doc_id", F.size("shingles").alias("size"))  # the join needs no shingles
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    return sizes.join(counted, "set_id", "left").where(100 * shared >= percent * F.col("size")).select("doc_id").distinct()
 
 
 def _blocks(placed: DataFrame) -> DataFrame:
@@ -251,9 +251,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = stored(stars.union(same.where("a IS NOT NULL")), "links")
     found = connected_components(links)
     placed = stored(_open_buckets(members, found), "open")
-    unsettled = sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    unsettled = stored(sets.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "unsettled")
     near = stored(with_possible_partners(unsettled, percent), "near")
-    blocks = _blocks(placed.join(near, "doc_id", "left_semi")).join(sets.drop("set_id"), "doc_id").groupBy("band", "value", "in_row", "in_column")
+    blocks = _blocks(placed.join(near, "doc_id", "left_semi")).join(unsettled.drop("set_id"), "doc_id").groupBy("band", "value", "in_row", "in_column")
     more = stored(blocks.applyInPandas(_cross_links(percent), "a long, b long"), "links")
     if not more.isEmpty():
         found = connected_components(links.union(more))
