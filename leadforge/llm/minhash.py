@@ -231,11 +231,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .withColumn("set_id", F.monotonically_increasing_id()),
         "sets",
     )
+    leading = broadcast_if_small(members.select(F.col("hub").alias("doc_id")).distinct())
+    hub_sets = sets.join(leading, "doc_id", "left_semi").select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     stars = (
         members.where("doc_id <> hub").select("doc_id", "hub").distinct()
         .join(sets, "doc_id")
-        .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+        .join(hub_sets, "hub")
         .where(100 * common >= percent * (F.size("shingles") + F.size("hub_shingles") - common))
         .select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     )

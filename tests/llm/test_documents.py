@@ -174,6 +174,18 @@ def test_texts_of_one_template_are_ruled_out_before_they_are_compared(spark):
     assert sorted(r.doc_id for r in got.collect()) == [0, 50, 51]
 
 
+def test_only_the_smallest_members_of_buckets_are_dealt_out_for_comparison(spark, monkeypatch):
+    words, other = prose(80), " ".join(prose(80))
+    rows = [(k, " ".join([*words[:k], f"changed{k}", *words[k + 1:]]), None) for k in (1, 2, 3)]
+    rows += [(4, other, None), (2, other + " more", None)]
+    asked = []
+    monkeypatch.setattr(minhash, "broadcast_if_small", lambda df: asked.append({r.doc_id for r in df.collect()}) or df)
+    got = minhash.near_duplicates(docs(spark, rows), 2).collect()
+    assert {r.component_id for r in got} == {1}  # the repeated 2 links both groups
+    members, smallest = asked
+    assert members == {1, 2, 3, 4} and 1 in smallest and not smallest & {3, 4}
+
+
 def test_benchmark_passages_survive_changed_words(spark):
     item, other = prose(40), prose(6)
     changed = list(item)
